@@ -1,0 +1,37 @@
+"""Equi-joins used to link the study's tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def left_join_using(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Left outer equi-join that keeps one copy of the key columns."""
+    return left.join(right, on, "left")
+
+
+def join_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Inner equi-join that drops the key columns from the result.
+
+    Rows of ``left`` without a match are dropped; a key matching several
+    ``right`` rows repeats the ``left`` row.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return left.join(right, keys, "inner").drop(*keys)
+
+
+def unmatched_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key finds no row in ``right`` (a left anti join)."""
+    return left.join(right, on, "left_anti")
+
+
+def attach_zone_metric(zones: DataFrame, metric: DataFrame, on: str = "ntaname") -> DataFrame:
+    """Inner join of a per-zone value onto the zones; zones without one disappear."""
+    return zones.join(metric, on, "inner")
+
+
+def zone_series(trend: DataFrame, zones: DataFrame, on: str = "ntaname") -> DataFrame:
+    """Rows of ``trend`` whose zone is listed in ``zones`` (a left semi join)."""
+    return trend.join(zones.select(on), on, "left_semi")
