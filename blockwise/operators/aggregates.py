@@ -134,6 +134,18 @@ def approx_distinct_counts(
     return df.agg(F.array(*cells).alias("cols")).select(F.inline("cols"))
 
 
+def decimal_mean(c: Column | str, scale: int = 10) -> Column:
+    """Mean of a fractional column summed exactly in decimal, as a double.
+
+    A double sum depends on the order rows arrive in, so means of bucketed
+    values such as 4.575 could round either way between runs.  Values are
+    cast to ``decimal(38, scale)`` (exact for bucket values with at most
+    ``scale`` places), summed exactly, and the mean is converted once.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    return F.avg(x.cast(f"decimal(38,{scale})")).cast("double")
+
+
 def group_mean(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Mean of ``value`` per ``key`` as a double."""
     return df.groupBy(key).agg(F.avg(value).cast("double").alias(alias))

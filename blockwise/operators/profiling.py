@@ -85,7 +85,8 @@ def numeric_stats(vc: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
 
     sums = nn.groupBy("column").agg(
         F.sum("cnt").alias("n"),
-        F.sum(F.col("num") * F.col("cnt")).alias("s"),
+        # exact decimal sum, so the mean does not depend on row order
+        F.sum(F.col("num").cast("decimal(38,10)") * F.col("cnt")).cast("double").alias("s"),
         # mode: highest count, then the smallest value
         F.min_by(F.col("num"), F.struct(-F.col("cnt"), F.col("num"))).alias("mode"),
     )

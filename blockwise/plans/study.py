@@ -32,7 +32,7 @@ from blockwise.functions.scalars import (
     strip_word,
     year_month,
 )
-from blockwise.operators.aggregates import conditional_counts, regroup_sum
+from blockwise.operators.aggregates import conditional_counts, decimal_mean, regroup_sum
 from blockwise.operators.cleaning import not_missing
 from blockwise.runtime import checked_broadcast
 
@@ -271,7 +271,7 @@ def neighbourhood_summary(listings_clean: DataFrame, counts: DataFrame) -> DataF
     per_name = listings_clean.groupBy("neighbourhood_lower").agg(
         F.count(F.lit(1)).alias("listing_rows"),
         F.avg("price_range").alias("mean_price_range"),
-        F.avg("rating_range").alias("mean_rating_range"),
+        decimal_mean("rating_range").alias("mean_rating_range"),
     )
     return per_name.join(counts, "neighbourhood_lower", "inner").select(
         "neighbourhood_lower",

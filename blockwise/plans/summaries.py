@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwise.operators.aggregates import decimal_mean
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -46,6 +48,8 @@ SUMMARIES: dict[str, Summary] = {
 
 SUMMARY_KEYS = ["price_range", "rating_range", "neighbourhood_match", "superhost", "host_verified"]
 MEAN_METRICS = ["rating_range", "price_range", "host_total_listings_count", "number_of_reviews"]
+# Fractional metrics are averaged through an exact decimal sum.
+DECIMAL_METRICS = {"rating_range"}
 
 
 def _metric_agg(metric: str) -> Column:
@@ -56,6 +60,8 @@ def _metric_agg(metric: str) -> Column:
             F.sum("non_felony_crimes"), F.lit(0)
         )
         return total / F.count(F.lit(1))
+    if metric in DECIMAL_METRICS:
+        return decimal_mean(metric)
     return F.avg(metric)
 
 
@@ -77,7 +83,7 @@ def all_summaries(joined: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs.append(F.sum("felony_crimes").alias("sum_felony"))
     aggs.append(F.sum("non_felony_crimes").alias("sum_non_felony"))
-    aggs += [F.avg(m).alias(f"avg_{m}") for m in MEAN_METRICS]
+    aggs += [_metric_agg(m).alias(f"avg_{m}") for m in MEAN_METRICS]
     aggs.append(F.grouping_id(*keys).alias("gid"))
     return joined.groupingSets([[k] for k in keys], *keys).agg(*aggs)
 

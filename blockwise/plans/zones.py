@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import strict_date, year_month
+from blockwise.operators.aggregates import decimal_mean
 from blockwise.operators.spatial import DEFAULT_CELL_SIZE, point_status, points_in_zones
 from blockwise.plans.study import listing_buckets
 from blockwise.sources.tables import with_bounds
@@ -91,7 +92,7 @@ def zone_rental_crime(
         .agg(
             F.count(F.lit(1)).alias("listing_rows"),
             F.avg("price_range").alias("mean_price_range"),
-            F.avg("rating_range").alias("mean_rating_range"),
+            decimal_mean("rating_range").alias("mean_rating_range"),
         )
     )
     crimes = (
