@@ -35,11 +35,20 @@ from blockwise.plans.latest import complaint_rank, listing_rank, scrape_changes
 from blockwise.runtime import output_dir
 from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output
 from blockwise.sources.tables import (
+    COMPLAINTS,
     read_complaints,
     read_listings,
     read_precinct_areas,
     read_zones,
     schema_report,
+    table_path,
+)
+from blockwise.streaming.complaints import (
+    current_neighbourhood_counts,
+    current_zone_month_counts,
+    start_clean_stream,
+    start_neighbourhood_count_stream,
+    start_zone_month_stream,
 )
 
 log = logging.getLogger("blockwise")
@@ -517,3 +526,42 @@ def zone_rental_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_plans.zone_rental_crime(
         read_listings(spark, data_dir), _clean_complaints_df(spark, data_dir), read_zones(spark, data_dir)
     )
+
+
+# --------------------------------------------------------------------------
+# streams
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean complaints as a stream into an append-only table; restartable."""
+    base = out_path(spark, data_dir, "stream/clean_complaints")
+    source = table_path(data_dir, COMPLAINTS)
+    areas = read_precinct_areas(spark, data_dir)
+    _await(start_clean_stream(spark, source, areas, f"{base}/table", f"{base}/checkpoint"))
+    schema = study.clean_complaints(read_complaints(spark, data_dir), areas).schema
+    return spark.read.schema(schema).parquet(f"{base}/table")
+
+
+def stream_neighbourhood_crime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhood counts kept current by a stateful stream; restartable."""
+    base = out_path(spark, data_dir, "stream/neighbourhood_counts")
+    source = table_path(data_dir, COMPLAINTS)
+    areas = read_precinct_areas(spark, data_dir)
+    _await(start_neighbourhood_count_stream(spark, source, areas, f"{base}/changes", f"{base}/checkpoint"))
+    return current_neighbourhood_counts(spark, f"{base}/changes")
+
+
+def stream_zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-by-month located counts kept current by a stateful stream; restartable."""
+    base = out_path(spark, data_dir, "stream/zone_month_counts")
+    source = table_path(data_dir, COMPLAINTS)
+    areas = read_precinct_areas(spark, data_dir)
+    zones = read_zones(spark, data_dir)
+    _await(start_zone_month_stream(spark, source, areas, zones, f"{base}/changes", f"{base}/checkpoint"))
+    return current_zone_month_counts(spark, f"{base}/changes")
