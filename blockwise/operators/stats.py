@@ -90,17 +90,22 @@ def _filled(c: str) -> Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
 
+def _safe_corr(x: Column, y: Column) -> Column:
+    # covariance over the product of deviations; a constant column gives a
+    # zero divisor and so null, where the built-in corr would fail in ANSI
+    # mode.
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    # rounding can push a perfect correlation a hair past 1
+    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+
+
 def pearson_corr(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson correlation of two columns with nulls read as 0.
 
     One row, column ``corr``; null when either column is constant.
     """
     x, y = _filled(a), _filled(b)
-    return df.agg(
-        F.when(
-            (F.stddev_samp(x) > 0) & (F.stddev_samp(y) > 0), F.corr(x, y)
-        ).alias("corr")
-    )
+    return df.agg(_safe_corr(x, y).alias("corr"))
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -114,7 +119,10 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     names = list(cols)
     filled = df.select(*[_filled(c).alias(f"c{i}") for i, c in enumerate(names)])
     aggs = [F.stddev_samp(f"c{i}").alias(f"sd{i}") for i in range(len(names))]
-    aggs += [F.corr(f"c{i}", f"c{j}").alias(f"r{i}_{j}") for i, j in combinations(range(len(names)), 2)]
+    aggs += [
+        _safe_corr(F.col(f"c{i}"), F.col(f"c{j}")).alias(f"r{i}_{j}")
+        for i, j in combinations(range(len(names)), 2)
+    ]
     one = filled.agg(*aggs)
 
     def cell(i: int, j: int) -> Column:

@@ -18,8 +18,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading back: an unquoted empty field is null and a quoted "" is the empty
+# string; the null marker is a character text never holds.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "sep": ",",
     "quote": '"',
     "escape": '"',
