@@ -521,6 +521,11 @@ def complaints_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_plans.complaints_outside_zones(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
 
 
+def zone_month_felony_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone name and month: located complaints, felonies and their share."""
+    return zone_plans.zone_month_felony_share(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
+
+
 def zone_rental_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: located listing rows, mean buckets and located complaint counts."""
     return zone_plans.zone_rental_crime(

@@ -111,3 +111,17 @@ def zone_rental_crime(
         F.coalesce(F.col("crime_count"), F.lit(0)).cast("long").alias("crime_count"),
         F.coalesce(F.col("felony_count"), F.lit(0)).cast("long").alias("felony_count"),
     )
+
+
+def zone_month_felony_share(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Per zone name and month: located complaints, felonies and the felony share."""
+    located = located_complaints(clean, zones, cell_size)
+    with_month = located.withColumn("year_month", year_month(strict_date("cmplnt_fr_dt")))
+    return (
+        with_month.groupBy("ntaname", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("crime_count"),
+            F.count_if(F.col("binary_col") == 1).alias("felony_count"),
+        )
+        .withColumn("felony_share", F.col("felony_count") / F.col("crime_count"))
+    )
