@@ -26,6 +26,7 @@ treated as planar numbers (x = longitude, y = latitude).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -93,6 +94,23 @@ def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size))
 
 
+def auto_cell_size(zones: DataFrame, rings_col: str = "rings", per_zone: int = 4) -> float:
+    """A grid cell about 1/``per_zone`` of a typical zone's width.
+
+    The median of the zones' larger box side is estimated in one small job
+    and snapped down to a power of two, so cell arithmetic stays exact.
+    """
+    pts = F.flatten(F.col(rings_col))
+    xs = F.transform(pts, lambda p: p["x"])
+    ys = F.transform(pts, lambda p: p["y"])
+    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+    row = zones.select(side.alias("side")).agg(F.percentile_approx("side", 0.5).alias("m")).collect()[0]
+    median = row["m"]
+    if not median or median <= 0 or math.isnan(median):
+        return DEFAULT_CELL_SIZE
+    return 2.0 ** math.floor(math.log2(median / per_zone))
+
+
 def cell_index(
     zones: DataFrame,
     cell_size: float = DEFAULT_CELL_SIZE,
@@ -102,8 +120,18 @@ def cell_index(
 ) -> DataFrame:
     """Grid index of the zones: ``cx, cy, cands``.
 
-    ``cands`` holds, per zone whose box touches the cell, its id, kept
-    attributes, box and the edges that matter for points of that cell.
+    Every (zone, cell) pair whose box overlap is real is classified once:
+
+    * no edge of the zone comes near the cell, and the cell's centre is
+      inside: every point of the cell is strictly inside (``full``);
+    * no edge comes near the cell and the centre is outside: the pair is
+      dropped, as no point of the cell can be in the zone;
+    * otherwise the pair keeps the zone's box and the edges a point of the
+      cell can touch or cross with a ray towards +x (edges overlapping the
+      cell's row band and reaching its left side).
+
+    ``cands`` holds per cell the surviving zones as
+    ``struct<zone_id, <keep...>, full, xmin, xmax, ymin, ymax, edges>``.
     """
     geo = zone_geometry(zones, id_col, rings_col, keep)
     per_cell = (
@@ -112,24 +140,39 @@ def cell_index(
     )
     pad = cell_size * 1e-6
     xlo = F.col("cx") * F.lit(cell_size) - F.lit(pad)
+    xhi = (F.col("cx") + 1) * F.lit(cell_size) + F.lit(pad)
     ylo = F.col("cy") * F.lit(cell_size) - F.lit(pad)
     yhi = (F.col("cy") + 1) * F.lit(cell_size) + F.lit(pad)
-    clipped = F.filter(
+    near = F.exists(
+        F.col("edges"),
+        lambda e: (F.greatest(e["x1"], e["x2"]) >= xlo)
+        & (F.least(e["x1"], e["x2"]) <= xhi)
+        & (F.greatest(e["y1"], e["y2"]) >= ylo)
+        & (F.least(e["y1"], e["y2"]) <= yhi),
+    )
+    cx = (F.col("cx") + F.lit(0.5)) * F.lit(cell_size)
+    cy = (F.col("cy") + F.lit(0.5)) * F.lit(cell_size)
+    centre_in = F.size(F.filter(F.col("edges"), lambda e: _crosses(e, cx, cy))) % 2 == 1
+    ray_edges = F.filter(
         F.col("edges"),
         lambda e: (F.greatest(e["y1"], e["y2"]) >= ylo)
         & (F.least(e["y1"], e["y2"]) <= yhi)
         & (F.greatest(e["x1"], e["x2"]) >= xlo),
     )
+    classified = per_cell.withColumn("__near", near).withColumn(
+        "__full", ~F.col("__near") & centre_in
+    ).filter(F.col("__near") | F.col("__full"))
     cand = F.struct(
         F.col(id_col).alias("zone_id"),
         *[F.col(c).alias(c) for c in keep],
+        F.col("__full").alias("full"),
         F.col("xmin"),
         F.col("xmax"),
         F.col("ymin"),
         F.col("ymax"),
-        clipped.alias("edges"),
+        F.when(F.col("__near"), ray_edges).otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).alias("edges"),
     )
-    return per_cell.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
+    return classified.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
 
 
 def _on_edge(e: Column, x: Column, y: Column) -> Column:
@@ -156,11 +199,19 @@ def _crosses(e: Column, x: Column, y: Column) -> Column:
     return ((e["y1"] > y) != (e["y2"] > y)) & ((cross > 0) == (e["y2"] > e["y1"]))
 
 
-def _judge(z: Column, x: Column, y: Column, keep: Sequence[str]) -> Column:
+def _verdict(z: Column, x: Column, y: Column) -> tuple[Column, Column]:
+    """(inside, on_edge) of a point against one candidate of its cell."""
     in_box = (x >= z["xmin"]) & (x <= z["xmax"]) & (y >= z["ymin"]) & (y <= z["ymax"])
-    on_edge = in_box & F.exists(z["edges"], lambda e: _on_edge(e, x, y))
+    on_edge = F.when(z["full"], F.lit(False)).otherwise(
+        in_box & F.exists(z["edges"], lambda e: _on_edge(e, x, y))
+    )
     odd = F.size(F.filter(z["edges"], lambda e: _crosses(e, x, y))) % 2 == 1
-    inside = F.when(in_box & ~on_edge, odd).otherwise(F.lit(False))
+    inside = F.when(z["full"], F.lit(True)).when(in_box & ~on_edge, odd).otherwise(F.lit(False))
+    return inside, on_edge
+
+
+def _judge(z: Column, x: Column, y: Column, keep: Sequence[str]) -> Column:
+    inside, on_edge = _verdict(z, x, y)
     return F.struct(
         z["zone_id"].alias("zone_id"),
         *[z[c].alias(c) for c in keep],
@@ -174,12 +225,40 @@ def valid_point(x: str, y: str) -> Column:
     return F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
 
 
+def _index_join(
+    points: DataFrame,
+    zones: DataFrame,
+    x: str,
+    y: str,
+    cell_size: float | None,
+    keep: Sequence[str],
+    how: str,
+    max_broadcast_rows: int,
+    id_col: str,
+    rings_col: str,
+) -> DataFrame:
+    """Valid points joined to the grid index on their cell (``cands`` column)."""
+    size = cell_size if cell_size else auto_cell_size(zones, rings_col)
+    index = cell_index(zones, size, id_col, rings_col, keep)
+    if index.count() <= max_broadcast_rows:
+        index = F.broadcast(index)
+    pts = points.filter(valid_point(x, y)).withColumns(
+        {"__cx": _cell(F.col(x), size), "__cy": _cell(F.col(y), size)}
+    )
+    joined = pts.join(
+        index,
+        (pts["__cx"] == index["cx"]) & (pts["__cy"] == index["cy"]),
+        how,
+    )
+    return joined.drop("__cx", "__cy", "cx", "cy")
+
+
 def locate(
     points: DataFrame,
     zones: DataFrame,
     x: str = "longitude",
     y: str = "latitude",
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
     keep: Sequence[str] = (),
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -192,25 +271,15 @@ def locate(
     over the zones whose box holds the point.  ``how='inner'`` keeps only
     points whose cell has candidates; ``how='left'`` keeps every point with
     valid coordinates (an empty list for the rest).  Points with null or NaN
-    coordinates are dropped.
+    coordinates are dropped.  ``cell_size=None`` picks one from the zones.
     """
-    index = cell_index(zones, cell_size, id_col, rings_col, keep)
-    if index.count() <= max_broadcast_rows:
-        index = F.broadcast(index)
-    pts = points.filter(valid_point(x, y)).withColumns(
-        {"__cx": _cell(F.col(x), cell_size), "__cy": _cell(F.col(y), cell_size)}
-    )
-    joined = pts.join(
-        index,
-        (pts["__cx"] == index["cx"]) & (pts["__cy"] == index["cy"]),
-        how,
-    )
+    joined = _index_join(points, zones, x, y, cell_size, keep, how, max_broadcast_rows, id_col, rings_col)
     px, py = F.col(x), F.col(y)
     hits = F.transform(
         F.coalesce(F.col("cands"), F.array()),
         lambda z: _judge(z, px, py, keep),
     )
-    return joined.withColumn("zone_hits", hits).drop("__cx", "__cy", "cx", "cy", "cands")
+    return joined.withColumn("zone_hits", hits).drop("cands")
 
 
 def points_in_zones(
@@ -218,23 +287,28 @@ def points_in_zones(
     zones: DataFrame,
     x: str = "longitude",
     y: str = "latitude",
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
     keep: Sequence[str] = (),
-    **kwargs,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    id_col: str = "zone_id",
+    rings_col: str = "rings",
 ) -> DataFrame:
     """Inner spatial join: one row per point and zone strictly containing it.
 
     Adds ``zone_id`` and the ``keep`` zone attributes to the point's columns.
-    Points on a boundary or outside every zone give no row.
+    Points on a boundary or outside every zone give no row.  Candidates are
+    exploded into rows first, so the box test and the fast path for cells
+    wholly inside a zone run as generated code; only candidates in edge
+    cells cast rays.
     """
-    located = locate(points, zones, x, y, cell_size, keep, how="inner", **kwargs)
-    inside = F.filter(F.col("zone_hits"), lambda h: h["inside"])
-    cols = [c for c in located.columns if c != "zone_hits"]
-    exploded = located.select(*cols, F.explode(inside).alias("__hit"))
-    return exploded.select(
+    joined = _index_join(points, zones, x, y, cell_size, keep, "inner", max_broadcast_rows, id_col, rings_col)
+    cols = [c for c in joined.columns if c != "cands"]
+    exploded = joined.select(*cols, F.explode("cands").alias("__z"))
+    inside, _ = _verdict(F.col("__z"), F.col(x), F.col(y))
+    return exploded.filter(inside).select(
         *cols,
-        F.col("__hit.zone_id").alias("zone_id"),
-        *[F.col(f"__hit.{c}").alias(c) for c in keep],
+        F.col("__z.zone_id").alias("zone_id"),
+        *[F.col(f"__z.{c}").alias(c) for c in keep],
     )
 
 
@@ -243,7 +317,7 @@ def point_status(
     zones: DataFrame,
     x: str = "longitude",
     y: str = "latitude",
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
     **kwargs,
 ) -> DataFrame:
     """Label each valid point ``inside``, ``boundary`` or ``outside``.

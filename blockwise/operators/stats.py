@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,12 +73,20 @@ def ols_report(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     minus residual over total sum of squares about the label mean.  There is
     no holdout.
     """
-    model = fit_ols(df, label, features).stages[-1]
-    summary = model.summary
-    rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
-    rows.append(("rmse", float(summary.rootMeanSquaredError)))
-    rows.append(("r2", float(summary.r2)))
+    # The solver and its summary pass over the data several times; keep the
+    # nine numeric columns (spilling to disk if needed) instead of running
+    # the upstream plan again for every pass.
+    cols = [label, *features]
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_ols(data, label, features).stages[-1]
+        summary = model.summary
+        rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
+        rows.append(("intercept", float(model.intercept)))
+        rows.append(("rmse", float(summary.rootMeanSquaredError)))
+        rows.append(("r2", float(summary.r2)))
+    finally:
+        data.unpersist()
     return df.sparkSession.createDataFrame(rows, TERM_SCHEMA)
 
 

@@ -33,7 +33,7 @@ from blockwise.operators.upsert import upsert_latest
 from blockwise.plans import study, summaries, zones as zone_plans
 from blockwise.plans.latest import complaint_rank, listing_rank, scrape_changes
 from blockwise.runtime import output_dir
-from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output
+from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, summary_export
 from blockwise.sources.tables import (
     COMPLAINTS,
     read_complaints,
@@ -299,24 +299,28 @@ price_by_rating = _summary_job("price_by_rating")
 def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all fourteen summaries, one sorted headed CSV folder each.
 
-    All summaries come from one grouping-sets pass over the joined table,
-    kept in memory while the fourteen small files are written.
+    All summaries come from one grouping-sets pass over the joined table;
+    that small result is cached while the fourteen files are written side by
+    side.
     """
     sets = summaries.all_summaries(joined_table(spark, data_dir)).persist()
     try:
         folder = out_path(spark, data_dir, "summaries")
-        counts = {}
-        rows_per_gid = {r["gid"]: r["n"] for r in sets.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for name in summaries.SUMMARIES:
-            table = summaries.summary_from_sets(sets, name)
-            csv_sink(table, f"{folder}/{name}", single_file=True, compression="none")
-            counts[name] = int(rows_per_gid.get(summaries._gid_for(summaries.SUMMARIES[name].key), 0))
+        tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
+        summary_export(tables, folder, {n: [s.key] for n, s in summaries.SUMMARIES.items()})
+        rows_per_gid = {
+            r["gid"]: r["n"] for r in sets.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
     finally:
         sets.unpersist()
+    counts = [
+        (name, int(rows_per_gid.get(summaries.gid_for(s.key), 0)))
+        for name, s in summaries.SUMMARIES.items()
+    ]
     schema = T.StructType(
         [T.StructField("summary", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
     )
-    return spark.createDataFrame(list(counts.items()), schema)
+    return spark.createDataFrame(counts, schema)
 
 
 def report_price_vs_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,11 +440,13 @@ def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation cells rounded to two decimals; also written as a 9 x 9 grid.
 
     The grid file has no header: row i, column j holds corr(col_i, col_j) in
-    the fixed column order.
+    the fixed column order.  The 81 cells are computed once and cached while
+    the grid is written.
     """
     cells = correlation_matrix(spark, data_dir).select(
         "col_a", "col_b", round_half_even("corr", 2).alias("corr")
     )
+    cells = cells.persist()
     order = {c: i for i, c in enumerate(CORRELATION_COLUMNS)}
     idx = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
     grid = (
@@ -448,11 +454,17 @@ def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .pivot("col_b", CORRELATION_COLUMNS)
         .agg(F.first("corr"))
         .withColumn("__row", idx[F.col("col_a")])
-        .orderBy("__row")
+        .coalesce(1)
+        .sortWithinPartitions("__row")
         .select(*[F.col(c) for c in CORRELATION_COLUMNS])
     )
-    csv_sink(grid, out_path(spark, data_dir, "report_correlations"), single_file=True, header=False)
-    return cells
+    try:
+        csv_sink(grid, out_path(spark, data_dir, "report_correlations"), single_file=True, header=False)
+        # the result is the 81 cells, bounded by the column count
+        rows = cells.collect()
+    finally:
+        cells.unpersist()
+    return spark.createDataFrame(rows, cells.schema)
 
 
 # --------------------------------------------------------------------------

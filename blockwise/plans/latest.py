@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from blockwise.functions.scalars import strict_date
 
 
+# Rank of an unreadable report date: below the day number of any real date.
+UNREADABLE_DATE_RANK = -(2**62)
+
+
 def complaint_rank() -> Column:
-    """Order of a complaint's reports: by report date, unreadable dates lowest."""
+    """Order of a complaint's reports: by report date, unreadable dates lowest.
+
+    The rank is a bigint (days since 1970-01-01), so the per-key maximum is a
+    hash aggregation.
+    """
     d = strict_date("rpt_dt")
-    return F.struct(d.isNotNull().alias("valid"), d.alias("date"))
+    return F.coalesce(F.unix_date(d).cast("bigint"), F.lit(UNREADABLE_DATE_RANK))
 
 
 def listing_rank() -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.operators.aggregates import decimal_mean
+from blockwise.operators.aggregates import decimal_mean, sort_small
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def summary(joined: DataFrame, name: str) -> DataFrame:
     """One summary: ``key, mean`` per distinct key, sorted by the key."""
     s = SUMMARIES[name]
     out = joined.groupBy(s.key).agg(_metric_agg(s.metric).cast("double").alias(s.alias))
-    return out.orderBy(s.key)
+    return sort_small(out, s.key)
 
 
 def all_summaries(joined: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def all_summaries(joined: DataFrame) -> DataFrame:
     return joined.groupingSets([[k] for k in keys], *keys).agg(*aggs)
 
 
-def _gid_for(key: str) -> int:
+def gid_for(key: str) -> int:
     # grouping_id sets a bit for every key that is not grouped; the first
     # key is the most significant bit.
     n = len(SUMMARY_KEYS)
@@ -100,11 +100,11 @@ def _gid_for(key: str) -> int:
 def summary_from_sets(sets: DataFrame, name: str) -> DataFrame:
     """Project one summary out of :func:`all_summaries`, sorted by key."""
     s = SUMMARIES[name]
-    part = sets.filter(F.col("gid") == F.lit(_gid_for(s.key)))
+    part = sets.filter(F.col("gid") == F.lit(gid_for(s.key)))
     if s.metric == TOTAL_CRIMES:
         value = (
             F.coalesce(F.col("sum_felony"), F.lit(0)) + F.coalesce(F.col("sum_non_felony"), F.lit(0))
         ) / F.col("rows")
     else:
         value = F.col(f"avg_{s.metric}")
-    return part.select(F.col(s.key), value.cast("double").alias(s.alias)).orderBy(s.key)
+    return sort_small(part.select(F.col(s.key), value.cast("double").alias(s.alias)), s.key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import strict_date, year_month
 from blockwise.operators.aggregates import decimal_mean
-from blockwise.operators.spatial import DEFAULT_CELL_SIZE, point_status, points_in_zones
+from blockwise.operators.spatial import point_status, points_in_zones
 from blockwise.plans.study import listing_buckets
 from blockwise.sources.tables import with_bounds
 
@@ -19,24 +19,24 @@ def zone_bounds(zones: DataFrame) -> DataFrame:
     )
 
 
-def complaint_zones(complaints: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def complaint_zones(complaints: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """``cmplnt_num, zone_id`` for every complaint row and zone strictly containing it."""
     pts = complaints.select("cmplnt_num", "longitude", "latitude")
     return points_in_zones(pts, zones, cell_size=cell_size).select("cmplnt_num", "zone_id")
 
 
-def listings_in_zones(listings: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def listings_in_zones(listings: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """``id, scrape_id, zone_id`` for every listing row and zone strictly containing it."""
     pts = listings.select("id", "scrape_id", "longitude", "latitude")
     return points_in_zones(pts, zones, cell_size=cell_size).select("id", "scrape_id", "zone_id")
 
 
-def located_complaints(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def located_complaints(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Clean complaints with ``zone_id`` and ``ntaname`` of each containing zone."""
     return points_in_zones(clean, zones, cell_size=cell_size, keep=["ntaname"])
 
 
-def zone_totals(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def zone_totals(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Each zone with the complaint count of its name (zones sharing a name share it)."""
     located = located_complaints(clean, zones, cell_size)
     per_name = located.groupBy("ntaname").agg(F.count(F.lit(1)).alias("crime_count"))
@@ -45,14 +45,14 @@ def zone_totals(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_C
     )
 
 
-def zone_trends(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def zone_trends(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Monthly complaint counts per zone name; months without complaints are absent."""
     located = located_complaints(clean, zones, cell_size)
     with_month = located.withColumn("year_month", year_month(strict_date("cmplnt_fr_dt")))
     return with_month.groupBy("ntaname", "year_month").agg(F.count(F.lit(1)).alias("crime_count"))
 
 
-def zone_law_category_counts(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def zone_law_category_counts(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Felony, other and total located complaints per zone."""
     located = located_complaints(clean, zones, cell_size)
     return (
@@ -65,14 +65,14 @@ def zone_law_category_counts(clean: DataFrame, zones: DataFrame, cell_size: floa
     )
 
 
-def complaints_outside_zones(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def complaints_outside_zones(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Clean complaints counted as inside a zone, on a boundary, or outside all zones."""
     status = point_status(clean.select("longitude", "latitude"), zones, cell_size=cell_size)
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def zone_rental_crime(
-    listings: DataFrame, clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE
+    listings: DataFrame, clean: DataFrame, zones: DataFrame, cell_size: float | None = None
 ) -> DataFrame:
     """Per zone with located listings: listing rows, mean buckets, complaint counts.
 
@@ -113,7 +113,7 @@ def zone_rental_crime(
     )
 
 
-def zone_month_felony_share(clean: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def zone_month_felony_share(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Per zone name and month: located complaints, felonies and the felony share."""
     located = located_complaints(clean, zones, cell_size)
     with_month = located.withColumn("year_month", year_month(strict_date("cmplnt_fr_dt")))

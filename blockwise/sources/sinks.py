@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -61,20 +62,27 @@ def read_csv_output(spark, path: str, schema) -> DataFrame:
 
 
 def summary_export(
-    tables: Mapping[str, DataFrame], folder: str, sort_keys: Mapping[str, Sequence[str]] | None = None
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    sort_keys: Mapping[str, Sequence[str]] | None = None,
+    parallelism: int = 8,
 ) -> dict[str, str]:
     """Write each named table to ``folder/<name>`` as one headed, uncompressed CSV.
 
-    Tables are sorted by their key columns (``sort_keys[name]``, else the first
-    column) so each file reads in key order.  Returns name -> written path.
+    Tables are small (bounded by their keys) and sorted by their key columns
+    (``sort_keys[name]``, else the first column) inside their one output
+    file.  The writes are independent jobs, submitted from a few threads so
+    the scheduler runs them side by side.  Returns name -> written path.
     """
-    written = {}
-    for name, df in tables.items():
+    def write(item):
+        name, df = item
         keys = list((sort_keys or {}).get(name) or [df.columns[0]])
         path = f"{folder.rstrip('/')}/{name}"
-        csv_sink(df.orderBy(*keys), path, single_file=True, compression="none")
-        written[name] = path
-    return written
+        csv_sink(df.coalesce(1).sortWithinPartitions(*keys), path, single_file=True, compression="none")
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(write, list(tables.items())))
 
 
 def quarantine_sink(df: DataFrame, path: str) -> str:

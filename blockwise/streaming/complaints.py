@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.scalars import strict_date, year_month
-from blockwise.operators.spatial import DEFAULT_CELL_SIZE, points_in_zones
+from blockwise.operators.spatial import points_in_zones
 from blockwise.plans import study
 from blockwise.runtime import is_directory
 
@@ -146,7 +146,7 @@ def start_zone_month_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    cell_size: float = DEFAULT_CELL_SIZE,
+    cell_size: float | None = None,
 ) -> StreamingQuery:
     """Keep located complaint counts per zone name and month current."""
     clean = study.clean_complaints(complaint_stream(spark, source, max_files_per_trigger), areas)
