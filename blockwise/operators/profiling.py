@@ -69,62 +69,54 @@ def _rows(df: DataFrame, statistic: Column | str, item: Column, value: Column) -
 
 def count_rows(vc: DataFrame) -> DataFrame:
     """The ``('*', 'count', null, rows)`` row."""
-    total = vc.filter(F.col("column") == _ALL).groupBy("column").agg(F.sum("cnt").alias("n"))
-    return _rows(total, "count", F.lit(None), F.col("n"))
+    total = vc.filter(F.col("column") == _ALL)
+    return _rows(total, "count", F.lit(None), F.col("cnt"))
 
 
 def numeric_stats(vc: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     """mean, lower median, mode and sample stddev per numeric column.
 
-    Statistics skip nulls; a column without values gets null statistics.
+    Statistics skip nulls; a column with only nulls gets null statistics.
+    Works on the value-count table: one window stage partitioned by column
+    (totals and the running count for the median), then one aggregation on
+    the same partitioning.
     """
     cols = list(numeric_cols)
-    spark = vc.sparkSession
-    names = spark.createDataFrame([(c,) for c in cols], "column string")
-    nn = vc.filter(F.col("column").isin(cols) & F.col("num").isNotNull())
-
-    sums = nn.groupBy("column").agg(
-        F.sum("cnt").alias("n"),
+    part = vc.filter(F.col("column").isin(cols))
+    valid = F.col("num").isNotNull()
+    cnt = F.when(valid, F.col("cnt"))
+    by_col = Window.partitionBy("column")
+    running = by_col.orderBy("num").rowsBetween(Window.unboundedPreceding, 0)
+    with_totals = part.select(
+        "column",
+        "num",
+        cnt.alias("cnt"),
+        F.sum(cnt).over(by_col).alias("n"),
         # exact decimal sum, so the mean does not depend on row order
-        F.sum(F.col("num").cast("decimal(38,10)") * F.col("cnt")).cast("double").alias("s"),
+        F.sum(F.col("num").cast("decimal(38,10)") * cnt).over(by_col).cast("double").alias("s"),
+        F.sum(cnt).over(running).alias("cum"),
+    ).withColumn("mean", F.col("s") / F.col("n"))
+    stats = with_totals.groupBy("column").agg(
+        F.max("n").alias("n"),
+        F.max("mean").alias("mean"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("num"))).alias("median"),
         # mode: highest count, then the smallest value
-        F.min_by(F.col("num"), F.struct(-F.col("cnt"), F.col("num"))).alias("mode"),
-    )
-    sums = sums.withColumn("mean", F.col("s") / F.col("n"))
-
-    dev = (
-        nn.join(sums.select("column", "mean"), "column")
-        .groupBy("column")
-        .agg(F.sum(F.col("cnt") * (F.col("num") - F.col("mean")) ** 2).alias("ss"))
-    )
-
-    w = Window.partitionBy("column").orderBy("num").rowsBetween(Window.unboundedPreceding, 0)
-    cum = nn.withColumn("cum", F.sum("cnt").over(w)).join(sums.select("column", "n"), "column")
-    median = (
-        cum.filter(F.col("cum") * 2 >= F.col("n"))
-        .groupBy("column")
-        .agg(F.min("num").alias("median"))
-    )
-
-    stats = (
-        names.join(sums, "column", "left")
-        .join(dev, "column", "left")
-        .join(median, "column", "left")
-        .select(
-            "column",
-            F.col("mean"),
-            F.col("median"),
-            F.col("mode"),
-            F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))).alias("stddev"),
-        )
+        F.min_by(F.col("num"), F.when(valid, F.struct(-F.col("cnt"), F.col("num")))).alias("mode"),
+        F.sum(F.col("cnt") * (F.col("num") - F.col("mean")) ** 2).alias("ss"),
     )
+    stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1)))
     long = stats.select(
         "column",
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value"))
-                    for s in ("mean", "median", "mode", "stddev")
+                    F.struct(F.lit(name).alias("statistic"), value.cast("double").alias("value"))
+                    for name, value in (
+                        ("mean", F.col("mean")),
+                        ("median", F.col("median")),
+                        ("mode", F.col("mode")),
+                        ("stddev", stddev),
+                    )
                 ]
             )
         ),

@@ -2,13 +2,14 @@
 
 Both are distributed aggregations: MLlib's normal-equation solver sums the
 Gram matrix across partitions and solves the small system on the driver, and
-the correlation matrix is one ``agg`` with a buffer per column pair.
+the correlation matrix is two passes of plain sums (means, then centred
+cross products).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -120,32 +121,52 @@ def pearson_corr(df: DataFrame, a: str, b: str) -> DataFrame:
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``cols``, nulls read as 0.
 
-    One scan computes each unordered pair once plus each column's standard
-    deviation; the result is mirrored into ``len(cols)**2`` rows
-    ``(col_a, col_b, corr)``.  The diagonal is exactly 1 for a non-constant
-    column, and any cell with a constant column is null.
+    Two passes over the data, both plain sums that run as generated code:
+    the column means, then the sums of products of centred values for each
+    unordered pair (the numerically stable two-pass method).  The input is
+    kept (spilling to disk if needed) between the passes.  Each pass returns
+    one row of ``len(cols)`` or ``len(cols) * (len(cols) + 1) / 2`` numbers,
+    so the result - mirrored into ``len(cols)**2`` rows ``(col_a, col_b,
+    corr)`` - is bounded by the column count, never by the data.  The
+    diagonal is exactly 1 for a non-constant column, any cell with a constant
+    column is null, and every value lies in [-1, 1].
     """
     names = list(cols)
+    k = len(names)
     filled = df.select(*[_filled(c).alias(f"c{i}") for i, c in enumerate(names)])
-    aggs = [F.stddev_samp(f"c{i}").alias(f"sd{i}") for i in range(len(names))]
-    aggs += [
-        _safe_corr(F.col(f"c{i}"), F.col(f"c{j}")).alias(f"r{i}_{j}")
-        for i, j in combinations(range(len(names)), 2)
-    ]
-    one = filled.agg(*aggs)
-
-    def cell(i: int, j: int) -> Column:
-        ok = (F.col(f"sd{i}") > 0) & (F.col(f"sd{j}") > 0)
-        if i == j:
-            value = F.lit(1.0)
+    filled = filled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mean_row = filled.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(k)]).collect()[0]
+        means = [mean_row[f"m{i}"] for i in range(k)]
+        if any(m is None for m in means):
+            sums = None
         else:
-            lo, hi = min(i, j), max(i, j)
-            value = F.col(f"r{lo}_{hi}")
-        return F.struct(
-            F.lit(names[i]).alias("col_a"),
-            F.lit(names[j]).alias("col_b"),
-            F.when(ok, value).cast("double").alias("corr"),
-        )
-
-    cells = [cell(i, j) for i in range(len(names)) for j in range(len(names))]
-    return one.select(F.inline(F.array(*cells)))
+            centred = [F.col(f"c{i}") - F.lit(float(means[i])) for i in range(k)]
+            pairs = [(i, j) for i in range(k) for j in range(i, k)]
+            sums = filled.agg(
+                *[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i, j in pairs]
+            ).collect()[0]
+    finally:
+        filled.unpersist()
+
+    def cell(i: int, j: int) -> float | None:
+        if sums is None:
+            return None
+        lo, hi = min(i, j), max(i, j)
+        sii, sjj = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"]
+        if not sii or not sjj or sii <= 0 or sjj <= 0:
+            return None
+        if i == j:
+            return 1.0
+        r = sums[f"s{lo}_{hi}"] / math.sqrt(sii * sjj)
+        return max(-1.0, min(1.0, r))
+
+    schema = T.StructType(
+        [
+            T.StructField("col_a", T.StringType(), False),
+            T.StructField("col_b", T.StringType(), False),
+            T.StructField("corr", T.DoubleType(), True),
+        ]
+    )
+    rows = [(names[i], names[j], cell(i, j)) for i in range(k) for j in range(k)]
+    return df.sparkSession.createDataFrame(rows, schema)
