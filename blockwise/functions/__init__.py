@@ -17,6 +17,7 @@ from blockwise.functions.scalars import (
     parse_currency,
     parse_date,
     round_half_even,
+    round_values,
     strict_date,
     strip_word,
     year_month,
@@ -35,6 +36,7 @@ __all__ = [
     "parse_currency",
     "parse_date",
     "round_half_even",
+    "round_values",
     "strict_date",
     "strip_word",
     "year_month",

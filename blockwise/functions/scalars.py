@@ -144,3 +144,8 @@ def round_half_even(c: ColumnOrName, scale: int = 2) -> Column:
 def make_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """A WGS84 point as ``struct<x: longitude, y: latitude>``."""
     return F.struct(_col(lon).cast("double").alias("x"), _col(lat).cast("double").alias("y"))
+
+
+def round_values(df, cols, scale: int = 2):
+    """Round the named double columns of ``df`` with :func:`round_half_even`."""
+    return df.withColumns({c: round_half_even(c, scale) for c in cols})

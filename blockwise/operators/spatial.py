@@ -312,6 +312,17 @@ def points_in_zones(
     )
 
 
+def spatial_join_within(
+    points: DataFrame, zones: DataFrame, cell_size: float | None = None, **kwargs
+) -> DataFrame:
+    """Inner theta join of each point to every zone strictly containing it.
+
+    The same as :func:`points_in_zones` with the study's column names
+    (``longitude``, ``latitude``; zones with ``zone_id`` and ``ntaname``).
+    """
+    return points_in_zones(points, zones, "longitude", "latitude", cell_size, keep=["ntaname"], **kwargs)
+
+
 def point_status(
     points: DataFrame,
     zones: DataFrame,

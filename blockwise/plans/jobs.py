@@ -582,3 +582,62 @@ def stream_zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_zones(spark, data_dir)
     _await(start_zone_month_stream(spark, source, areas, zones, f"{base}/changes", f"{base}/checkpoint"))
     return current_zone_month_counts(spark, f"{base}/changes")
+
+
+# --------------------------------------------------------------------------
+# the whole study
+
+
+def study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole study from the raw tables and write every output.
+
+    Each stage reads the table the stage before it wrote, so nothing is
+    computed twice: clean complaints and listings, neighbourhood counts, the
+    joined table, the three profiles, both regressions, the correlation
+    matrix and grid, the fourteen summaries and the two zone reports.
+    Returns one row per written output: ``output, path, row_count``.
+    """
+    root = out_path(spark, data_dir, "study")
+    written: list[tuple[str, str, DataFrame]] = []
+
+    def publish(name: str, df: DataFrame, single_file: bool = False) -> DataFrame:
+        path = f"{root}/{name}"
+        out = publish_csv(spark, df, path, single_file=single_file)
+        written.append((name, path, out))
+        return out
+
+    complaints, areas = _complaint_inputs(spark, data_dir)
+    zones = read_zones(spark, data_dir)
+    clean_c = publish("clean_complaints", study.clean_complaints(complaints, areas))
+    clean_l = publish("clean_listings", study.clean_listings(read_listings(spark, data_dir)))
+    counts = publish("neighbourhood_crime_counts", study.neighbourhood_crime_counts(clean_c), True)
+    joined = publish("joined", study.enrich_listings(clean_l, counts))
+
+    publish("profile_listings", profile_table(clean_l, LISTING_NUMERIC, FLAG_COLUMNS, "neighbourhood_lower"), True)
+    publish("profile_joined", profile_table(joined, JOINED_NUMERIC, FLAG_COLUMNS), True)
+    publish("profile_complaints", profile_distinct(clean_c))
+    for label in ("rating_range", "price_range"):
+        publish(f"ols_{label}", ols_report(joined, label, OLS_FEATURES[label]), True)
+    publish("correlation_matrix", corr_matrix(joined, CORRELATION_COLUMNS), True)
+
+    sets = summaries.all_summaries(joined).persist()
+    try:
+        tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
+        paths = summary_export(tables, f"{root}/summaries", {n: [s.key] for n, s in summaries.SUMMARIES.items()})
+    finally:
+        sets.unpersist()
+    for name, path in paths.items():
+        written.append((name, path, read_csv_output(spark, path, tables[name].schema)))
+
+    publish("report_zone_totals", zone_plans.zone_totals(clean_c, zones), True)
+    publish("report_zone_trends", zone_plans.zone_trends(clean_c, zones), True)
+
+    rows = [(name, path, out.count()) for name, path, out in written]
+    schema = T.StructType(
+        [
+            T.StructField("output", T.StringType(), False),
+            T.StructField("path", T.StringType(), False),
+            T.StructField("row_count", T.LongType(), False),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
