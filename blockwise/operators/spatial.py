@@ -12,9 +12,9 @@ into square grid cells:
 3. The pieces are grouped per cell into a small index: one row per cell with
    its candidate zones.
 4. Each point computes its cell and equi-joins the index.  The index is
-   broadcast after its size is checked, so the point side - the big one -
-   is never shuffled; without the broadcast the join is an ordinary shuffle
-   join on the cell key.
+   broadcast when an upper bound of its size (computed from the zones'
+   boxes in one small job) fits, so the point side - the big one - is never
+   shuffled; otherwise the join is an ordinary shuffle join on the cell key.
 5. Ray casting with higher-order array functions decides each candidate:
    a point is strictly inside when its ray crosses an odd number of edges of
    all the zone's rings together (holes and separate parts count) and it
@@ -28,11 +28,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.runtime import DEFAULT_BROADCAST_ROWS
+from blockwise.runtime import DEFAULT_BROADCAST_BYTES
 
 # Default grid cell: 1/64 of a degree.  A power of two keeps the division
 # exact, so a point's cell never depends on rounding.
@@ -94,21 +95,72 @@ def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size))
 
 
-def auto_cell_size(zones: DataFrame, rings_col: str = "rings", per_zone: int = 4) -> float:
-    """A grid cell about 1/``per_zone`` of a typical zone's width.
+@dataclass(frozen=True)
+class GridPlan:
+    """Cell size of a zone grid and upper bounds on its index size."""
 
-    The median of the zones' larger box side is estimated in one small job
-    and snapped down to a power of two, so cell arithmetic stays exact.
+    cell_size: float
+    max_pairs: float
+    max_bytes: float
+
+
+# Bytes per (zone, cell) candidate without edges, and per stored edge; both
+# generous, so the bounds stay upper bounds.
+_PAIR_BYTES = 96
+_EDGE_BYTES = 40
+
+
+def grid_plan(
+    zones: DataFrame,
+    cell_size: float | None = None,
+    rings_col: str = "rings",
+    per_zone: int = 2,
+) -> GridPlan:
+    """Choose the cell size and bound the index size, in one job over the zones.
+
+    Without ``cell_size`` the cell is about 1/``per_zone`` of the median
+    zone's larger box side, snapped down to a power of two so cell
+    arithmetic stays exact.  A zone with box ``w x h`` and ``e`` vertices
+    covers at most ``(w/c + 2)(h/c + 2)`` cells and keeps at most ``e`` edges
+    in each, so sums over the zones bound the index's rows and bytes
+    without building it.
     """
     pts = F.flatten(F.col(rings_col))
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])
-    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    row = zones.select(side.alias("side")).agg(F.percentile_approx("side", 0.5).alias("m")).collect()[0]
-    median = row["m"]
-    if not median or median <= 0 or math.isnan(median):
-        return DEFAULT_CELL_SIZE
-    return 2.0 ** math.floor(math.log2(median / per_zone))
+    geo = zones.select(
+        (F.array_max(xs) - F.array_min(xs)).alias("w"),
+        (F.array_max(ys) - F.array_min(ys)).alias("h"),
+        F.size(pts).cast("double").alias("e"),
+    ).filter(F.col("e") > 0)
+    w, h, e = F.col("w"), F.col("h"), F.col("e")
+    row = geo.agg(
+        F.percentile_approx(F.greatest(w, h), 0.5).alias("median"),
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum(w * h).alias("s_wh"),
+        F.sum(w + h).alias("s_w_h"),
+        F.sum(w * h * e).alias("s_whe"),
+        F.sum((w + h) * e).alias("s_w_he"),
+        F.sum(e).alias("s_e"),
+    ).collect()[0]
+    if not row["n"]:
+        return GridPlan(cell_size or DEFAULT_CELL_SIZE, 0.0, 0.0)
+    size = cell_size
+    if not size:
+        median = row["median"]
+        if not median or median <= 0 or math.isnan(median):
+            size = DEFAULT_CELL_SIZE
+        else:
+            size = 2.0 ** math.floor(math.log2(median / per_zone))
+    c = size
+    pairs = row["s_wh"] / c**2 + 2 * row["s_w_h"] / c + 4 * row["n"]
+    edges = row["s_whe"] / c**2 + 2 * row["s_w_he"] / c + 4 * row["s_e"]
+    return GridPlan(size, pairs, pairs * _PAIR_BYTES + edges * _EDGE_BYTES)
+
+
+def auto_cell_size(zones: DataFrame, rings_col: str = "rings", per_zone: int = 2) -> float:
+    """A grid cell about 1/``per_zone`` of a typical zone's width (see :func:`grid_plan`)."""
+    return grid_plan(zones, None, rings_col, per_zone).cell_size
 
 
 def cell_index(
@@ -233,14 +285,19 @@ def _index_join(
     cell_size: float | None,
     keep: Sequence[str],
     how: str,
-    max_broadcast_rows: int,
+    max_broadcast_bytes: float,
     id_col: str,
     rings_col: str,
 ) -> DataFrame:
-    """Valid points joined to the grid index on their cell (``cands`` column)."""
-    size = cell_size if cell_size else auto_cell_size(zones, rings_col)
+    """Valid points joined to the grid index on their cell (``cands`` column).
+
+    The index is broadcast when its bounded size fits ``max_broadcast_bytes``;
+    otherwise both sides are shuffled on the cell key.
+    """
+    plan = grid_plan(zones, cell_size, rings_col)
+    size = plan.cell_size
     index = cell_index(zones, size, id_col, rings_col, keep)
-    if index.count() <= max_broadcast_rows:
+    if plan.max_bytes <= max_broadcast_bytes:
         index = F.broadcast(index)
     pts = points.filter(valid_point(x, y)).withColumns(
         {"__cx": _cell(F.col(x), size), "__cy": _cell(F.col(y), size)}
@@ -261,7 +318,7 @@ def locate(
     cell_size: float | None = None,
     keep: Sequence[str] = (),
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: float = DEFAULT_BROADCAST_BYTES,
     id_col: str = "zone_id",
     rings_col: str = "rings",
 ) -> DataFrame:
@@ -273,7 +330,7 @@ def locate(
     valid coordinates (an empty list for the rest).  Points with null or NaN
     coordinates are dropped.  ``cell_size=None`` picks one from the zones.
     """
-    joined = _index_join(points, zones, x, y, cell_size, keep, how, max_broadcast_rows, id_col, rings_col)
+    joined = _index_join(points, zones, x, y, cell_size, keep, how, max_broadcast_bytes, id_col, rings_col)
     px, py = F.col(x), F.col(y)
     hits = F.transform(
         F.coalesce(F.col("cands"), F.array()),
@@ -289,7 +346,7 @@ def points_in_zones(
     y: str = "latitude",
     cell_size: float | None = None,
     keep: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: float = DEFAULT_BROADCAST_BYTES,
     id_col: str = "zone_id",
     rings_col: str = "rings",
 ) -> DataFrame:
@@ -301,7 +358,7 @@ def points_in_zones(
     wholly inside a zone run as generated code; only candidates in edge
     cells cast rays.
     """
-    joined = _index_join(points, zones, x, y, cell_size, keep, "inner", max_broadcast_rows, id_col, rings_col)
+    joined = _index_join(points, zones, x, y, cell_size, keep, "inner", max_broadcast_bytes, id_col, rings_col)
     cols = [c for c in joined.columns if c != "cands"]
     exploded = joined.select(*cols, F.explode("cands").alias("__z"))
     inside, _ = _verdict(F.col("__z"), F.col(x), F.col(y))

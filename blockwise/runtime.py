@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Row bound under which a dimension table is shipped to every executor.
 # 2 million narrow rows stay well below the default 8 GB broadcast cap.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Byte bound for broadcasting a derived table whose size is bounded analytically.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _OUTPUT_CONF = "blockwise.output.dir"
 
