@@ -76,40 +76,43 @@ def zone_rental_crime(
 ) -> DataFrame:
     """Per zone with located listings: listing rows, mean buckets, complaint counts.
 
-    Both sides are reduced to one row per zone before they meet, so the
-    final join is between two zone-sized tables.
+    Listing and complaint points are located together in one spatial join
+    (one grid index, one broadcast) and reduced in one grouping per zone,
+    with conditional aggregates separating the two kinds of point.
     """
     b = listing_buckets(False)
-    bucketed = listings.select(
+    listing_pts = listings.select(
         "longitude",
         "latitude",
+        F.lit(True).alias("is_listing"),
         b["price_range"].alias("price_range"),
         b["rating_range"].alias("rating_range"),
+        F.lit(None).cast("int").alias("binary_col"),
     ).filter(F.col("price_range").isNotNull() & F.col("rating_range").isNotNull())
-    lst = (
-        points_in_zones(bucketed, zones, cell_size=cell_size)
-        .groupBy("zone_id")
-        .agg(
-            F.count(F.lit(1)).alias("listing_rows"),
-            F.avg("price_range").alias("mean_price_range"),
-            decimal_mean("rating_range").alias("mean_rating_range"),
-        )
+    complaint_pts = clean.select(
+        "longitude",
+        "latitude",
+        F.lit(False).alias("is_listing"),
+        F.lit(None).cast("int").alias("price_range"),
+        F.lit(None).cast("double").alias("rating_range"),
+        F.col("binary_col"),
     )
-    crimes = (
-        points_in_zones(clean.select("longitude", "latitude", "binary_col"), zones, cell_size=cell_size)
-        .groupBy("zone_id")
-        .agg(
-            F.count(F.lit(1)).alias("crime_count"),
-            F.count_if(F.col("binary_col") == 1).alias("felony_count"),
-        )
+    located = points_in_zones(listing_pts.unionByName(complaint_pts), zones, cell_size=cell_size)
+    is_listing = F.col("is_listing")
+    per_zone = located.groupBy("zone_id").agg(
+        F.count_if(is_listing).alias("listing_rows"),
+        F.avg(F.when(is_listing, F.col("price_range"))).alias("mean_price_range"),
+        decimal_mean(F.when(is_listing, F.col("rating_range"))).alias("mean_rating_range"),
+        F.count_if(~is_listing).alias("crime_count"),
+        F.count_if(~is_listing & (F.col("binary_col") == 1)).alias("felony_count"),
     )
-    return lst.join(crimes, "zone_id", "left").select(
+    return per_zone.filter(F.col("listing_rows") > 0).select(
         "zone_id",
         "listing_rows",
         "mean_price_range",
         "mean_rating_range",
-        F.coalesce(F.col("crime_count"), F.lit(0)).cast("long").alias("crime_count"),
-        F.coalesce(F.col("felony_count"), F.lit(0)).cast("long").alias("felony_count"),
+        F.col("crime_count").cast("long").alias("crime_count"),
+        F.col("felony_count").cast("long").alias("felony_count"),
     )
 
 
