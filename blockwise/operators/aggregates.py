@@ -199,11 +199,13 @@ def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[boo
 def sort_small(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Sort a result whose size is bounded (one row per bucket or flag value).
 
-    The rows are gathered into one partition and sorted there, which skips
-    the sampling job and range shuffle of a global sort.  Only for outputs
-    bounded by a key domain, never for tables that grow with the data.
+    The rows are shuffled into one partition and sorted there, which skips
+    the sampling job and range shuffle of a global sort.  The shuffle (rather
+    than a coalesce) keeps the work before it - typically the final
+    aggregation - spread over all tasks.  Only for outputs bounded by a key
+    domain, never for tables that grow with the data.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)
 
 
 def top_k_values(df: DataFrame, col: str, k: int = 5, count_name: str = "count") -> DataFrame:
