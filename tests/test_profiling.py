@@ -64,3 +64,21 @@ def test_approx_distinct_close_to_exact(spark, sf001):
             assert abs(approx[c] - n) <= 1, c
         else:
             assert abs(approx[c] - n) <= 0.05 * n, c
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    from blockwise.plans import jobs
+
+    clean = jobs._clean_listings_df(spark, sf001)
+    got = {(r["column"], r["p"]): r["value"] for r in jobs.approx_listing_quantiles(spark, sf001).collect()}
+    for c in jobs.LISTING_NUMERIC:
+        values = sorted(float(r[0]) for r in clean.select(c).collect() if r[0] is not None)
+        n = len(values)
+        for p in jobs.QUANTILE_PROBS:
+            v = got[(c, p)]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (c, p, v)
+            target = math.ceil(p * n)
+            assert min(abs(r - target) for r in ranks) <= 0.01 * n, (c, p)
