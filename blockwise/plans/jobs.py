@@ -127,23 +127,35 @@ def _complaint_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_complaints(spark, data_dir), read_precinct_areas(spark, data_dir)
 
 
-def _clean_complaints_df(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean_complaints_df(
+    spark: SparkSession, data_dir: str, bounds: dict[str, int] | None = None
+) -> DataFrame:
     complaints, areas = _complaint_inputs(spark, data_dir)
-    return study.clean_complaints(complaints, areas)
+    rows = bounds["rows"] if bounds else None
+    return study.clean_complaints(complaints, areas, areas_rows=rows)
 
 
 def _clean_listings_df(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
     return study.clean_listings(read_listings(spark, data_dir), corrected)
 
 
-def _counts_df(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
-    return study.neighbourhood_crime_counts(_clean_complaints_df(spark, data_dir), trim)
+def _counts_df(
+    spark: SparkSession, data_dir: str, trim: bool = False, bounds: dict[str, int] | None = None
+) -> DataFrame:
+    return study.neighbourhood_crime_counts(_clean_complaints_df(spark, data_dir, bounds), trim)
 
 
 def joined_table(spark: SparkSession, data_dir: str, corrected: bool = False) -> DataFrame:
-    """The joined listing table, as a lazy plan over the raw tables."""
+    """The joined listing table, as a lazy plan over the raw tables.
+
+    The precinct table is measured once: its row count decides the label
+    broadcast and its name bound the count-table broadcast.
+    """
+    bounds = study.label_table_bounds(read_precinct_areas(spark, data_dir))
     return study.enrich_listings(
-        _clean_listings_df(spark, data_dir, corrected), _counts_df(spark, data_dir, trim=corrected)
+        _clean_listings_df(spark, data_dir, corrected),
+        _counts_df(spark, data_dir, trim=corrected, bounds=bounds),
+        counts_bound=bounds["names"],
     )
 
 
@@ -254,14 +266,21 @@ def crime_by_price_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     summary; each later stage reads the table the earlier one wrote.
     """
     complaints, areas = _complaint_inputs(spark, data_dir)
+    bounds = study.label_table_bounds(areas)
     clean_c = publish_csv(
-        spark, study.clean_complaints(complaints, areas), out_path(spark, data_dir, "slice/clean_complaints")
+        spark,
+        study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]),
+        out_path(spark, data_dir, "slice/clean_complaints"),
     )
     clean_l = publish_csv(
         spark, study.clean_listings(read_listings(spark, data_dir)), out_path(spark, data_dir, "slice/clean_listings")
     )
     counts = study.neighbourhood_crime_counts(clean_c)
-    joined = publish_csv(spark, study.enrich_listings(clean_l, counts), out_path(spark, data_dir, "slice/joined"))
+    joined = publish_csv(
+        spark,
+        study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]),
+        out_path(spark, data_dir, "slice/joined"),
+    )
     result = summaries.summary(joined, "crimes_by_price")
     return publish_csv(spark, result, out_path(spark, data_dir, "slice/crimes_by_price"), single_file=True)
 
@@ -608,10 +627,11 @@ def study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     complaints, areas = _complaint_inputs(spark, data_dir)
     zones = read_zones(spark, data_dir)
-    clean_c = publish("clean_complaints", study.clean_complaints(complaints, areas))
+    bounds = study.label_table_bounds(areas)
+    clean_c = publish("clean_complaints", study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]))
     clean_l = publish("clean_listings", study.clean_listings(read_listings(spark, data_dir)))
     counts = publish("neighbourhood_crime_counts", study.neighbourhood_crime_counts(clean_c), True)
-    joined = publish("joined", study.enrich_listings(clean_l, counts))
+    joined = publish("joined", study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]))
 
     publish("profile_listings", profile_table(clean_l, LISTING_NUMERIC, FLAG_COLUMNS, "neighbourhood_lower"), True)
     publish("profile_joined", profile_table(joined, JOINED_NUMERIC, FLAG_COLUMNS), True)

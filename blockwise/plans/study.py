@@ -34,7 +34,7 @@ from blockwise.functions.scalars import (
 )
 from blockwise.operators.aggregates import conditional_counts, decimal_mean, regroup_sum
 from blockwise.operators.cleaning import not_missing
-from blockwise.runtime import checked_broadcast
+from blockwise.runtime import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 # Complaint columns the study keeps; every other column is discarded before
 # the null check, so its nulls never drop a row.
@@ -90,15 +90,39 @@ REASON_NO_RATING = "no_rating"
 # Complaints
 
 
-def precinct_lookup(areas: DataFrame) -> DataFrame:
-    """Precinct to label, without placeholder labels; broadcast when small."""
+def label_table_bounds(areas: DataFrame) -> dict[str, int]:
+    """Row count of the precinct table and an upper bound on neighbourhood names.
+
+    One small job.  Every name split from a label holds at least one of its
+    comma- or space-separated words, or is one of the empty pieces between
+    separators, so ``sum(words + 1)`` over the labels bounds the number of
+    distinct names - and so the rows of any per-name count table.
+    """
+    words = F.size(F.split(F.coalesce(F.col("neighborhood_label"), F.lit("")), r"[,\s]+"))
+    row = areas.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(words + 1), F.lit(0)).alias("names"),
+    ).collect()[0]
+    return {"rows": int(row["rows"]), "names": int(row["names"])}
+
+
+def precinct_lookup(areas: DataFrame, areas_rows: int | None = None) -> DataFrame:
+    """Precinct to label, without placeholder labels.
+
+    Broadcast when the precinct table is small: ``areas_rows`` is its known
+    row count, otherwise it is counted.
+    """
     lookup = areas.select(
         F.col("precinct").alias("__precinct"), F.col("neighborhood_label")
     ).filter(F.col("neighborhood_label") != F.lit(UNKNOWN_LABEL))
-    return checked_broadcast(lookup)
+    if areas_rows is None:
+        return checked_broadcast(lookup)
+    return F.broadcast(lookup) if areas_rows <= DEFAULT_BROADCAST_ROWS else lookup
 
 
-def clean_complaints(complaints: DataFrame, areas: DataFrame, since: str = CUTOFF_DATE) -> DataFrame:
+def clean_complaints(
+    complaints: DataFrame, areas: DataFrame, since: str = CUTOFF_DATE, areas_rows: int | None = None
+) -> DataFrame:
     """Clean complaint rows and label them with their precinct's neighbourhoods.
 
     A row is kept when the seven study fields are present (no null, no NaN),
@@ -110,7 +134,7 @@ def clean_complaints(complaints: DataFrame, areas: DataFrame, since: str = CUTOF
     present = base.filter(not_missing(base, COMPLAINT_FIELDS))
     dated = present.filter(strict_date("cmplnt_fr_dt") >= F.lit(since).cast("date"))
     flagged = dated.withColumn("binary_col", flag_in_set("law_cat_cd", FELONY_VALUES))
-    lookup = precinct_lookup(areas)
+    lookup = precinct_lookup(areas, areas_rows)
     labelled = flagged.join(lookup, flagged["precinct_area"] == lookup["__precinct"], "inner")
     return labelled.select(*CLEAN_COMPLAINT_COLUMNS)
 
@@ -243,13 +267,19 @@ def neighbourhood_month_counts(clean: DataFrame, trim: bool = False) -> DataFram
 # Joined table
 
 
-def enrich_listings(listings_clean: DataFrame, counts: DataFrame) -> DataFrame:
+def enrich_listings(
+    listings_clean: DataFrame, counts: DataFrame, counts_bound: int | None = None
+) -> DataFrame:
     """Attach the name's counts to each clean listing whose name matches exactly.
 
-    The count table holds one row per name and is small (bounded by the
-    precinct labels); adaptive execution broadcasts it from its runtime size.
+    The count table holds one row per name.  With ``counts_bound`` (an upper
+    bound on its rows, see :func:`label_table_bounds`) under the broadcast
+    limit it is broadcast, so the listings are never shuffled for the join;
+    otherwise the join is left to the planner and adaptive execution.
     Unmatched listings are dropped; the name is not returned.
     """
+    if counts_bound is not None and counts_bound <= DEFAULT_BROADCAST_ROWS:
+        counts = F.broadcast(counts)
     joined = listings_clean.join(counts, "neighbourhood_lower", "inner")
     return joined.select(*JOINED_COLUMNS)
 
