@@ -7,12 +7,15 @@ text spans lines and holds doubled quotes.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockwise.runtime import is_local_path, local_path
+
 # Input table names.
 COMPLAINTS = "complaints"
 LISTINGS = "listings"
@@ -24,13 +27,50 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inferred schemas per (application, path, file stamp): inferring a Parquet
+# schema runs a Spark job to read footers, and jobs read the same tables
+# many times.  A changed file has a new stamp and is inferred again.
+_SCHEMAS: dict[tuple[str, str, tuple], T.StructType] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple:
+    """Size and modification time of a file or folder (and its entries)."""
+    if is_local_path(path):
+        local = local_path(path)
+        st = os.stat(local)
+        if os.path.isdir(local):
+            entries = sorted(os.listdir(local))
+            return (st.st_mtime_ns, len(entries), tuple(entries[:64]))
+        return (st.st_mtime_ns, st.st_size)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (status.getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, inferring its schema only once per session and file state."""
+    try:
+        key = (spark.sparkContext.applicationId, path, _file_stamp(spark, path))
+    except Exception:
+        return spark.read.parquet(path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<data_dir>/<name>.parquet``.
 
     Parquet keeps column pruning and predicate pushdown at the scan, so
     callers should select only the columns they need.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def read_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

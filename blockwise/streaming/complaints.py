@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockwise.functions.scalars import strict_date, year_month
 from blockwise.operators.spatial import points_in_zones
 from blockwise.plans import study
-from blockwise.runtime import is_directory
+from blockwise.runtime import is_directory, path_exists
 
 
 def stream_source_path(spark: SparkSession, source: str) -> str:
@@ -107,8 +107,16 @@ def _start_changelog(
     return _trigger(writer, available_now).start()
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest row per key of a change table written by an aggregating stream."""
+def read_current(
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], schema: str | None = None
+) -> DataFrame:
+    """The newest row per key of a change table written by an aggregating stream.
+
+    Before the first batch has written anything the table is empty; with a
+    ``schema`` (DDL of keys and values) an empty frame is returned then.
+    """
+    if schema is not None and not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
     changes = spark.read.parquet(table)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("__v")
@@ -133,7 +141,13 @@ def start_neighbourhood_count_stream(
 
 def current_neighbourhood_counts(spark: SparkSession, table: str, trim: bool = False) -> DataFrame:
     """Neighbourhood counts from the label change table: split labels, regroup."""
-    per_label = read_current(spark, table, ["neighborhood_label"], study.COUNT_COLUMNS)
+    per_label = read_current(
+        spark,
+        table,
+        ["neighborhood_label"],
+        study.COUNT_COLUMNS,
+        "neighborhood_label string, non_felony_crimes bigint, felony_crimes bigint",
+    )
     return study.names_from_labels(per_label, trim=trim)
 
 
@@ -160,4 +174,6 @@ def start_zone_month_stream(
 
 
 def current_zone_month_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table, ["ntaname", "year_month"], ["crime_count"])
+    return read_current(
+        spark, table, ["ntaname", "year_month"], ["crime_count"], "ntaname string, year_month string, crime_count bigint"
+    )
