@@ -31,7 +31,7 @@ from blockwise.operators.profiling import profile_distinct, profile_table
 from blockwise.operators.stats import corr_matrix, ols_report
 from blockwise.operators.upsert import upsert_latest
 from blockwise.plans import study, summaries, zones as zone_plans
-from blockwise.plans.latest import complaint_rank, listing_rank, scrape_changes
+from blockwise.plans.latest import complaint_rank, listing_rank, price_changes, scrape_changes
 from blockwise.runtime import output_dir
 from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, summary_export
 from blockwise.sources.tables import (
@@ -509,6 +509,11 @@ def listing_scrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrape_changes(read_listings(spark, data_dir))
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price bucket at the first and latest scrape of listings seen more than once."""
+    return price_changes(read_listings(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # zones
 
@@ -557,6 +562,11 @@ def zone_month_felony_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_plans.zone_month_felony_share(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
 
 
+def precinct_zone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per precinct area, the zones its located clean complaints fall in, with shares."""
+    return zone_plans.precinct_zone_overlap(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
+
+
 def zone_rental_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: located listing rows, mean buckets and located complaint counts."""
     return zone_plans.zone_rental_crime(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.functions.scalars import strict_date
+from blockwise.functions.scalars import bucket_int, parse_currency, strict_date
 
 
 # Rank of an unreadable report date: below the day number of any real date.
@@ -47,3 +47,28 @@ def scrape_changes(listings: DataFrame) -> DataFrame:
         )
         .filter(F.col("scrapes") >= 2)
     )
+
+
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Price bucket at a listing's first and latest scrape, for listings seen twice or more.
+
+    Columns ``id, scrapes, first_scrape_id, last_scrape_id, first_price_range,
+    last_price_range, price_range_change``; a bucket is null when its price
+    text is unreadable, and so is the change.
+    """
+    bucket = bucket_int(parse_currency("price"), 10)
+    per_scrape = listings.select("id", "scrape_id", bucket.alias("price_range")).dropDuplicates(["id", "scrape_id"])
+    out = (
+        per_scrape.groupBy("id")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("scrapes"),
+            F.min("scrape_id").alias("first_scrape_id"),
+            F.max("scrape_id").alias("last_scrape_id"),
+            F.min_by(F.struct("price_range"), F.col("scrape_id"))["price_range"].alias("first_price_range"),
+            F.max_by(F.struct("price_range"), F.col("scrape_id"))["price_range"].alias("last_price_range"),
+        )
+        .filter(F.col("scrapes") >= 2)
+    )
+    return out.withColumn(
+        "price_range_change", F.try_subtract(F.col("last_price_range"), F.col("first_price_range"))
+    )

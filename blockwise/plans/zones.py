@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import strict_date, year_month
@@ -128,3 +128,23 @@ def zone_month_felony_share(clean: DataFrame, zones: DataFrame, cell_size: float
         )
         .withColumn("felony_share", F.col("felony_count") / F.col("crime_count"))
     )
+
+
+def precinct_zone_overlap(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
+    """Per precinct area, the zones its located clean complaints fall in.
+
+    Columns ``precinct_area, zone_id, ntaname, complaints, share``; ``share``
+    is the zone's part of the area's located complaints.  A check of the
+    precinct labels against the zone boundaries: an area whose complaints
+    spread over many zones is labelled with more neighbourhoods than one
+    name can hold.  The share's window runs over the aggregated
+    (area, zone) rows only, so it is bounded by zones per area.
+    """
+    located = points_in_zones(
+        clean.select("longitude", "latitude", "precinct_area"), zones, cell_size=cell_size, keep=["ntaname"]
+    )
+    per_pair = located.groupBy("precinct_area", "zone_id", "ntaname").agg(
+        F.count(F.lit(1)).alias("complaints")
+    )
+    total = F.sum("complaints").over(Window.partitionBy("precinct_area"))
+    return per_pair.withColumn("share", F.col("complaints") / total)
