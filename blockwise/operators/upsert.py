@@ -1,9 +1,10 @@
 """Latest-row-per-key tables and idempotent upserts into them.
 
 ``latest_per_key`` keeps, per key, every distinct row that carries the
-greatest rank.  It aggregates the winning rank per key (two-phase, so a hot
-key is combined before the shuffle) and joins it back; adaptive execution
-splits a skewed key's partition in that join.
+greatest rank.  Repeated rows are removed first, then the winning rank per
+key is aggregated (two-phase, so a hot key is combined before the shuffle)
+and joined back; adaptive execution splits a skewed key's partition in that
+join.
 
 ``upsert_latest`` maintains such a table on storage without a transactional
 table format: every merge writes a complete new version folder
@@ -35,10 +36,13 @@ def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFra
     rows sharing the winning rank are kept; exact repeats are kept once.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranked = df.withColumn("__rank", rank)
+    # Exact repeats collapse first: the distinct is hashed on whole rows and
+    # combined map-side, so a hot group of copies shrinks before anything is
+    # shuffled by key.
+    ranked = df.distinct().withColumn("__rank", rank)
     best = ranked.groupBy(*keys).agg(F.max("__rank").alias("__best"))
     joined = ranked.join(best, keys, "inner").filter(F.col("__rank") == F.col("__best"))
-    return joined.select(*df.columns).distinct()
+    return joined.select(*df.columns)
 
 
 def _list_versions(spark: SparkSession, path: str) -> list[int]:
