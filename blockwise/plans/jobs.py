@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -617,50 +618,60 @@ def stream_zone_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # the whole study
 
 
-def study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_refresh(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Run the whole study from the raw tables and write every output.
 
     Each stage reads the table the stage before it wrote, so nothing is
-    computed twice: clean complaints and listings, neighbourhood counts, the
-    joined table, the three profiles, both regressions, the correlation
-    matrix and grid, the fourteen summaries and the two zone reports.
+    computed twice: clean complaints and listings, neighbourhood counts and
+    the joined table first; then, side by side from a few threads, the three
+    profiles, both regressions, the correlation matrix, the fourteen
+    summaries and the two zone reports, which depend only on those tables.
     Returns one row per written output: ``output, path, row_count``.
     """
     root = out_path(spark, data_dir, "study")
-    written: list[tuple[str, str, DataFrame]] = []
 
-    def publish(name: str, df: DataFrame, single_file: bool = False) -> DataFrame:
+    def publish(name: str, df: DataFrame, single_file: bool = False) -> list[tuple[str, str, DataFrame]]:
         path = f"{root}/{name}"
-        out = publish_csv(spark, df, path, single_file=single_file)
-        written.append((name, path, out))
-        return out
+        return [(name, path, publish_csv(spark, df, path, single_file=single_file))]
 
     complaints, areas = _complaint_inputs(spark, data_dir)
     zones = read_zones(spark, data_dir)
     bounds = study.label_table_bounds(areas)
-    clean_c = publish("clean_complaints", study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]))
-    clean_l = publish("clean_listings", study.clean_listings(read_listings(spark, data_dir)))
-    counts = publish("neighbourhood_crime_counts", study.neighbourhood_crime_counts(clean_c), True)
-    joined = publish("joined", study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]))
-
-    publish("profile_listings", profile_table(clean_l, LISTING_NUMERIC, FLAG_COLUMNS, "neighbourhood_lower"), True)
-    publish("profile_joined", profile_table(joined, JOINED_NUMERIC, FLAG_COLUMNS), True)
-    publish("profile_complaints", profile_distinct(clean_c))
-    for label in ("rating_range", "price_range"):
-        publish(f"ols_{label}", ols_report(joined, label, OLS_FEATURES[label]), True)
-    publish("correlation_matrix", corr_matrix(joined, CORRELATION_COLUMNS), True)
-
-    sets = summaries.all_summaries(joined).persist()
-    try:
-        tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
-        paths = summary_export(tables, f"{root}/summaries", {n: [s.key] for n, s in summaries.SUMMARIES.items()})
-    finally:
-        sets.unpersist()
-    for name, path in paths.items():
-        written.append((name, path, read_csv_output(spark, path, tables[name].schema)))
-
-    publish("report_zone_totals", zone_plans.zone_totals(clean_c, zones), True)
-    publish("report_zone_trends", zone_plans.zone_trends(clean_c, zones), True)
+    written = publish("clean_complaints", study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]))
+    clean_c = written[-1][2]
+    written += publish("clean_listings", study.clean_listings(read_listings(spark, data_dir)))
+    clean_l = written[-1][2]
+    written += publish("neighbourhood_crime_counts", study.neighbourhood_crime_counts(clean_c), True)
+    counts = written[-1][2]
+    written += publish("joined", study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]))
+    joined = written[-1][2]
+
+    def summaries_step() -> list[tuple[str, str, DataFrame]]:
+        sets = summaries.all_summaries(joined).persist()
+        try:
+            tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
+            keys = {n: [s.key] for n, s in summaries.SUMMARIES.items()}
+            paths = summary_export(tables, f"{root}/summaries", keys, parallelism=2)
+        finally:
+            sets.unpersist()
+        return [(n, p, read_csv_output(spark, p, tables[n].schema)) for n, p in paths.items()]
+
+    steps = [
+        lambda: publish(
+            "profile_listings", profile_table(clean_l, LISTING_NUMERIC, FLAG_COLUMNS, "neighbourhood_lower"), True
+        ),
+        lambda: publish("profile_joined", profile_table(joined, JOINED_NUMERIC, FLAG_COLUMNS), True),
+        lambda: publish("profile_complaints", profile_distinct(clean_c)),
+        lambda: publish("ols_rating_range", ols_report(joined, "rating_range", OLS_FEATURES["rating_range"]), True),
+        lambda: publish("ols_price_range", ols_report(joined, "price_range", OLS_FEATURES["price_range"]), True),
+        lambda: publish("correlation_matrix", corr_matrix(joined, CORRELATION_COLUMNS), True),
+        summaries_step,
+        lambda: publish("report_zone_totals", zone_plans.zone_totals(clean_c, zones), True),
+        lambda: publish("report_zone_trends", zone_plans.zone_trends(clean_c, zones), True),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for part in pool.map(lambda step: step(), steps):
+            written += part
 
     rows = [(name, path, out.count()) for name, path, out in written]
     schema = T.StructType(
