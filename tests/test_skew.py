@@ -12,7 +12,7 @@ from plan_text import plan_text
 
 
 def test_hot_precinct_counts(spark):
-    # One label holds a third of all rows.
+    # Made-up rows: one label holds a third of all rows.
     rows = [("Oak and Elm", 1)] * 300 + [(f"Name {i}", i % 2) for i in range(600)]
     clean = spark.createDataFrame(rows, "neighborhood_label string, binary_col int").repartition(7)
     counts = {r[0]: (r[1], r[2]) for r in study.neighbourhood_crime_counts(clean).collect()}

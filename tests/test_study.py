@@ -14,6 +14,7 @@ COMPLAINT_DDL = (
 
 
 def complaints(spark, rows):
+    # Complaint rows here are made up for the test.
     return spark.createDataFrame(rows, COMPLAINT_DDL)
 
 
@@ -108,6 +109,7 @@ LISTING_DDL = (
 
 
 def test_clean_listings_and_rejects(spark):
+    # Listing rows made up for the test.
     raw = spark.createDataFrame(
         [
             (1, 1, "$85.00", 4.8, "Oak", "OAK", "t", "f", 2, 10),

@@ -15,6 +15,7 @@ def rows(df):
 
 
 def test_latest_keeps_ties_and_ranks_bad_dates_lowest(spark):
+    # Complaint reports made up for the test.
     df = spark.createDataFrame(
         [
             (1, "01/02/2020", "FELONY"),
