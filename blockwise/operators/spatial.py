@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.runtime import DEFAULT_BROADCAST_BYTES
+from blockwise.runtime import DEFAULT_BROADCAST_BYTES, measured_once
 
 # Default grid cell: 1/64 of a degree.  A power of two keeps the division
 # exact, so a point's cell never depends on rounding.
@@ -123,8 +123,16 @@ def grid_plan(
     arithmetic stays exact.  A zone with box ``w x h`` and ``e`` vertices
     covers at most ``(w/c + 2)(h/c + 2)`` cells and keeps at most ``e`` edges
     in each, so sums over the zones bound the index's rows and bytes
-    without building it.
+    without building it.  Measured once per session and zone-file state.
     """
+    return measured_once(
+        zones,
+        f"grid_plan:{cell_size}:{rings_col}:{per_zone}",
+        lambda z: _measure_grid(z, cell_size, rings_col, per_zone),
+    )
+
+
+def _measure_grid(zones: DataFrame, cell_size: float | None, rings_col: str, per_zone: int) -> GridPlan:
     pts = F.flatten(F.col(rings_col))
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])

@@ -34,7 +34,7 @@ from blockwise.functions.scalars import (
 )
 from blockwise.operators.aggregates import conditional_counts, decimal_mean, regroup_sum
 from blockwise.operators.cleaning import not_missing
-from blockwise.runtime import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from blockwise.runtime import DEFAULT_BROADCAST_ROWS, measured_once
 
 # Complaint columns the study keeps; every other column is discarded before
 # the null check, so its nulls never drop a row.
@@ -98,6 +98,10 @@ def label_table_bounds(areas: DataFrame) -> dict[str, int]:
     separators, so ``sum(words + 1)`` over the labels bounds the number of
     distinct names - and so the rows of any per-name count table.
     """
+    return measured_once(areas, "label_table_bounds", _measure_labels)
+
+
+def _measure_labels(areas: DataFrame) -> dict[str, int]:
     words = F.size(F.split(F.coalesce(F.col("neighborhood_label"), F.lit("")), r"[,\s]+"))
     row = areas.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -110,13 +114,13 @@ def precinct_lookup(areas: DataFrame, areas_rows: int | None = None) -> DataFram
     """Precinct to label, without placeholder labels.
 
     Broadcast when the precinct table is small: ``areas_rows`` is its known
-    row count, otherwise it is counted.
+    row count, otherwise it is measured (once per session and file state).
     """
     lookup = areas.select(
         F.col("precinct").alias("__precinct"), F.col("neighborhood_label")
     ).filter(F.col("neighborhood_label") != F.lit(UNKNOWN_LABEL))
     if areas_rows is None:
-        return checked_broadcast(lookup)
+        areas_rows = label_table_bounds(areas)["rows"]
     return F.broadcast(lookup) if areas_rows <= DEFAULT_BROADCAST_ROWS else lookup
 
 

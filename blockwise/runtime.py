@@ -102,6 +102,45 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+# Measurements of small inputs, per (application, plan, input file state).
+_MEASURED: dict[tuple, object] = {}
+
+
+def _input_stamp(spark: SparkSession, files: list[str]) -> tuple:
+    stamps = []
+    jvm = None
+    for f in files:
+        if is_local_path(f):
+            st = os.stat(local_path(f))
+            stamps.append((f, st.st_mtime_ns, st.st_size))
+        else:
+            if jvm is None:
+                jvm = spark.sparkContext._jvm
+                conf = spark.sparkContext._jsc.hadoopConfiguration()
+            hpath = jvm.org.apache.hadoop.fs.Path(f)
+            status = hpath.getFileSystem(conf).getFileStatus(hpath)
+            stamps.append((f, status.getModificationTime(), status.getLen()))
+    return tuple(sorted(stamps))
+
+
+def measured_once(df: DataFrame, name: str, compute):
+    """``compute(df)`` once per session for a given plan and input file state.
+
+    For small, slowly changing inputs (the precinct and zone tables) whose
+    measurements - row counts, size bounds - decide broadcasts: the plan's
+    semantic hash and the size and modification time of its input files
+    form the key, so a changed file is measured again.
+    """
+    spark = df.sparkSession
+    try:
+        key = (spark.sparkContext.applicationId, name, df.semanticHash(), _input_stamp(spark, df.inputFiles()))
+    except Exception:
+        return compute(df)
+    if key not in _MEASURED:
+        _MEASURED[key] = compute(df)
+    return _MEASURED[key]
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``.
 
