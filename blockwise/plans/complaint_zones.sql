@@ -23,7 +23,7 @@ cand AS (
     SELECT p.pid, b.zone_id, b.ntaname FROM pts p JOIN boxes b
       ON p.x BETWEEN b.xmin AND b.xmax AND p.y BETWEEN b.ymin AND b.ymax
 ),
-judged AS (
+verdicts AS (
     SELECT c.pid, c.zone_id, c.ntaname,
            count(*) FILTER (WHERE ((e.y1 > p.y) <> (e.y2 > p.y))
                 AND (((e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1) > 0) = (e.y2 > e.y1))) AS crossings,
@@ -34,6 +34,6 @@ judged AS (
     GROUP BY c.pid, c.zone_id, c.ntaname
 ),
 inside AS (
-    SELECT pid, zone_id, ntaname FROM judged WHERE NOT on_edge AND crossings % 2 = 1
+    SELECT pid, zone_id, ntaname FROM verdicts WHERE NOT on_edge AND crossings % 2 = 1
 )
 SELECT p.cmplnt_num, i.zone_id FROM inside i JOIN pts p ON i.pid = p.pid
