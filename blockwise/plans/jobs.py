@@ -568,6 +568,11 @@ def precinct_zone_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_plans.precinct_zone_overlap(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
 
 
+def zone_listing_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows and distinct listings per zone and scrape."""
+    return zone_plans.zone_listing_density(read_listings(spark, data_dir), read_zones(spark, data_dir))
+
+
 def zone_rental_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: located listing rows, mean buckets and located complaint counts."""
     return zone_plans.zone_rental_crime(

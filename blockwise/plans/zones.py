@@ -148,3 +148,16 @@ def precinct_zone_overlap(clean: DataFrame, zones: DataFrame, cell_size: float |
     )
     total = F.sum("complaints").over(Window.partitionBy("precinct_area"))
     return per_pair.withColumn("share", F.col("complaints") / total)
+
+
+def zone_listing_density(listings: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
+    """Listing rows per zone and scrape, to follow rental growth against complaints.
+
+    Columns ``zone_id, scrape_id, listing_rows, distinct_listings``.  Exact
+    repeats count in ``listing_rows`` but once in ``distinct_listings``.
+    """
+    located = points_in_zones(listings.select("id", "scrape_id", "longitude", "latitude"), zones, cell_size=cell_size)
+    return located.groupBy("zone_id", "scrape_id").agg(
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.count_distinct("id").alias("distinct_listings"),
+    )
