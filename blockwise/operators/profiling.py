@@ -73,37 +73,65 @@ def count_rows(vc: DataFrame) -> DataFrame:
     return _rows(total, "count", F.lit(None), F.col("cnt"))
 
 
+def running_counts(vc: DataFrame, blocks: int) -> DataFrame:
+    """Running count per column in value order, as a distributed prefix sum.
+
+    ``vc`` holds ``column, num, cnt`` with one row per distinct non-null
+    value.  The rows are range-partitioned on ``(column, num)`` into
+    ``blocks`` contiguous blocks; each block computes its local running count
+    and its total, and a block's offset is the sum of the totals of the
+    blocks before it.  The offsets table holds at most one row per block per
+    column, so it is broadcast; no task ever holds a whole column.
+    Adds ``cum``: the count of values at or below ``num``.
+    """
+    ranged = vc.repartitionByRange(blocks, "column", "num").withColumn(
+        "block", F.spark_partition_id()
+    )
+    totals = ranged.groupBy("column", "block").agg(F.sum("cnt").alias("block_cnt"))
+    earlier = Window.partitionBy("column").orderBy("block")
+    offsets = totals.select(
+        "column",
+        "block",
+        (F.sum("block_cnt").over(earlier) - F.col("block_cnt")).alias("before"),
+    )
+    local = Window.partitionBy("column", "block").orderBy("num").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    return (
+        ranged.withColumn("local_cum", F.sum("cnt").over(local))
+        .join(F.broadcast(offsets), ["column", "block"])
+        .select("column", "num", "cnt", (F.col("before") + F.col("local_cum")).alias("cum"))
+    )
+
+
 def numeric_stats(vc: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     """mean, lower median, mode and sample stddev per numeric column.
 
     Statistics skip nulls; a column with only nulls gets null statistics.
-    Works on the value-count table: one window stage partitioned by column
-    (totals and the running count for the median), then one aggregation on
-    the same partitioning.
+    Works on the value-count table.  Count and exact decimal sum come from a
+    grouped aggregate (one row per profiled column, so it is broadcast back);
+    the median comes from a distributed running count (``running_counts``),
+    so a column with billions of distinct values is never sorted in one task.
     """
     cols = list(numeric_cols)
     part = vc.filter(F.col("column").isin(cols))
     valid = F.col("num").isNotNull()
     cnt = F.when(valid, F.col("cnt"))
-    by_col = Window.partitionBy("column")
-    running = by_col.orderBy("num").rowsBetween(Window.unboundedPreceding, 0)
-    with_totals = part.select(
-        "column",
-        "num",
-        cnt.alias("cnt"),
-        F.sum(cnt).over(by_col).alias("n"),
+    totals = part.groupBy("column").agg(
+        F.sum(cnt).alias("n"),
         # exact decimal sum, so the mean does not depend on row order
-        F.sum(F.col("num").cast("decimal(38,10)") * cnt).over(by_col).cast("double").alias("s"),
-        F.sum(cnt).over(running).alias("cum"),
-    ).withColumn("mean", F.col("s") / F.col("n"))
-    stats = with_totals.groupBy("column").agg(
-        F.max("n").alias("n"),
-        F.max("mean").alias("mean"),
+        F.sum(F.col("num").cast("decimal(38,10)") * cnt).cast("double").alias("s"),
+    ).select("column", "n", (F.col("s") / F.col("n")).alias("mean"))
+    blocks = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    running = running_counts(part.filter(valid).select("column", "num", "cnt"), blocks)
+    per_value = running.join(F.broadcast(totals), "column")
+    found = per_value.groupBy("column").agg(
         F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("num"))).alias("median"),
         # mode: highest count, then the smallest value
-        F.min_by(F.col("num"), F.when(valid, F.struct(-F.col("cnt"), F.col("num")))).alias("mode"),
+        F.min_by(F.col("num"), F.struct(-F.col("cnt"), F.col("num"))).alias("mode"),
         F.sum(F.col("cnt") * (F.col("num") - F.col("mean")) ** 2).alias("ss"),
     )
+    stats = totals.join(F.broadcast(found), "column", "left")
     stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1)))
     long = stats.select(
         "column",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blockwise.operators.aggregates import approx_distinct_counts, distinct_counts
-from blockwise.operators.profiling import profile_distinct, profile_table
+from blockwise.operators.profiling import profile_distinct, profile_table, running_counts
 
 
 def stats(df, cols, **kw):
@@ -21,6 +21,28 @@ def test_lower_median_and_mode(spark):
     assert s[("*", "count", None)] == 4.0
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 8, 50])
+def test_running_counts_match_a_plain_cumulative_sum(spark, blocks):
+    # one hot value carries a third of the rows; two columns share the table
+    rows = [("a", float(v), 1 + v % 4) for v in range(-40, 60)]
+    rows += [("a", 7.5, 300), ("b", 0.0, 2), ("b", 1e9, 1), ("b", -1e-9, 5)]
+    vc = spark.createDataFrame(rows, "column string, num double, cnt long")
+    got = {(r["column"], r["num"]): r["cum"] for r in running_counts(vc, blocks).collect()}
+    expected = {}
+    for column in ("a", "b"):
+        total = 0
+        for _, num, cnt in sorted(r for r in rows if r[0] == column):
+            total += cnt
+            expected[(column, num)] = total
+    assert got == expected
+
+
+def test_median_on_a_hot_value(spark):
+    df = spark.createDataFrame([(v,) for v in [1, 2, 9, 9, 9, 9, 9, 30, 40]], "a int")
+    s = stats(df, ["a"])
+    assert s[("a", "median", None)] == 9.0 and s[("a", "mode", None)] == 9.0
+
+
 def test_mode_ignores_nulls_and_breaks_ties_low(spark):
     df = spark.createDataFrame([(3,), (3,), (1,), (1,), (None,), (None,), (None,)], "a int")
     s = stats(df, ["a"])
