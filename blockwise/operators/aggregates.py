@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockwise.functions.scalars import year_month
+from blockwise.operators.profiling import running_counts
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -47,17 +48,68 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(*[F.avg(c).alias(c) for c in cols])
 
 
+def _per_value_counts(df: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
+    """Counts per distinct non-null value, ``column, num, cnt``, one frame per
+    column type so every value keeps its own type and order.  Repeated
+    values combine map-side, so a hot value is one row before the shuffle."""
+    types: dict[str, list[str]] = {}
+    for c in cols:
+        types.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    frames = []
+    for group in types.values():
+        items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("num")) for c in group])
+        frames.append(
+            df.select(F.inline(items))
+            .filter(F.col("num").isNotNull())
+            .groupBy("column", "num")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        )
+    return frames
+
+
+def _one_row(df: DataFrame, found: list[DataFrame], cols: Sequence[str]) -> DataFrame:
+    """Turn ``column, value`` rows (value as text) into one row, one column per
+    name in the column's own type; a column with no value is null."""
+    long = found[0]
+    for f in found[1:]:
+        long = long.unionByName(f)
+    wide = long.groupBy().pivot("column", list(cols)).agg(F.first("value"))
+    return wide.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])
+
+
 def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact lower median of each column: the smallest value with at least
-    half of the non-null values at or below it (1, 2, 3, 4 gives 2)."""
-    return df.agg(
-        *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(c) for c in cols]
-    )
+    half of the non-null values at or below it (1, 2, 3, 4 gives 2).
+
+    Found from a distributed running count over the per-value counts, so no
+    task holds a whole column's values.
+    """
+    blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    found = []
+    for vc in _per_value_counts(df, cols):
+        totals = vc.groupBy("column").agg(F.sum("cnt").alias("n"))
+        running = running_counts(vc, blocks).join(F.broadcast(totals), "column")
+        found.append(
+            running.groupBy("column").agg(
+                F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("num"))).cast("string").alias("value")
+            )
+        )
+    return _one_row(df, found, cols)
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Most frequent non-null value of each column; ties go to the smallest."""
-    return df.agg(*[F.mode(c, deterministic=True).alias(c) for c in cols])
+    """Most frequent non-null value of each column; ties go to the smallest.
+
+    A two-phase aggregation over the per-value counts: each task keeps one
+    candidate per column, so no task holds a whole column's values.
+    """
+    found = [
+        vc.groupBy("column").agg(
+            F.min_by(F.col("num"), F.struct(-F.col("cnt"), F.col("num"))).cast("string").alias("value")
+        )
+        for vc in _per_value_counts(df, cols)
+    ]
+    return _one_row(df, found, cols)
 
 
 def column_stddevs(df: DataFrame, cols: Sequence[str]) -> DataFrame:

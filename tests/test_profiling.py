@@ -104,3 +104,37 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
             assert ranks, (c, p, v)
             target = math.ceil(p * n)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n, (c, p)
+
+
+def test_column_medians_and_modes_match_the_single_task_aggregates(spark):
+    import datetime
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from blockwise.operators.aggregates import column_medians, column_modes
+
+    rows = [
+        (i % 7, (2**60) + (i % 5), float(i % 11) / 3, Decimal(i % 9) / 4,
+         datetime.date(2020, 1, 1 + i % 13), f"s{i % 4}", None)
+        for i in range(200)
+    ]
+    rows += [(3, 2**60, 0.5, Decimal("1.25"), datetime.date(2020, 1, 2), "s9", None)] * 100
+    rows += [(None,) * 7] * 5
+    schema = "a int, b long, c double, d decimal(10,4), e date, s string, z int"
+    df = spark.createDataFrame(rows, schema)
+    numeric = ["a", "c", "d", "z"]
+    expected_median = df.agg(
+        *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").cast(df.schema[c].dataType).alias(c)
+          for c in numeric]
+    ).collect()[0]
+    assert column_medians(df, numeric).collect()[0] == expected_median
+    # longs past 2**53: the built-in ranks them as doubles, so check by hand
+    longs = sorted(r[1] for r in rows if r[1] is not None)
+    assert column_medians(df, ["b"]).collect()[0][0] == longs[(len(longs) - 1) // 2] == 2**60 + 1
+    everything = numeric + ["e", "s"]
+    expected_mode = df.agg(*[F.mode(c, deterministic=True).alias(c) for c in everything]).collect()[0]
+    assert column_modes(df, everything).collect()[0] == expected_mode
+    empty = df.limit(0)
+    assert column_medians(empty, ["a", "c"]).collect()[0] == (None, None)
+    assert column_modes(empty, ["s"]).collect()[0] == (None,)
