@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import line_dedup, simhash
+from blockwise.llm import bpe, line_dedup, packing, simhash
 from blockwise.llm.tables import read_table
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those dropped as shared, and a digest of the kept text."""
     kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
@@ -21,3 +28,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, one row per piece."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: its token count and digests of its ids and of the text decoded from them."""
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
