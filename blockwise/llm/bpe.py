@@ -27,12 +27,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockwise.llm.words import WordCache
+
 # The pre-split pattern of byte-level BPE tokenizers.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Unicode white space: a cut before a space is only taken after other characters.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-# Words remembered per Python worker; the common ones come first and stay.
-CACHE_WORDS = 600_000
 
 def _pair(merge: str | list[str]) -> list[str]:
     return merge.split(" ") if isinstance(merge, str) else merge
@@ -45,20 +45,6 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Words(dict):
-    """Ids of the words met so far; the rest are encoded when asked for."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) < CACHE_WORDS and len(word) < 64:
-            self[word] = ids
-        return ids
-
-
 class ForcedBoundaryBpe:
     """Encoder and decoder made from the text of a byte-level BPE tokenizer file."""
 
@@ -93,12 +79,10 @@ class ForcedBoundaryBpe:
         self._merge = tiktoken.Encoding("fragments", pat_str=r"[\s\S]+", mergeable_ranks=plain, special_tokens={}).encode_ordinary
         self._joined = {pair for token in plain for pair in zip(token, token[1:])}
         word_then_space = re.compile(f"[^{WHITE_SPACE}] ")
-        self._words_end_at_space = not any(
-            word_then_space.search(t.decode("utf-8", "replace")) for t in plain
-        )
+        self._words_end_at_space = not any(word_then_space.search(t.decode("utf-8", "replace")) for t in plain)
         self._pieces = regex.compile(PATTERN)
-        self._after_space = _Words(lambda word: self._encode_part(" " + word))
-        self._pieces_met = _Words(lambda piece: array("I", self._encode_piece(piece)).tobytes())
+        self._after_space = WordCache(lambda word: self._encode_part(" " + word))
+        self._pieces_met = WordCache(lambda piece: array("I", self._encode_piece(piece)).tobytes())
         self._spaced_out = [c + " " for c in WHITE_SPACE]
 
     def fragments(self, piece: str) -> list[str]:

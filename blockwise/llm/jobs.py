@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import bpe, line_dedup, packing, simhash
-from blockwise.llm.tables import read_table
+from blockwise.llm import bpe, language, line_dedup, packing, simhash, toxicity
+from blockwise.llm.tables import id_bucket, read_table
+
+
+# A text is taken as toxic from this score on.
+TOXIC_SCORE = 0.3
 
 
 def default_tokenizer() -> str:
@@ -16,6 +20,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those dropped as shared, and a digest of the kept text."""
     kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
@@ -38,3 +47,21 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: its token count and digests of its ids and of the text decoded from them."""
     return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+
+
+def document_languages(spark: SparkSession, data_dir: str, pieces_file: str | None = None) -> DataFrame:
+    """Per document: its predicted language; a third of the documents are held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = id_bucket("doc_id", 3) == 1
+    model = language.fit_languages(docs.where(~held_out), pieces_file or default_pieces())
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity; the labels of a quarter of the documents are held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = id_bucket("doc_id", 4) == 2
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
