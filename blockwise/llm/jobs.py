@@ -7,13 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import bpe, language, line_dedup, packing, simhash, toxicity
+from blockwise.llm import bpe, language, line_dedup, neighbours, packing, quality, simhash, toxicity, url_filter, warc
 from blockwise.llm.tables import id_bucket, read_table
 
 
 # A text is taken as toxic from this score on.
 TOXIC_SCORE = 0.3
 
+# The url rules in force: verdict, then host and path.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -65,3 +74,33 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: allow or block, by the longest fitting rule or else by the classifier.
+
+    The urls that rules decide are the labelled table from which the classifier learns.
+    """
+    host, path = url_filter.url_parts(F.col("url"))
+    urls = read_table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
+    ruled = urls.withColumn("fit", url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES))
+    labelled = ruled.where("fit is not null").select("host", "path", "fit.verdict")
+    judged = url_filter.classify_urls(ruled, labelled)
+    return judged.select(
+        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "learned").alias("verdict")
+    )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its record as read back from the normalised web archives."""
+    return warc.archive_round_trip(read_table(spark, data_dir, "pages")).drop("payload")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its measurements, whether it fails the base check, and whether all rules keep it."""
+    return quality.judge(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
