@@ -22,6 +22,10 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number; casts also take forms such as `85d` and `0x1p3`.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_currency(c: ColumnOrName, thousands: bool = False) -> Column:
     """Money text such as ``$85.00`` to a double; unreadable text gives null.
 
@@ -30,7 +34,8 @@ def parse_currency(c: ColumnOrName, thousands: bool = False) -> Column:
     commas too.
     """
     pattern = r"[$,]" if thousands else r"\$"
-    return F.regexp_replace(_col(c), pattern, "").try_cast("double")
+    plain = F.btrim(F.regexp_replace(_col(c), pattern, ""))
+    return F.when(plain.rlike(_DECIMAL), plain.try_cast("double"))
 
 
 def bucket_int(c: ColumnOrName, width: int = 10) -> Column:
@@ -47,9 +52,9 @@ def bucket_fraction(c: ColumnOrName, width: float = 0.05, scale: int = 2) -> Col
 
     The quotient is floored as a double, so binary representation error can
     put a value one step low (4.8 gives 4.75); the result is rounded half up
-    to ``scale`` places.
+    to ``scale`` places.  NaN gives null.
     """
-    x = _col(c)
+    x = F.when(~F.isnan(_col(c)), _col(c))
     steps = F.floor(x / F.lit(width)).cast("double")
     return F.round(steps * F.lit(width), scale)
 

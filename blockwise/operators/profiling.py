@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockwise.runtime import written_once
+
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("column", T.StringType(), False),
@@ -84,8 +86,9 @@ def running_counts(vc: DataFrame, blocks: int) -> DataFrame:
     column, so it is broadcast; no task ever holds a whole column.
     Adds ``cum``: the count of values at or below ``num``.
     """
-    ranged = vc.repartitionByRange(blocks, "column", "num").withColumn(
-        "block", F.spark_partition_id()
+    # written, because two uses of a range shuffle may sample different bounds
+    ranged = written_once(
+        vc.repartitionByRange(blocks, "column", "num").withColumn("block", F.spark_partition_id()), "value-blocks"
     )
     totals = ranged.groupBy("column", "block").agg(F.sum("cnt").alias("block_cnt"))
     earlier = Window.partitionBy("column").orderBy("block")

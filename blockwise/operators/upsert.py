@@ -18,13 +18,12 @@ simply run again.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.runtime import is_local_path, local_path
+from blockwise.runtime import hadoop_path, path_exists
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 
@@ -47,28 +46,12 @@ def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFra
 
 def _list_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers under ``path`` (those with ``_SUCCESS``)."""
-    found = []
-    if is_local_path(path):
-        root = local_path(path)
-        if not os.path.isdir(root):
-            return []
-        for name in os.listdir(root):
-            m = _VERSION_DIR.match(name)
-            if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hroot = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hroot.getFileSystem(conf)
-    if not fs.exists(hroot):
+    fs, root = hadoop_path(spark, path)
+    if not fs.exists(root):
         return []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        m = _VERSION_DIR.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    folders = [status.getPath() for status in fs.listStatus(root)]
+    numbered = [(m, folder) for folder in folders if (m := _VERSION_DIR.match(folder.getName()))]
+    return sorted(int(m.group(1)) for m, folder in numbered if path_exists(spark, f"{folder}/_SUCCESS"))
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:

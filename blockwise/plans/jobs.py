@@ -33,7 +33,7 @@ from blockwise.operators.stats import corr_matrix, ols_report
 from blockwise.operators.upsert import upsert_latest
 from blockwise.plans import study, summaries, zones as zone_plans
 from blockwise.plans.latest import complaint_rank, listing_rank, price_changes, scrape_changes
-from blockwise.runtime import output_dir
+from blockwise.runtime import fresh_dir, output_dir
 from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, summary_export
 from blockwise.sources.tables import (
     COMPLAINTS,
@@ -113,6 +113,11 @@ def out_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_dir(spark, _tag(data_dir), name)
 
 
+def run_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder for one run's output, so results returned earlier stay readable."""
+    return fresh_dir(spark, _tag(data_dir), name)
+
+
 def publish_csv(
     spark: SparkSession, df: DataFrame, path: str, preview: int = 0, single_file: bool = False
 ) -> DataFrame:
@@ -167,15 +172,15 @@ def joined_table(spark: SparkSession, data_dir: str, corrected: bool = False) ->
 def complaints_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of every column of the raw complaint extract."""
     raw = read_complaints(spark, data_dir)
-    log.info("complaints schema:\n%s", raw.schema.treeString())
+    raw.printSchema()
     return schema_report(raw)
 
 
 def listings_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of every column of the raw listings file."""
     raw = read_listings(spark, data_dir)
-    log.info("listings schema:\n%s", raw.schema.treeString())
-    log.info("first listing record: %s", raw.limit(1).collect())
+    raw.printSchema()
+    raw.show(1, truncate=False, vertical=True)
     return schema_report(raw)
 
 
@@ -186,7 +191,7 @@ def listings_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, labelled complaints; published as a headed CSV table."""
     clean = _clean_complaints_df(spark, data_dir)
-    return publish_csv(spark, clean, out_path(spark, data_dir, "clean_complaints"), preview=20)
+    return publish_csv(spark, clean, run_path(spark, data_dir, "clean_complaints"), preview=20)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +199,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_listings(spark, data_dir)
     log.info("listing rows in: %d", raw.count())
     clean = study.clean_listings(raw)
-    out = publish_csv(spark, clean, out_path(spark, data_dir, "clean_listings"), preview=20)
+    out = publish_csv(spark, clean, run_path(spark, data_dir, "clean_listings"), preview=20)
     log.info("listing rows out: %d", out.count())
     return out
 
@@ -208,14 +213,14 @@ def complaints_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rows cleaning drops, with the first rule each fails; quarantined."""
     complaints, areas = _complaint_inputs(spark, data_dir)
     rejects = study.complaints_rejects(complaints, areas)
-    path = quarantine_sink(rejects, out_path(spark, data_dir, "quarantine/complaints"))
+    path = quarantine_sink(rejects, run_path(spark, data_dir, "quarantine/complaints"))
     return spark.read.schema(rejects.schema).parquet(path)
 
 
 def listings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows cleaning drops, with the reason; quarantined."""
     rejects = study.listings_rejects(read_listings(spark, data_dir))
-    path = quarantine_sink(rejects, out_path(spark, data_dir, "quarantine/listings"))
+    path = quarantine_sink(rejects, run_path(spark, data_dir, "quarantine/listings"))
     return spark.read.schema(rejects.schema).parquet(path)
 
 
@@ -242,7 +247,7 @@ def neighbourhood_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table; published as a headed CSV table."""
     joined = joined_table(spark, data_dir)
-    return publish_csv(spark, joined, out_path(spark, data_dir, "joined"), preview=10)
+    return publish_csv(spark, joined, run_path(spark, data_dir, "joined"), preview=10)
 
 
 def enrich_listings_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,19 +276,19 @@ def crime_by_price_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_c = publish_csv(
         spark,
         study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]),
-        out_path(spark, data_dir, "slice/clean_complaints"),
+        run_path(spark, data_dir, "slice/clean_complaints"),
     )
     clean_l = publish_csv(
-        spark, study.clean_listings(read_listings(spark, data_dir)), out_path(spark, data_dir, "slice/clean_listings")
+        spark, study.clean_listings(read_listings(spark, data_dir)), run_path(spark, data_dir, "slice/clean_listings")
     )
     counts = study.neighbourhood_crime_counts(clean_c)
     joined = publish_csv(
         spark,
         study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]),
-        out_path(spark, data_dir, "slice/joined"),
+        run_path(spark, data_dir, "slice/joined"),
     )
     result = summaries.summary(joined, "crimes_by_price")
-    return publish_csv(spark, result, out_path(spark, data_dir, "slice/crimes_by_price"), single_file=True)
+    return publish_csv(spark, result, run_path(spark, data_dir, "slice/crimes_by_price"), single_file=True)
 
 
 # --------------------------------------------------------------------------
@@ -479,7 +484,7 @@ def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*[F.col(c) for c in CORRELATION_COLUMNS])
     )
     try:
-        csv_sink(grid, out_path(spark, data_dir, "report_correlations"), single_file=True, header=False)
+        csv_sink(grid, run_path(spark, data_dir, "report_correlations"), single_file=True, header=False)
         # the result is the 81 cells, bounded by the column count
         rows = cells.collect()
     finally:
@@ -537,14 +542,14 @@ def listings_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map data: each zone with its name's located complaint count; written."""
     out = zone_plans.zone_totals(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
-    return publish_csv(spark, out.orderBy("zone_id"), out_path(spark, data_dir, "report_zone_totals"), single_file=True)
+    return publish_csv(spark, out.orderBy("zone_id"), run_path(spark, data_dir, "report_zone_totals"), single_file=True)
 
 
 def report_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly located complaint counts per zone name; written."""
     out = zone_plans.zone_trends(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
     return publish_csv(
-        spark, out.orderBy("ntaname", "year_month"), out_path(spark, data_dir, "report_zone_trends"), single_file=True
+        spark, out.orderBy("ntaname", "year_month"), run_path(spark, data_dir, "report_zone_trends"), single_file=True
     )
 
 
@@ -633,7 +638,7 @@ def study_refresh(spark: SparkSession, data_dir: str, parallelism: int = 4) -> D
     summaries and the two zone reports, which depend only on those tables.
     Returns one row per written output: ``output, path, row_count``.
     """
-    root = out_path(spark, data_dir, "study")
+    root = run_path(spark, data_dir, "study")
 
     def publish(name: str, df: DataFrame, single_file: bool = False) -> list[tuple[str, str, DataFrame]]:
         path = f"{root}/{name}"

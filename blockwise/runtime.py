@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,37 +68,36 @@ def _join(root: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed by Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return a reader of it.
+
+    What is read back stays as it was computed, however often and in whatever
+    plan it is used.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark would use for ``path``, and the path as its object.
+
+    A path without a scheme lies on the cluster's default file system.
+    """
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.isdir(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found) and fs.getFileStatus(found).isDirectory())
 
 
 # Measurements of small inputs, per (application, plan, input file state).
@@ -108,18 +106,10 @@ _MEASURED: dict[tuple, object] = {}
 
 def _input_stamp(spark: SparkSession, files: list[str]) -> tuple:
     stamps = []
-    jvm = None
     for f in files:
-        if is_local_path(f):
-            st = os.stat(local_path(f))
-            stamps.append((f, st.st_mtime_ns, st.st_size))
-        else:
-            if jvm is None:
-                jvm = spark.sparkContext._jvm
-                conf = spark.sparkContext._jsc.hadoopConfiguration()
-            hpath = jvm.org.apache.hadoop.fs.Path(f)
-            status = hpath.getFileSystem(conf).getFileStatus(hpath)
-            stamps.append((f, status.getModificationTime(), status.getLen()))
+        fs, found = hadoop_path(spark, f)
+        status = fs.getFileStatus(found)
+        stamps.append((f, status.getModificationTime(), status.getLen()))
     return tuple(sorted(stamps))
 
 

@@ -35,6 +35,9 @@ from blockwise.operators.spatial import points_in_zones
 from blockwise.plans import study
 from blockwise.runtime import is_directory, path_exists
 
+# A thousand years: file streams skip files that are this much older than the newest one.
+_ANY_AGE = "365000d"
+
 
 def stream_source_path(spark: SparkSession, source: str) -> str:
     """A path a file stream can watch.
@@ -55,10 +58,10 @@ def complaint_stream(
     """Read complaint files under ``source`` as a stream, oldest files first.
 
     The schema is taken from the files present now (file streams need a
-    fixed schema).
+    fixed schema).  A file is read however old its timestamp is.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_source_path(spark, source))

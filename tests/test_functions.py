@@ -109,3 +109,14 @@ def test_no_python_evaluation_in_plans(spark):
         bucket_int(parse_currency(F.col("v")), 10), strict_date(F.col("v"))
     )
     assert "EvalPython" not in plan_text(df)
+
+
+def test_prices_that_are_not_decimal_numbers_and_nan_ratings_give_null(spark):
+    from pyspark.sql import functions as F
+
+    from blockwise.functions.scalars import bucket_fraction, parse_currency
+
+    texts = ["$85.00", " 7 ", "$85d", "0x1p3", "NaN", "1e2", ".5", "$"]
+    got = spark.createDataFrame([(t,) for t in texts], "p string").select(parse_currency("p")).collect()
+    assert [r[0] for r in got] == [85.0, 7.0, None, None, None, 100.0, 0.5, None]
+    assert spark.range(1).select(bucket_fraction(F.lit(float("nan")))).first()[0] is None

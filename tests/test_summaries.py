@@ -31,10 +31,9 @@ def test_export_writes_fourteen_sorted_files(spark, sf001):
     counts = {r["summary"]: r["row_count"] for r in out.collect()}
     assert set(counts) == set(summaries.SUMMARIES)
     folder = jobs.out_path(spark, sf001, "summaries")
-    from blockwise.runtime import local_path
 
     for name, n in counts.items():
-        files = glob.glob(os.path.join(local_path(folder), name, "part-*.csv"))
+        files = glob.glob(os.path.join(folder.removeprefix("file:"), name, "part-*.csv"))
         assert len(files) == 1
         lines = open(files[0]).read().splitlines()
         assert lines[0].split(",")[0] == summaries.SUMMARIES[name].key
