@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwise.llm.tables import materialise
-from blockwise.llm.words import CACHE_WORDS
 
 UNKNOWN = "und"
 # Stands before a word in the vocabulary.
@@ -36,6 +35,8 @@ WORD_START = "▁"
 # Runs of letters; longer ones are cut, which keeps their likelihood within a double.
 _LETTERS = regex.compile(r"\p{L}{1,32}")
 _TINY = 1e-9
+# Words whose likelihoods a task remembers.
+_KNOWN_WORDS = 300_000
 
 
 @dataclass
@@ -213,7 +214,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
                 words = [_LETTERS.findall(t.lower()) if languages else [] for t in texts]
                 new = list(set().union(*words).difference(known))
                 rows = score([WORD_START + w for w in new])
-                values = known if len(known) < CACHE_WORDS else known.copy()
+                values = known if len(known) < _KNOWN_WORDS else known.copy()
                 values.update(zip(new, map(bytes, rows)))
                 for own in words:
                     if not own:
