@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from blockwise.llm.tables import materialise
 
-TABLES = 4
+TABLES = 6
 FUNCTIONS = 4
 WIDTH = 1.0
 # Vectors of one cell compared in one task.
