@@ -2,10 +2,10 @@
 
 A profile is computed from one scan: every profiled column is unpivoted into
 ``(column, value)`` pairs and counted per distinct value with a two-phase
-aggregation.  The count table is small (one row per distinct value per
-column), and every statistic - row count, mean, lower median, mode, sample
-standard deviation, frequencies and top values - is derived from it.  The
-reference-style "one action per statistic" becomes one job.
+aggregation.  The count table (one row per distinct value per column) is
+written once, and every statistic - row count, mean, lower median, mode, sample
+standard deviation, frequencies and top values - is derived from what was
+written, so the input is never read a second time.
 """
 
 from __future__ import annotations
@@ -177,7 +177,7 @@ def profile_table(
 ) -> DataFrame:
     """Row count, numeric statistics, flag frequencies and top values in one frame."""
     text_cols = list(frequency_cols) + ([top_col] if top_col else [])
-    vc = value_count_table(df, numeric_cols, text_cols)
+    vc = written_once(value_count_table(df, numeric_cols, text_cols), "value-counts")
     parts = [count_rows(vc), numeric_stats(vc, numeric_cols)]
     if frequency_cols:
         parts.append(frequencies(vc, frequency_cols))
@@ -197,7 +197,7 @@ def profile_distinct(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     ``(c, 'distinct_count', null, k)`` and ``(c, 'distinct_value', v, null)``.
     """
     names = list(cols) if cols is not None else df.columns
-    vc = value_count_table(df, (), names)
+    vc = written_once(value_count_table(df, (), names), "value-counts")
     per_value = vc.filter(F.col("column") != _ALL)
     counts = per_value.groupBy("column").agg(F.count(F.lit(1)).alias("k"))
     return (

@@ -91,6 +91,66 @@ def ols_report(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, TERM_SCHEMA)
 
 
+HOLDOUT_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType(), False),
+        T.StructField("model", T.StringType(), False),
+        T.StructField("train_rows", T.LongType(), False),
+        T.StructField("test_rows", T.LongType(), False),
+        T.StructField("train_r2", T.DoubleType(), True),
+        T.StructField("test_rmse", T.DoubleType(), True),
+    ]
+)
+
+
+def holdout_report(
+    df: DataFrame, held_out: str, models: Sequence[tuple[str, str, Sequence[str]]]
+) -> DataFrame:
+    """Fit each ``(target, name, features)`` model and score it on rows it never saw.
+
+    Rows whose ``held_out`` flag is true are the test rows, all others the
+    training rows; rows with a null in any column in use are left out of both.
+    ``train_r2`` is null for a constant target and ``test_rmse`` without test
+    rows; both are null without training rows.  All models are scored in one
+    pass over the data.
+    """
+    cols = sorted({c for target, _, features in models for c in (target, *features)})
+    data = (
+        df.select(F.col(held_out).alias("__test"), *[F.col(c).cast("double").alias(c) for c in cols])
+        .na.drop()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    test = F.col("__test")
+    try:
+        train = data.filter(~test)
+        sizes = data.agg(F.count_if(~test).alias("train"), F.count_if(test).alias("test")).collect()[0]
+        if not sizes["train"]:
+            rows = [(target, name, 0, sizes["test"], None, None) for target, name, _ in models]
+            return df.sparkSession.createDataFrame(rows, HOLDOUT_SCHEMA)
+        scores = []
+        for i, (target, _, features) in enumerate(models):
+            fitted = fit_ols(train, target, features).stages[-1]
+            predicted = F.lit(float(fitted.intercept))
+            for feature, weight in zip(features, fitted.coefficients.toArray()):
+                predicted = predicted + F.lit(float(weight)) * F.col(feature)
+            squared = (F.col(target) - predicted) ** 2
+            scores += [
+                F.avg(F.when(~test, squared)).alias(f"residual{i}"),
+                F.var_pop(F.when(~test, F.col(target))).alias(f"total{i}"),
+                F.avg(F.when(test, squared)).alias(f"test{i}"),
+            ]
+        found = data.agg(*scores).collect()[0]
+    finally:
+        data.unpersist()
+    rows = []
+    for i, (target, name, _) in enumerate(models):
+        total, unseen = found[f"total{i}"], found[f"test{i}"]
+        r2 = 1.0 - found[f"residual{i}"] / total if total else None
+        rmse = None if unseen is None else math.sqrt(unseen)
+        rows.append((target, name, sizes["train"], sizes["test"], r2, rmse))
+    return df.sparkSession.createDataFrame(rows, HOLDOUT_SCHEMA)
+
+
 def ols_metrics(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Only the ``rmse`` and ``r2`` rows of :func:`ols_report`."""
     return ols_report(df, label, features).filter(F.col("term").isin("rmse", "r2"))
@@ -100,13 +160,14 @@ def _filled(c: str) -> Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
 
-def _safe_corr(x: Column, y: Column) -> Column:
+def safe_corr(x: Column, y: Column) -> Column:
     # covariance over the product of deviations; a constant column gives a
     # zero divisor and so null, where the built-in corr would fail in ANSI
     # mode.
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    # rounding can push a perfect correlation a hair past 1
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # rounding can push a perfect correlation a hair past 1; greatest and least
+    # skip nulls, so a missing correlation is kept apart
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pearson_corr(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -115,7 +176,20 @@ def pearson_corr(df: DataFrame, a: str, b: str) -> DataFrame:
     One row, column ``corr``; null when either column is constant.
     """
     x, y = _filled(a), _filled(b)
-    return df.agg(_safe_corr(x, y).alias("corr"))
+    return df.agg(safe_corr(x, y).alias("corr"))
+
+
+def correlation_lines(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn ``col_a, col_b, corr`` cells into one line per name, in order, in one partition."""
+    position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("col_a"))
+    return (
+        cells.groupBy("col_a")
+        .pivot("col_b", list(names))
+        .agg(F.first("corr"))
+        .coalesce(1)
+        .sortWithinPartitions(position)
+        .select(*names)
+    )
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

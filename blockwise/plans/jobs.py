@@ -28,18 +28,29 @@ from blockwise.operators.aggregates import (
     ranked_top_k,
     value_counts,
 )
+from blockwise.operators.nearby import counts_nearby
 from blockwise.operators.profiling import profile_distinct, profile_table
-from blockwise.operators.stats import corr_matrix, ols_report
+from blockwise.operators.stats import corr_matrix, correlation_lines, holdout_report, ols_report
 from blockwise.operators.upsert import upsert_latest
-from blockwise.plans import study, summaries, zones as zone_plans
-from blockwise.plans.latest import complaint_rank, listing_rank, price_changes, scrape_changes
-from blockwise.runtime import fresh_dir, output_dir
-from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, summary_export
+from blockwise.plans import amenities, study, summaries, zones as zone_plans
+from blockwise.plans.latest import (
+    complaint_rank,
+    first_seen_in_last_scrape,
+    latest_places,
+    listing_rank,
+    price_changes,
+    scrape_changes,
+)
+from blockwise.runtime import fresh_dir, output_dir, written_once
+from blockwise.sources.sinks import csv_sink, publish_table, quarantine_sink, read_csv_output, summary_export
 from blockwise.sources.tables import (
     COMPLAINTS,
+    csv_scan_headerless,
     read_complaints,
     read_listings,
     read_precinct_areas,
+    read_published_complaints,
+    read_zone_population,
     read_zones,
     schema_report,
     table_path,
@@ -90,6 +101,7 @@ OLS_FEATURES = {
         "felony_crimes",
     ],
 }
+NEARBY_METRES = 500.0
 QUANTILE_PROBS = [0.25, 0.5, 0.75, 0.9, 0.99]
 LISTING_CATEGORIES = [
     "host_is_superhost",
@@ -118,15 +130,10 @@ def run_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return fresh_dir(spark, _tag(data_dir), name)
 
 
-def publish_csv(
-    spark: SparkSession, df: DataFrame, path: str, preview: int = 0, single_file: bool = False
-) -> DataFrame:
-    """Write ``df`` as headed CSV, preview it, and return it read back."""
-    csv_sink(df, path, single_file=single_file)
-    out = read_csv_output(spark, path, df.schema)
-    if preview:
-        out.show(preview, truncate=False)
-    return out
+def publish_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a result of bounded size as one headed CSV file and return it read back."""
+    csv_sink(df, path, single_file=True)
+    return read_csv_output(spark, path, df.schema)
 
 
 def _complaint_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -190,16 +197,17 @@ def listings_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, labelled complaints; published as a headed CSV table."""
-    clean = _clean_complaints_df(spark, data_dir)
-    return publish_csv(spark, clean, run_path(spark, data_dir, "clean_complaints"), preview=20)
+    clean = publish_table(_clean_complaints_df(spark, data_dir), run_path(spark, data_dir, "clean_complaints"))
+    clean.show(20, truncate=False)
+    return clean
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucketed, flagged listings; published as a headed CSV table."""
     raw = read_listings(spark, data_dir)
     log.info("listing rows in: %d", raw.count())
-    clean = study.clean_listings(raw)
-    out = publish_csv(spark, clean, run_path(spark, data_dir, "clean_listings"), preview=20)
+    out = publish_table(study.clean_listings(raw), run_path(spark, data_dir, "clean_listings"))
+    out.show(20, truncate=False)
     log.info("listing rows out: %d", out.count())
     return out
 
@@ -246,8 +254,9 @@ def neighbourhood_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table; published as a headed CSV table."""
-    joined = joined_table(spark, data_dir)
-    return publish_csv(spark, joined, run_path(spark, data_dir, "joined"), preview=10)
+    joined = publish_table(joined_table(spark, data_dir), run_path(spark, data_dir, "joined"))
+    joined.show(10, truncate=False)
+    return joined
 
 
 def enrich_listings_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,22 +282,20 @@ def crime_by_price_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     complaints, areas = _complaint_inputs(spark, data_dir)
     bounds = study.label_table_bounds(areas)
-    clean_c = publish_csv(
-        spark,
+    clean_c = publish_table(
         study.clean_complaints(complaints, areas, areas_rows=bounds["rows"]),
         run_path(spark, data_dir, "slice/clean_complaints"),
     )
-    clean_l = publish_csv(
-        spark, study.clean_listings(read_listings(spark, data_dir)), run_path(spark, data_dir, "slice/clean_listings")
+    clean_l = publish_table(
+        study.clean_listings(read_listings(spark, data_dir)), run_path(spark, data_dir, "slice/clean_listings")
     )
     counts = study.neighbourhood_crime_counts(clean_c)
-    joined = publish_csv(
-        spark,
+    joined = publish_table(
         study.enrich_listings(clean_l, counts, counts_bound=bounds["names"]),
         run_path(spark, data_dir, "slice/joined"),
     )
     result = summaries.summary(joined, "crimes_by_price")
-    return publish_csv(spark, result, run_path(spark, data_dir, "slice/crimes_by_price"), single_file=True)
+    return publish_csv(spark, result, run_path(spark, data_dir, "slice/crimes_by_price"))
 
 
 # --------------------------------------------------------------------------
@@ -472,17 +479,7 @@ def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         "col_a", "col_b", round_half_even("corr", 2).alias("corr")
     )
     cells = cells.persist()
-    order = {c: i for i, c in enumerate(CORRELATION_COLUMNS)}
-    idx = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
-    grid = (
-        cells.groupBy("col_a")
-        .pivot("col_b", CORRELATION_COLUMNS)
-        .agg(F.first("corr"))
-        .withColumn("__row", idx[F.col("col_a")])
-        .coalesce(1)
-        .sortWithinPartitions("__row")
-        .select(*[F.col(c) for c in CORRELATION_COLUMNS])
-    )
+    grid = correlation_lines(cells, CORRELATION_COLUMNS)
     try:
         csv_sink(grid, run_path(spark, data_dir, "report_correlations"), single_file=True, header=False)
         # the result is the 81 cells, bounded by the column count
@@ -492,6 +489,53 @@ def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, cells.schema)
 
 
+def read_correlation_grid(spark: SparkSession, path: str) -> DataFrame:
+    """The headerless correlation file with its lines and columns named by position.
+
+    The file holds one line per column of the joined table, so one task reads
+    it and numbers its lines.  Cells are rounded to two decimals.
+    """
+    lines = csv_scan_headerless(spark, path, CORRELATION_COLUMNS, "double").coalesce(1)
+    names = F.array(*[F.lit(c) for c in CORRELATION_COLUMNS])
+    return lines.select(
+        F.get(names, F.monotonically_increasing_id().cast("int")).alias("row_name"),
+        *[round_half_even(c, 2).alias(c) for c in CORRELATION_COLUMNS],
+    )
+
+
+def load_published_complaints(spark: SparkSession, extract: str) -> DataFrame:
+    """Load the complaint extract as published into a typed table."""
+    return written_once(read_published_complaints(spark, extract), "published-complaints")
+
+
+def crime_predictive_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether crime counts help to predict price and rating of listings not seen before.
+
+    Models with and without the crime counts are fitted on listings known
+    before the newest scrape and scored on those that only that scrape holds.
+    """
+    raw = read_listings(spark, data_dir)
+    new = first_seen_in_last_scrape(raw).withColumn("is_new", F.lit(True))
+    flagged = raw.join(new, "id", "left").withColumn("is_new", F.coalesce("is_new", F.lit(False)))
+    bounds = study.label_table_bounds(read_precinct_areas(spark, data_dir))
+    joined = study.enrich_listings(
+        study.clean_listings(flagged, keep=["is_new"]),
+        _counts_df(spark, data_dir, bounds=bounds),
+        counts_bound=bounds["names"],
+        keep=["is_new"],
+    )
+    models = []
+    for target, features in OLS_FEATURES.items():
+        models.append((target, "with_crime", features))
+        models.append((target, "without_crime", [f for f in features if f not in study.COUNT_COLUMNS]))
+    return holdout_report(joined, "is_new", models)
+
+
+def amenity_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and rating bucket of clean listings with and without each amenity."""
+    return amenities.amenity_effects(read_listings(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # upserts
 
@@ -542,14 +586,14 @@ def listings_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map data: each zone with its name's located complaint count; written."""
     out = zone_plans.zone_totals(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
-    return publish_csv(spark, out.orderBy("zone_id"), run_path(spark, data_dir, "report_zone_totals"), single_file=True)
+    return publish_csv(spark, out.orderBy("zone_id"), run_path(spark, data_dir, "report_zone_totals"))
 
 
 def report_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly located complaint counts per zone name; written."""
     out = zone_plans.zone_trends(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
     return publish_csv(
-        spark, out.orderBy("ntaname", "year_month"), run_path(spark, data_dir, "report_zone_trends"), single_file=True
+        spark, out.orderBy("ntaname", "year_month"), run_path(spark, data_dir, "report_zone_trends")
     )
 
 
@@ -585,6 +629,31 @@ def zone_rental_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_crime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located clean complaints per zone and year, and per thousand residents."""
+    return zone_plans.zone_crime_rates(
+        _clean_complaints_df(spark, data_dir), read_zones(spark, data_dir), read_zone_population(spark, data_dir)
+    )
+
+
+def crime_rate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of zones' crime rates with the mean price and rating of their rentals."""
+    return zone_plans.crime_rate_correlations(
+        zone_rental_crime(spark, data_dir), read_zone_population(spark, data_dir)
+    )
+
+
+def listing_nearby_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean complaints and felonies within 500 metres of every listing's latest place."""
+    near = counts_nearby(
+        latest_places(read_listings(spark, data_dir)),
+        _clean_complaints_df(spark, data_dir),
+        NEARBY_METRES,
+        {"crimes_nearby": F.lit(1), "felonies_nearby": F.col("binary_col")},
+    )
+    return near.select("id", "crimes_nearby", "felonies_nearby")
+
+
 # --------------------------------------------------------------------------
 # streams
 
@@ -642,7 +711,7 @@ def study_refresh(spark: SparkSession, data_dir: str, parallelism: int = 4) -> D
 
     def publish(name: str, df: DataFrame, single_file: bool = False) -> list[tuple[str, str, DataFrame]]:
         path = f"{root}/{name}"
-        return [(name, path, publish_csv(spark, df, path, single_file=single_file))]
+        return [(name, path, publish_csv(spark, df, path) if single_file else publish_table(df, path))]
 
     complaints, areas = _complaint_inputs(spark, data_dir)
     zones = read_zones(spark, data_dir)

@@ -28,6 +28,18 @@ def listing_rank() -> Column:
     return F.col("scrape_id")
 
 
+def latest_places(listings: DataFrame) -> DataFrame:
+    """``id, longitude, latitude`` of every listing at its latest scrape."""
+    place = F.max_by(F.struct("longitude", "latitude"), listing_rank())
+    return listings.groupBy("id").agg(place.alias("place")).select("id", "place.longitude", "place.latitude")
+
+
+def first_seen_in_last_scrape(listings: DataFrame) -> DataFrame:
+    """``id`` of every listing that only the newest scrape of the table holds."""
+    newest = listings.agg(F.max("scrape_id")).collect()[0][0]
+    return listings.groupBy("id").agg(F.min("scrape_id").alias("first")).filter(F.col("first") == newest).select("id")
+
+
 def scrape_changes(listings: DataFrame) -> DataFrame:
     """Listings seen under two or more scrape ids: first and last scrape and price.
 

@@ -189,11 +189,11 @@ def listing_buckets(corrected: bool = False) -> dict[str, Column]:
     return {"price_range": price, "rating_range": rating}
 
 
-def clean_listings(listings: DataFrame, corrected: bool = False) -> DataFrame:
+def clean_listings(listings: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Bucket price and rating, derive host flags and the neighbourhood match.
 
     Rows with a null price or rating bucket are dropped; every other row is
-    kept, repeats included.
+    kept, repeats included.  ``keep`` names further input columns to carry along.
     """
     b = listing_buckets(corrected)
     out = listings.select(
@@ -205,6 +205,7 @@ def clean_listings(listings: DataFrame, corrected: bool = False) -> DataFrame:
         flag_equals("host_is_superhost", "t").alias("superhost"),
         flag_equals("host_identity_verified", "t").alias("host_verified"),
         flag_columns_match("host_neighbourhood", "neighbourhood_cleansed").alias("neighbourhood_match"),
+        *keep,
     )
     return out.filter(F.col("price_range").isNotNull() & F.col("rating_range").isNotNull())
 
@@ -272,7 +273,7 @@ def neighbourhood_month_counts(clean: DataFrame, trim: bool = False) -> DataFram
 
 
 def enrich_listings(
-    listings_clean: DataFrame, counts: DataFrame, counts_bound: int | None = None
+    listings_clean: DataFrame, counts: DataFrame, counts_bound: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Attach the name's counts to each clean listing whose name matches exactly.
 
@@ -280,12 +281,13 @@ def enrich_listings(
     bound on its rows, see :func:`label_table_bounds`) under the broadcast
     limit it is broadcast, so the listings are never shuffled for the join;
     otherwise the join is left to the planner and adaptive execution.
-    Unmatched listings are dropped; the name is not returned.
+    Unmatched listings are dropped; the name is not returned.  ``keep`` names
+    further listing columns to carry along.
     """
     if counts_bound is not None and counts_bound <= DEFAULT_BROADCAST_ROWS:
         counts = F.broadcast(counts)
     joined = listings_clean.join(counts, "neighbourhood_lower", "inner")
-    return joined.select(*JOINED_COLUMNS)
+    return joined.select(*JOINED_COLUMNS, *keep)
 
 
 def unmatched_neighbourhoods(listings_clean: DataFrame, counts: DataFrame) -> DataFrame:

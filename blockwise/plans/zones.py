@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import strict_date, year_month
 from blockwise.operators.aggregates import decimal_mean
 from blockwise.operators.spatial import point_status, points_in_zones
+from blockwise.operators.stats import safe_corr
 from blockwise.plans.study import listing_buckets
 from blockwise.sources.tables import with_bounds
 
@@ -116,6 +117,63 @@ def zone_rental_crime(
     )
 
 
+def _per_thousand(count: str) -> Column:
+    """Events per thousand residents; null without residents."""
+    return F.when(F.col("population") > 0, F.col(count) * 1000 / F.col("population"))
+
+
+def zone_crime_rates(
+    clean: DataFrame, zones: DataFrame, population: DataFrame, cell_size: float | None = None
+) -> DataFrame:
+    """Located clean complaints and felonies per zone and offence year, and per thousand residents.
+
+    The population is joined to the counts, one row per zone and year.  Zones
+    missing from ``population`` keep their counts; their rates are null, as
+    are those of zones without residents.
+    """
+    located = located_complaints(clean, zones, cell_size)
+    per_year = located.groupBy("zone_id", F.year(strict_date("cmplnt_fr_dt")).alias("year")).agg(
+        F.count(F.lit(1)).alias("crime_count"),
+        F.count_if(F.col("binary_col") == 1).alias("felony_count"),
+    )
+    counted = per_year.join(population.select("zone_id", "population"), "zone_id", "left")
+    return counted.select(
+        F.col("zone_id").cast("int").alias("zone_id"),
+        "year",
+        "crime_count",
+        "felony_count",
+        "population",
+        _per_thousand("crime_count").alias("crimes_per_1000"),
+        _per_thousand("felony_count").alias("felonies_per_1000"),
+    )
+
+
+def crime_rate_correlations(rental_crime: DataFrame, population: DataFrame) -> DataFrame:
+    """How zones' crime rates go with the mean price and rating of their rentals.
+
+    ``rental_crime`` is the result of :func:`zone_rental_crime`.  Zones
+    without residents are left out and every other zone counts once.  One row
+    per rate and measure: ``rate, measure, zones, corr``.
+    """
+    rated = rental_crime.join(population.filter(F.col("population") > 0), "zone_id").select(
+        _per_thousand("crime_count").alias("crimes_per_1000"),
+        _per_thousand("felony_count").alias("felonies_per_1000"),
+        "mean_price_range",
+        "mean_rating_range",
+    )
+    cells = [
+        F.struct(
+            F.lit(rate).alias("rate"),
+            F.lit(measure).alias("measure"),
+            F.count(F.lit(1)).alias("zones"),
+            safe_corr(F.col(rate), F.col(measure)).alias("corr"),
+        )
+        for rate in ("crimes_per_1000", "felonies_per_1000")
+        for measure in ("mean_price_range", "mean_rating_range")
+    ]
+    return rated.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+
+
 def zone_month_felony_share(clean: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Per zone name and month: located complaints, felonies and the felony share."""
     located = located_complaints(clean, zones, cell_size)

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from blockwise.runtime import written_once
+
 # Writer options that keep values exactly: no trimming of leading or trailing
 # spaces, doubled quotes as the escape, and a quoted "" for empty strings so
 # they read back as empty rather than null.
@@ -61,6 +63,18 @@ def read_csv_output(spark, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a large table as headed CSV and return its rows for later stages.
+
+    The rows are computed once into Parquet and the CSV is written from there.
+    Later stages read the Parquet copy, whose files can be split and whose
+    unused columns are skipped, which quoted multi-line CSV does not allow.
+    """
+    stored = written_once(df, "tables")
+    csv_sink(stored, path)
+    return stored
+
+
 def summary_export(
     tables: Mapping[str, DataFrame],
     folder: str,

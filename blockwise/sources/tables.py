@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockwise.operators.cleaning import normalize_column_names
+
 # Input table names.
 COMPLAINTS = "complaints"
 LISTINGS = "listings"
 PRECINCT_AREAS = "precinct_areas"
 ZONES = "zones"
+ZONE_POPULATION = "zone_population"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,6 +52,10 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ZONES)
 
 
+def read_zone_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ZONE_POPULATION)
+
+
 # --------------------------------------------------------------------------
 # CSV scans
 
@@ -110,11 +117,42 @@ def csv_scan_dates(
     return df.withColumns({c: F.try_to_date(F.col(c).cast("string"), fmt) for c in date_cols})
 
 
-def csv_scan_headerless(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """CSV without a header; columns are named by position."""
+def csv_scan_headerless(
+    spark: SparkSession, path: str, names: Sequence[str], column_type: str | None = None
+) -> DataFrame:
+    """CSV without a header; columns are named by position.
+
+    Types are inferred unless ``column_type`` gives the one type of all columns.
+    """
+    if column_type:
+        return spark.read.schema(", ".join(f"`{n}` {column_type}" for n in names)).csv(path)
     return spark.read.option("inferSchema", True).csv(path).toDF(*names)
 
 
+# The complaint extract as published: its column names, which hold spaces, with their types.
+PUBLISHED_COMPLAINTS = """
+    CMPLNT_NUM bigint, ADDR_PCT_CD int, BORO_NM string, CMPLNT_FR_DT string, CMPLNT_FR_TM string,
+    CMPLNT_TO_DT string, CMPLNT_TO_TM string, CRM_ATPT_CPTD_CD string, HADEVELOPT string, HOUSING_PSA string,
+    JURISDICTION_CODE int, JURIS_DESC string, KY_CD int, LAW_CAT_CD string, LOC_OF_OCCUR_DESC string,
+    OFNS_DESC string, PARKS_NM string, PATROL_BORO string, PD_CD int, PD_DESC string, PREM_TYP_DESC string,
+    RPT_DT string, STATION_NAME string, SUSP_AGE_GROUP string, SUSP_RACE string, SUSP_SEX string,
+    TRANSIT_DISTRICT int, VIC_AGE_GROUP string, VIC_RACE string, VIC_SEX string, X_COORD_CD int, Y_COORD_CD int,
+    Latitude double, Longitude double, Lat_Lon string, `New Georeferenced Column` string, `Zip Codes` int,
+    `Community Districts` int, `Borough Boundaries` int, `City Council Districts` int, `Police Precincts` int
+"""
+
+
+def read_published_complaints(spark: SparkSession, path: str) -> DataFrame:
+    """The published complaint CSV with its types; spaces in column names become ``_``.
+
+    Empty fields are null, quoted or not.  Fields may hold line breaks, so each
+    file is read by one task: deliver a large extract as many files.
+    """
+    named = normalize_column_names(csv_scan_multiline(spark, path, schema=PUBLISHED_COMPLAINTS))
+    texts = [f.name for f in named.schema.fields if isinstance(f.dataType, T.StringType)]
+    return named.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+
+
 # --------------------------------------------------------------------------
 # Schema report
 
