@@ -7,25 +7,31 @@ and joined back; adaptive execution splits a skewed key's partition in that
 join.
 
 ``upsert_latest`` maintains such a table on storage without a transactional
-table format: every merge writes a complete new version folder
-``version=<n>``, committed by Spark's ``_SUCCESS`` marker, and readers take
-the newest committed version.  Merging is a pure function of (current
-table, batch), and the latest-row rule is associative, commutative and
-idempotent, so applying batches in any order, or one twice, gives the same
-table; a merge stopped before its commit leaves no visible trace and is
-simply run again.
+table format.  Rows are placed in buckets by a hash of their key.  A merge
+reads and rewrites only the buckets that its batch touches, into a new folder
+``version=<n>`` that Spark's ``_SUCCESS`` marker commits as a whole; readers
+take every bucket from the newest committed version that holds it.  Merging is
+a pure function of (current table, batch), and the latest-row rule is
+associative, commutative and idempotent, so applying batches in any order, or
+one twice, gives the same table; a merge stopped before its commit leaves no
+visible trace and is simply run again.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.runtime import hadoop_path, path_exists
 
-_VERSION_DIR = re.compile(r"^version=(\d+)$")
+# Buckets of a new table; an existing table keeps the number it was made with.
+KEY_BUCKETS = 64
+
+_COUNT_COLUMN = "key_buckets"
+_BUCKET_COLUMN = "key_bucket"
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFrame:
@@ -44,28 +50,54 @@ def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFra
     return joined.select(*df.columns)
 
 
-def _list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path`` (those with ``_SUCCESS``)."""
-    fs, root = hadoop_path(spark, path)
-    if not fs.exists(root):
-        return []
-    folders = [status.getPath() for status in fs.listStatus(root)]
-    numbered = [(m, folder) for folder in folders if (m := _VERSION_DIR.match(folder.getName()))]
-    return sorted(int(m.group(1)) for m, folder in numbered if path_exists(spark, f"{folder}/_SUCCESS"))
+@dataclass(frozen=True)
+class StoredTable:
+    """What is committed under a table's path: per bucket, its newest version and folder."""
 
+    next_version: int = 0
+    buckets: int | None = None
+    folders: dict[int, tuple[int, str]] = field(default_factory=dict)
+
+
+def key_bucket(key: str | list[str], buckets: int) -> Column:
+    """The bucket of a row's key."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    versions = _list_versions(spark, path)
-    return versions[-1] if versions else None
+
+def _numbered(fs, folder, name: str) -> dict[int, object]:
+    """Sub-folders called ``<name>=<number>``, by number."""
+    found = {}
+    for status in fs.listStatus(folder):
+        match = re.fullmatch(rf"{name}=(\d+)", status.getPath().getName())
+        if match:
+            found[int(match.group(1))] = status.getPath()
+    return found
+
+
+def stored_table(spark: SparkSession, path: str) -> StoredTable:
+    """List the committed buckets of a table written by :func:`upsert_latest`."""
+    fs, root = hadoop_path(spark, path)
+    if not fs.exists(root):
+        return StoredTable()
+    versions = _numbered(fs, root, "version")
+    count, folders = None, {}
+    for version, folder in sorted(versions.items()):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            for count, inner in _numbered(fs, folder, _COUNT_COLUMN).items():
+                for bucket, place in _numbered(fs, inner, _BUCKET_COLUMN).items():
+                    folders[bucket] = (version, str(place))
+    # an unfinished merge keeps its number, so its folder is never written again
+    return StoredTable(max(versions, default=-1) + 1, count, folders)
 
 
 def read_latest_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a table written by :func:`upsert_latest`."""
-    v = current_version(spark, path)
-    if v is None:
+    """The current rows of a table written by :func:`upsert_latest`; None before its first rows."""
+    folders = [folder for _, folder in stored_table(spark, path).folders.values()]
+    if not folders:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path.rstrip('/')}/version={v}")
+    return reader.parquet(*folders)
 
 
 def upsert_latest(
@@ -74,16 +106,29 @@ def upsert_latest(
     batch: DataFrame,
     key: str | list[str],
     rank: Column,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` into the latest-row table at ``path`` and return the new table.
 
     The result holds, per key, the distinct rows with the greatest ``rank``
-    over the old table and the batch together.
+    over the old table and the batch together.  ``buckets`` counts when the
+    table is new.
     """
-    current = read_latest_table(spark, path, batch.schema)
-    combined = batch if current is None else current.unionByName(batch)
-    merged = latest_per_key(combined, key, rank)
-    v = current_version(spark, path)
-    target = f"{path.rstrip('/')}/version={0 if v is None else v + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(batch.schema).parquet(target)
+    stored = stored_table(spark, path)
+    count = stored.buckets or buckets
+    combined = batch
+    if stored.folders:
+        # at most one row per bucket
+        touched = [r[0] for r in batch.select(key_bucket(key, count)).distinct().collect()]
+        current = [stored.folders[b][1] for b in touched if b in stored.folders]
+        if current:
+            combined = spark.read.schema(batch.schema).parquet(*current).unionByName(batch)
+    placed = latest_per_key(combined, key, rank).withColumns(
+        {_COUNT_COLUMN: F.lit(count), _BUCKET_COLUMN: key_bucket(key, count)}
+    )
+    # rebalancing gathers small buckets into one file and splits large ones over tasks
+    placed.hint("rebalance", F.col(_BUCKET_COLUMN)).write.partitionBy(_COUNT_COLUMN, _BUCKET_COLUMN).parquet(
+        f"{path.rstrip('/')}/version={stored.next_version}"
+    )
+    table = read_latest_table(spark, path, batch.schema)
+    return table if table is not None else spark.createDataFrame([], batch.schema)

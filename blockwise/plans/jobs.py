@@ -39,6 +39,7 @@ from blockwise.plans.latest import (
     latest_places,
     listing_rank,
     price_changes,
+    refresh_zone_months,
     scrape_changes,
 )
 from blockwise.runtime import fresh_dir, output_dir, written_once
@@ -337,7 +338,7 @@ def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sets = summaries.all_summaries(joined_table(spark, data_dir)).persist()
     try:
-        folder = out_path(spark, data_dir, "summaries")
+        folder = run_path(spark, data_dir, "summaries")
         tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
         summary_export(tables, folder, {n: [s.key] for n, s in summaries.SUMMARIES.items()})
         rows_per_gid = {
@@ -547,6 +548,18 @@ def complaints_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_latest(spark, path, raw, "cmplnt_num", complaint_rank())
 
 
+def located_complaint_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per zone and month, each under its latest report; refreshed from what changed."""
+    complaints_latest(spark, data_dir)
+    return refresh_zone_months(
+        spark,
+        out_path(spark, data_dir, "complaints_latest"),
+        out_path(spark, data_dir, "located_complaint_months"),
+        read_precinct_areas(spark, data_dir),
+        read_zones(spark, data_dir),
+    )
+
+
 def listings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing id, its row from the latest scrape; merged into a versioned table."""
     raw = read_listings(spark, data_dir)

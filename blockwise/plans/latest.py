@@ -1,12 +1,16 @@
 """Current-state tables of the raw feeds: latest complaint reports and
-latest listing scrapes, and how listings change between scrapes."""
+latest listing scrapes, counts that follow them, and how listings change
+between scrapes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.functions.scalars import bucket_int, parse_currency, strict_date
+from blockwise.functions.scalars import bucket_int, parse_currency, strict_date, year_month
+from blockwise.operators.spatial import points_in_zones
+from blockwise.operators.upsert import key_bucket, read_latest_table, stored_table, upsert_latest
+from blockwise.plans.study import clean_complaints
 
 
 # Rank of an unreadable report date: below the day number of any real date.
@@ -28,6 +32,57 @@ def listing_rank() -> Column:
     return F.col("scrape_id")
 
 
+ZONE_MONTH_SCHEMA = (
+    "bucket int, source_version bigint, zone_id int, year_month string, felony_complaints bigint, other_complaints bigint"
+)
+
+
+def refresh_zone_months(
+    spark: SparkSession, latest: str, counts: str, areas: DataFrame, zones: DataFrame
+) -> DataFrame:
+    """Bring the zone-by-month counts at ``counts`` up to the complaint table at ``latest``.
+
+    ``latest`` is the latest-report table kept by ``upsert_latest``.  Counts
+    are stored per bucket of that table, with the version of the bucket that
+    they were counted from.  Only buckets merged since then are counted again
+    and replace their old counts, which withdraws superseded reports.  A run
+    that stopped between the merge and the count is caught up by the next one,
+    and running again changes nothing.  The counts belong to the given areas
+    and zones; start a new table when those change.
+    """
+    source = stored_table(spark, latest)
+    known = read_latest_table(spark, counts, ZONE_MONTH_SCHEMA)
+    done = {} if known is None else dict(known.groupBy("bucket").agg(F.max("source_version")).collect())
+    stale = {b: found for b, found in source.folders.items() if done.get(b, -1) < found[0]}
+    if stale:
+        # one row per bucket; it also stands for a bucket in which nothing is left to count
+        versions = spark.createDataFrame([(b, v) for b, (v, _) in stale.items()], "bucket int, source_version bigint")
+        reports = spark.read.parquet(*[folder for _, folder in stale.values()])
+        clean = clean_complaints(reports, areas, keep=["cmplnt_num"])
+        reached = points_in_zones(clean, zones).select(
+            key_bucket("cmplnt_num", source.buckets).alias("bucket"),
+            "cmplnt_num",
+            "zone_id",
+            year_month(strict_date("cmplnt_fr_dt")).alias("year_month"),
+            "binary_col",
+        )
+        # a complaint whose latest date is shared by several reports counts once where they agree
+        counted = reached.distinct().groupBy("bucket", "zone_id", "year_month").agg(
+            F.count_if(F.col("binary_col") == 1).alias("felony_complaints"),
+            F.count_if(F.col("binary_col") == 0).alias("other_complaints"),
+        )
+        fresh = counted.join(F.broadcast(versions), "bucket").unionByName(versions, allowMissingColumns=True)
+        rows = fresh.select("bucket", "source_version", "zone_id", "year_month", "felony_complaints", "other_complaints")
+        known = upsert_latest(spark, counts, rows, "bucket", F.col("source_version"))
+    if known is None:
+        known = spark.createDataFrame([], ZONE_MONTH_SCHEMA)
+    return (
+        known.filter(F.col("zone_id").isNotNull())
+        .groupBy("zone_id", "year_month")
+        .agg(F.sum("felony_complaints").alias("felony_complaints"), F.sum("other_complaints").alias("other_complaints"))
+    )
+
+
 def latest_places(listings: DataFrame) -> DataFrame:
     """``id, longitude, latitude`` of every listing at its latest scrape."""
     place = F.max_by(F.struct("longitude", "latitude"), listing_rank())

@@ -125,7 +125,11 @@ def precinct_lookup(areas: DataFrame, areas_rows: int | None = None) -> DataFram
 
 
 def clean_complaints(
-    complaints: DataFrame, areas: DataFrame, since: str = CUTOFF_DATE, areas_rows: int | None = None
+    complaints: DataFrame,
+    areas: DataFrame,
+    since: str = CUTOFF_DATE,
+    areas_rows: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Clean complaint rows and label them with their precinct's neighbourhoods.
 
@@ -133,14 +137,15 @@ def clean_complaints(
     the offence date is a real zero-padded ``MM/dd/yyyy`` date on or after
     ``since``, and the precinct area has a label other than ``Unknown``.
     ``binary_col`` flags an exact ``FELONY``.  Repeated rows stay repeated.
+    ``keep`` names further input columns to carry along.
     """
-    base = complaints.select(*COMPLAINT_FIELDS)
+    base = complaints.select(*COMPLAINT_FIELDS, *keep)
     present = base.filter(not_missing(base, COMPLAINT_FIELDS))
     dated = present.filter(strict_date("cmplnt_fr_dt") >= F.lit(since).cast("date"))
     flagged = dated.withColumn("binary_col", flag_in_set("law_cat_cd", FELONY_VALUES))
     lookup = precinct_lookup(areas, areas_rows)
     labelled = flagged.join(lookup, flagged["precinct_area"] == lookup["__precinct"], "inner")
-    return labelled.select(*CLEAN_COMPLAINT_COLUMNS)
+    return labelled.select(*CLEAN_COMPLAINT_COLUMNS, *keep)
 
 
 def complaint_reject_reason(df: DataFrame, label: Column, since: str = CUTOFF_DATE) -> Column:

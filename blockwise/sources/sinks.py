@@ -41,9 +41,8 @@ def csv_sink(
     single_file: bool = False,
     header: bool = True,
     compression: str | None = None,
-    mode: str = "overwrite",
 ) -> str:
-    """Write ``df`` as CSV into the folder ``path``, replacing earlier output.
+    """Write ``df`` as CSV into the new folder ``path``; an existing one is an error.
 
     ``single_file=True`` gives one CSV file.  It funnels the rows through one
     writer task, so use it for bounded results (summaries, reports); an
@@ -51,7 +50,7 @@ def csv_sink(
     parallel, one headed part file per task.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower())
+    writer = out.write.options(**CSV_WRITE_OPTIONS).option("header", str(header).lower())
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -100,6 +99,6 @@ def summary_export(
 
 
 def quarantine_sink(df: DataFrame, path: str) -> str:
-    """Append-free write of rejected rows (with their reason) as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Write rejected rows (with their reason) as Parquet into a new folder."""
+    df.write.parquet(path)
     return path

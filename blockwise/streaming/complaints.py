@@ -14,9 +14,10 @@ study current:
 
 Aggregating streams run in update mode.  Every micro-batch writes the keys it
 changed, with their full current counts, into its own partition
-``batch_id=<n>`` of a change table; a replayed batch overwrites its own
-partition with the same rows, so restarts neither lose nor double count.
-The current table is the newest row per key.
+``batch_id=<n>`` of a change table; a replayed batch adds the same rows to its
+partition again, so restarts neither lose nor double count.  The current table
+is the newest row per key.  Every ``MERGE_EVERY`` batches it is written out
+whole, and readers need only that and the batches after it.
 
 Every start call takes a ``checkpoint`` folder: stopping a query and starting
 it again with the same folder resumes where it stopped.
@@ -24,6 +25,7 @@ it again with the same folder resumes where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +35,14 @@ from pyspark.sql.streaming import StreamingQuery
 from blockwise.functions.scalars import strict_date, year_month
 from blockwise.operators.spatial import points_in_zones
 from blockwise.plans import study
-from blockwise.runtime import is_directory, path_exists
+from blockwise.runtime import hadoop_path, is_directory, path_exists
 
 # A thousand years: file streams skip files that are this much older than the newest one.
 _ANY_AGE = "365000d"
 
+# Batches of a change table after which its current rows are written out together.
+MERGE_EVERY = 50
+
 
 def stream_source_path(spark: SparkSession, source: str) -> str:
     """A path a file stream can watch.
@@ -91,21 +96,46 @@ def start_clean_stream(
     return _trigger(writer, available_now).start()
 
 
-def _changelog_writer(table: str):
+def _changelog_writer(table: str, keys: Sequence[str], merge_every: int):
+    root = table.rstrip("/")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch rewrites its own partition with the same rows.
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        # A replayed batch repeats rows that are equal to those it wrote before.
+        batch.write.mode("append").parquet(f"{root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            newest = _newest_rows(batch.sparkSession, root, keys)
+            newest.write.parquet(f"{root}/merged/upto={batch_id}-{uuid.uuid4().hex[:8]}")
 
     return write_batch
 
 
+def _last_merge(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Last batch and folder of the newest finished merge; -1 and None before the first."""
+    fs, folder = hadoop_path(spark, f"{root}/merged")
+    found = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [(int(p.getName()[5:].split("-")[0]), str(p)) for p in found if path_exists(spark, f"{p}/_SUCCESS")]
+    return max(done, default=(-1, None))
+
+
+def _newest_rows(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key, with the batch that wrote it."""
+    upto, merged = _last_merge(spark, root)
+    changes = spark.read.parquet(f"{root}/changes").withColumn("batch_id", F.col("batch_id").cast("long"))
+    rows = changes.filter(F.col("batch_id") > upto)
+    if merged:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(merged))
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*keys, "__v.*")
+
+
 def _start_changelog(
-    counts: DataFrame, table: str, checkpoint: str, available_now: bool
+    counts: DataFrame, table: str, keys: Sequence[str], checkpoint: str, available_now: bool, merge_every: int
 ) -> StreamingQuery:
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(table))
+        .foreachBatch(_changelog_writer(table, keys, merge_every))
     )
     return _trigger(writer, available_now).start()
 
@@ -118,13 +148,10 @@ def read_current(
     Before the first batch has written anything the table is empty; with a
     ``schema`` (DDL of keys and values) an empty frame is returned then.
     """
-    if schema is not None and not path_exists(spark, table):
+    root = table.rstrip("/")
+    if schema is not None and not path_exists(spark, f"{root}/changes"):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(table)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("__v")
-    )
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    return _newest_rows(spark, root, keys).select(*keys, *values)
 
 
 def start_neighbourhood_count_stream(
@@ -135,11 +162,12 @@ def start_neighbourhood_count_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Keep felony and non-felony counts per precinct label current."""
     clean = study.clean_complaints(complaint_stream(spark, source, max_files_per_trigger), areas)
     per_label = study.precinct_label_counts(clean)
-    return _start_changelog(per_label, table, checkpoint, available_now)
+    return _start_changelog(per_label, table, ["neighborhood_label"], checkpoint, available_now, merge_every)
 
 
 def current_neighbourhood_counts(spark: SparkSession, table: str, trim: bool = False) -> DataFrame:
@@ -163,6 +191,7 @@ def start_zone_month_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
     cell_size: float | None = None,
 ) -> StreamingQuery:
     """Keep located complaint counts per zone name and month current."""
@@ -173,7 +202,7 @@ def start_zone_month_stream(
         .groupBy("ntaname", "year_month")
         .agg(F.count(F.lit(1)).alias("crime_count"))
     )
-    return _start_changelog(monthly, table, checkpoint, available_now)
+    return _start_changelog(monthly, table, ["ntaname", "year_month"], checkpoint, available_now, merge_every)
 
 
 def current_zone_month_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -16,8 +16,8 @@ from oracle_compare import diff_rows
 
 def test_listing_text_survives_a_multiline_csv_round_trip(spark, sf001, tmp_out):
     raw = read_listings(spark, sf001).select("id", "scrape_id", "name", "description", "price", "latitude")
-    csv_sink(raw, tmp_out)
-    back = csv_scan_multiline(spark, tmp_out, schema=raw.schema, partitions=4)
+    csv_sink(raw, f"{tmp_out}/t")
+    back = csv_scan_multiline(spark, f"{tmp_out}/t", schema=raw.schema, partitions=4)
     assert diff_rows([tuple(r) for r in back.collect()], [tuple(r) for r in raw.collect()]) == []
     newline_rows = raw.filter("description like '%\n%'").count()
     assert newline_rows > 0
@@ -25,15 +25,15 @@ def test_listing_text_survives_a_multiline_csv_round_trip(spark, sf001, tmp_out)
 
 def test_spaces_and_empty_strings_are_kept(spark, tmp_out):
     df = spark.createDataFrame([(" lead", "trail ", ""), (None, "x", None)], "a string, b string, c string")
-    csv_sink(df, tmp_out, single_file=True)
-    back = read_csv_output(spark, tmp_out, df.schema)
+    csv_sink(df, f"{tmp_out}/t", single_file=True)
+    back = read_csv_output(spark, f"{tmp_out}/t", df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
 def test_headerless_and_inferred(spark, tmp_out):
     df = spark.createDataFrame([(1, 2.5), (2, 3.5)], "a int, b double")
-    csv_sink(df, tmp_out, single_file=True, header=False)
-    back = csv_scan_headerless(spark, tmp_out, ["first", "second"])
+    csv_sink(df, f"{tmp_out}/t", single_file=True, header=False)
+    back = csv_scan_headerless(spark, f"{tmp_out}/t", ["first", "second"])
     assert back.columns == ["first", "second"]
     assert sorted(tuple(r) for r in back.collect()) == [(1, 2.5), (2, 3.5)]
 

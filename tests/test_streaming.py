@@ -55,11 +55,13 @@ def test_count_streams_survive_restart(spark, sf001, tmp_out):
     areas = read_precinct_areas(spark, sf001)
     zones = read_zones(spark, sf001)
     feed(staging, names[:1], source)
-    run(start_neighbourhood_count_stream(spark, source, areas, f"{tmp_out}/nc", f"{tmp_out}/nck", 1))
-    run(start_zone_month_stream(spark, source, areas, zones, f"{tmp_out}/zm", f"{tmp_out}/zck", 1))
+    run(start_neighbourhood_count_stream(spark, source, areas, f"{tmp_out}/nc", f"{tmp_out}/nck", 1, merge_every=2))
+    run(start_zone_month_stream(spark, source, areas, zones, f"{tmp_out}/zm", f"{tmp_out}/zck", 1, merge_every=2))
     feed(staging, names[1:], source)
-    run(start_neighbourhood_count_stream(spark, source, areas, f"{tmp_out}/nc", f"{tmp_out}/nck", 1))
-    run(start_zone_month_stream(spark, source, areas, zones, f"{tmp_out}/zm", f"{tmp_out}/zck", 1))
+    run(start_neighbourhood_count_stream(spark, source, areas, f"{tmp_out}/nc", f"{tmp_out}/nck", 1, merge_every=2))
+    run(start_zone_month_stream(spark, source, areas, zones, f"{tmp_out}/zm", f"{tmp_out}/zck", 1, merge_every=2))
+
+    assert len(os.listdir(f"{tmp_out}/nc/merged")) == 2
 
     clean = study.clean_complaints(read_complaints(spark, sf001), areas)
     expected = [tuple(r) for r in study.neighbourhood_crime_counts(clean).collect()]
