@@ -39,6 +39,9 @@ from blockwise.runtime import DEFAULT_BROADCAST_BYTES, measured_once
 # exact, so a point's cell never depends on rounding.
 DEFAULT_CELL_SIZE = 1.0 / 64
 
+# A zone whose box spans more cells than this, or up to twice as many, gets larger cells.
+MAX_CELLS_ACROSS = 32
+
 # A point closer than this (in coordinate units) to an edge line, within the
 # edge's extent, is judged to be on the edge.
 EDGE_TOLERANCE = 1e-10
@@ -97,11 +100,12 @@ def _cell(v: Column, cell_size: float) -> Column:
 
 @dataclass(frozen=True)
 class GridPlan:
-    """Cell size of a zone grid and upper bounds on its index size."""
+    """Cell sizes of a zone grid and upper bounds on its index size."""
 
     cell_size: float
     max_pairs: float
     max_bytes: float
+    sizes: tuple[float, ...]
 
 
 # Bytes per (zone, cell) candidate without edges, and per stored edge; both
@@ -116,11 +120,12 @@ def grid_plan(
     rings_col: str = "rings",
     per_zone: int = 2,
 ) -> GridPlan:
-    """Choose the cell size and bound the index size, in one job over the zones.
+    """Choose the cell sizes and bound the index size, in two small jobs over the zones.
 
     Without ``cell_size`` the cell is about 1/``per_zone`` of the median
     zone's larger box side, snapped down to a power of two so cell
-    arithmetic stays exact.  A zone with box ``w x h`` and ``e`` vertices
+    arithmetic stays exact.  Zones far larger than that get larger cells of
+    their own, so one huge zone does not fill the index.  A zone with box ``w x h`` and ``e`` vertices
     covers at most ``(w/c + 2)(h/c + 2)`` cells and keeps at most ``e`` edges
     in each, so sums over the zones bound the index's rows and bytes
     without building it.  Measured once per session and zone-file state.
@@ -132,38 +137,41 @@ def grid_plan(
     )
 
 
+def _zone_cell_size(points: Column, smallest: float) -> Column:
+    """Cell size for one zone: the smallest one, or larger if its box would span too many cells."""
+    xs, ys = F.transform(points, lambda p: p["x"]), F.transform(points, lambda p: p["y"])
+    extent = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+    # an extent of zero has no logarithm; greatest skips the null
+    own = F.pow(F.lit(2.0), F.floor(F.log2(extent / F.lit(float(MAX_CELLS_ACROSS)))))
+    return F.greatest(F.lit(float(smallest)), own)
+
+
 def _measure_grid(zones: DataFrame, cell_size: float | None, rings_col: str, per_zone: int) -> GridPlan:
     pts = F.flatten(F.col(rings_col))
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])
-    geo = zones.select(
-        (F.array_max(xs) - F.array_min(xs)).alias("w"),
-        (F.array_max(ys) - F.array_min(ys)).alias("h"),
-        F.size(pts).cast("double").alias("e"),
-    ).filter(F.col("e") > 0)
-    w, h, e = F.col("w"), F.col("h"), F.col("e")
-    row = geo.agg(
-        F.percentile_approx(F.greatest(w, h), 0.5).alias("median"),
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(w * h).alias("s_wh"),
-        F.sum(w + h).alias("s_w_h"),
-        F.sum(w * h * e).alias("s_whe"),
-        F.sum((w + h) * e).alias("s_w_he"),
-        F.sum(e).alias("s_e"),
-    ).collect()[0]
-    if not row["n"]:
-        return GridPlan(cell_size or DEFAULT_CELL_SIZE, 0.0, 0.0)
+    w, h = F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys)
+    filled = zones.filter(F.size(pts) > 0)
     size = cell_size
     if not size:
-        median = row["median"]
+        median = filled.agg(F.percentile_approx(F.greatest(w, h), 0.5)).collect()[0][0]
         if not median or median <= 0 or math.isnan(median):
             size = DEFAULT_CELL_SIZE
         else:
             size = 2.0 ** math.floor(math.log2(median / per_zone))
-    c = size
-    pairs = row["s_wh"] / c**2 + 2 * row["s_w_h"] / c + 4 * row["n"]
-    edges = row["s_whe"] / c**2 + 2 * row["s_w_he"] / c + 4 * row["s_e"]
-    return GridPlan(size, pairs, pairs * _PAIR_BYTES + edges * _EDGE_BYTES)
+    c = F.col("c")
+    cells = (F.col("w") / c + 2) * (F.col("h") / c + 2)
+    # one row per cell size in use, all powers of two but the smallest
+    rows = (
+        filled.select(w.alias("w"), h.alias("h"), F.size(pts).alias("e"), _zone_cell_size(pts, size).alias("c"))
+        .groupBy("c")
+        .agg(F.sum(cells).alias("pairs"), F.sum(cells * F.col("e")).alias("edges"))
+        .collect()
+    )
+    pairs = sum(r["pairs"] for r in rows)
+    edges = sum(r["edges"] for r in rows)
+    sizes = tuple(sorted(r["c"] for r in rows)) or (size,)
+    return GridPlan(size, pairs, pairs * _PAIR_BYTES + edges * _EDGE_BYTES, sizes)
 
 
 def auto_cell_size(zones: DataFrame, rings_col: str = "rings", per_zone: int = 2) -> float:
@@ -300,14 +308,30 @@ def _index_join(
     """Valid points joined to the grid index on their cell (``cands`` column).
 
     The index is broadcast when its bounded size fits ``max_broadcast_bytes``;
-    otherwise both sides are shuffled on the cell key.
+    otherwise both sides are shuffled on the cell key.  Where zones use
+    several cell sizes, a point is looked up once in each.
     """
     plan = grid_plan(zones, cell_size, rings_col)
     size = plan.cell_size
-    index = cell_index(zones, size, id_col, rings_col, keep)
+    located = points.filter(valid_point(x, y))
+    if len(plan.sizes) > 1:
+        own_size = _zone_cell_size(F.flatten(F.col(rings_col)), size)
+        found = []
+        for i, level in enumerate(plan.sizes):
+            index = cell_index(zones.filter(own_size == level), level, id_col, rings_col, keep)
+            index = index.toDF(f"__cx{i}", f"__cy{i}", f"__cands{i}")
+            if plan.max_bytes <= max_broadcast_bytes:
+                index = F.broadcast(index)
+            here = (_cell(F.col(x), level) == F.col(f"__cx{i}")) & (_cell(F.col(y), level) == F.col(f"__cy{i}"))
+            located = located.join(index, here, "left").drop(f"__cx{i}", f"__cy{i}")
+            found.append(f"__cands{i}")
+        joined = located.withColumn("cands", F.flatten(F.array_compact(F.array(*found)))).drop(*found)
+        return joined.filter(F.size("cands") > 0) if how == "inner" else joined
+    index = cell_index(zones, plan.sizes[0], id_col, rings_col, keep)
+    size = plan.sizes[0]
     if plan.max_bytes <= max_broadcast_bytes:
         index = F.broadcast(index)
-    pts = points.filter(valid_point(x, y)).withColumns(
+    pts = located.withColumns(
         {"__cx": _cell(F.col(x), size), "__cy": _cell(F.col(y), size)}
     )
     joined = pts.join(

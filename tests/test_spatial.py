@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
-from blockwise.operators.spatial import point_status, points_in_zones
+from blockwise.operators.spatial import grid_plan, point_status, points_in_zones
 from plan_text import plan_text
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -98,3 +98,17 @@ def test_plan_is_broadcast_equi_join_without_python(points, zones):
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "EvalPython" not in plan
+
+
+def test_one_huge_zone_keeps_the_index_small(spark):
+    small = [(i, "small", [ring((i, 0), (i + 0.9, 0), (i + 0.9, 0.9), (i, 0.9))]) for i in range(20)]
+    huge = (99, "huge", [ring((-3000, -3000), (3000, -2999), (3001, 3000), (-3000, 3001))])
+    zones = spark.createDataFrame([*small, huge], ZONES)
+    plan = grid_plan(zones)
+    assert len(plan.sizes) == 2 and plan.max_pairs < 10_000
+    spots = [(0, 0.5, 0.5), (1, 7.5, 0.5), (2, 7.95, 0.5), (3, -2000.0, 2000.0), (4, 5000.0, 0.5), (5, 3.0, 0.5)]
+    points = spark.createDataFrame(spots, "pid int, longitude double, latitude double")
+    got = sorted((r["pid"], r["zone_id"]) for r in points_in_zones(points, zones).collect())
+    assert got == [(0, 0), (0, 99), (1, 7), (1, 99), (2, 99), (3, 99), (5, 99)]
+    status = {r["pid"]: r["status"] for r in point_status(points, zones).collect()}
+    assert status == {0: "inside", 1: "inside", 2: "inside", 3: "inside", 4: "outside", 5: "inside"}
