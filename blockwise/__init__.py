@@ -10,8 +10,8 @@ Layout:
 
 * ``blockwise.sources``    - table readers, CSV scans, schema reports and sinks
 * ``blockwise.functions``  - column expressions (parsing, bucketing, flags, rounding)
-* ``blockwise.operators``  - reusable DataFrame operators (cleaning, joins,
-  aggregation, profiling, statistics, point-in-polygon, upserts)
+* ``blockwise.operators``  - reusable DataFrame operators (cleaning,
+  aggregation, profiling, statistics, point-in-polygon, nearby events, upserts)
 * ``blockwise.plans``      - the study's jobs, each a function of
   ``(spark, data_dir)`` returning a DataFrame
 * ``blockwise.streaming``  - Structured Streaming versions of the ingest jobs

@@ -1,7 +1,7 @@
 """Reusable DataFrame operators.
 
-* ``cleaning``   - projections, null drops, filters, label lookup, explodes
-* ``joins``      - equi-joins that link the study's tables
+* ``cleaning``   - column names and missing values
+* ``nearby``     - counts of events within a distance of points
 * ``aggregates`` - grouped counts and means, distinct counts, top-k
 * ``profiling``  - one-scan table profiles in long form
 * ``stats``      - least squares and correlation matrices

@@ -11,9 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from blockwise.functions.scalars import year_month
 from blockwise.operators.profiling import running_counts
 
 
@@ -43,11 +41,6 @@ def regroup_sum(df: DataFrame, key: str | Sequence[str], cols: Sequence[str]) ->
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
 
 
-def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Mean of each column over its non-null values, in one pass."""
-    return df.agg(*[F.avg(c).alias(c) for c in cols])
-
-
 def _per_value_counts(df: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
     """Counts per distinct non-null value, ``column, num, cnt``, one frame per
     column type so every value keeps its own type and order.  Repeated
@@ -112,11 +105,6 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _one_row(df, found, cols)
 
 
-def column_stddevs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Sample standard deviation of each column (null under two values)."""
-    return df.agg(*[F.stddev_samp(c).alias(c) for c in cols])
-
-
 def _as_text_items(df: DataFrame, cols: Sequence[str]) -> Column:
     """An array of (column, item-as-text) structs, one per named column."""
     return F.array(
@@ -198,56 +186,6 @@ def decimal_mean(c: Column | str, scale: int = 10) -> Column:
     return F.avg(x.cast(f"decimal(38,{scale})")).cast("double")
 
 
-def group_mean(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Mean of ``value`` per ``key`` as a double."""
-    return df.groupBy(key).agg(F.avg(value).cast("double").alias(alias))
-
-
-def group_mean_total(df: DataFrame, key: str, cols: Sequence[str], alias: str) -> DataFrame:
-    """Sum of the columns' sums over the group's row count.
-
-    Differs from ``avg(a + b)`` when a value is null: the null is skipped in
-    its own sum but the row still counts.
-    """
-    total: Column | None = None
-    for c in cols:
-        s = F.coalesce(F.sum(c), F.lit(0))
-        total = s if total is None else total + s
-    return df.groupBy(key).agg((total / F.count(F.lit(1))).cast("double").alias(alias))
-
-
-def zone_counts(df: DataFrame, zone: str, col: str = "law_cat_cd", alias: str = "crime_count") -> DataFrame:
-    """Non-null ``col`` values per zone; rows without a zone are skipped."""
-    return (
-        df.filter(F.col(zone).isNotNull())
-        .groupBy(zone)
-        .agg(F.count(col).alias(alias))
-    )
-
-
-def zone_month_counts(
-    df: DataFrame,
-    zone: str,
-    date: Column | str,
-    col: str = "law_cat_cd",
-    alias: str = "crime_count",
-) -> DataFrame:
-    """Non-null ``col`` values per zone and ``yyyy-MM`` month; empty months are absent."""
-    d = F.col(date) if isinstance(date, str) else date
-    return (
-        df.filter(F.col(zone).isNotNull())
-        .withColumn("year_month", year_month(d))
-        .filter(F.col("year_month").isNotNull())
-        .groupBy(zone, "year_month")
-        .agg(F.count(col).alias(alias))
-    )
-
-
-def sort_rows(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
-    """Global sort by ``cols``."""
-    return df.orderBy(*cols, ascending=ascending)
-
-
 def sort_small(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Sort a result whose size is bounded (one row per bucket or flag value).
 
@@ -276,12 +214,3 @@ def ranked_top_k(df: DataFrame, col: str, k: int = 5, count_name: str = "count")
     # The frame has at most k rows here, so a global window is cheap.
     w = Window.orderBy(F.col(count_name).desc(), F.col(col).asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), col, count_name)
-
-
-def limit_rows(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
-    """First ``n`` rows, ordered first when ``order_by`` is given."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def empty_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.sparkSession.createDataFrame([], schema)

@@ -1,26 +1,11 @@
-"""Row and column cleaning operators: projections, null drops and filters."""
+"""Cleaning helpers: column names and missing values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from blockwise.functions.scalars import strict_date
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Remove columns; names the frame does not have are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
-def select_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Project columns, renaming ``{old: new}`` when a mapping is given."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-    return df.select(*mapping)
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
@@ -42,83 +27,3 @@ def not_missing(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
     for cond in conds:
         out = out & cond
     return out
-
-
-def drop_null_any(df: DataFrame) -> DataFrame:
-    """Drop rows with a null (or NaN) in any column of ``df``.
-
-    Columns dropped beforehand no longer count, so drop unused columns first.
-    """
-    return df.na.drop(how="any")
-
-
-def drop_null_subset(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null (or NaN) in the named columns."""
-    return df.na.drop(how="any", subset=list(cols))
-
-
-def filter_since(df: DataFrame, col: str, since: str = "2017-01-01") -> DataFrame:
-    """Keep rows whose strict ``MM/dd/yyyy`` text date is on or after ``since``.
-
-    Unreadable dates are dropped; the column stays text.
-    """
-    return df.filter(strict_date(col) >= F.lit(since).cast("date"))
-
-
-def filter_sentinel(df: DataFrame, col: str, value: str = "Unknown") -> DataFrame:
-    """Remove rows whose ``col`` equals a placeholder value, and nulls."""
-    return df.filter(F.col(col) != F.lit(value))
-
-
-def filter_threshold(
-    df: DataFrame, col: str, above: float | None = None, below: float | None = None
-) -> DataFrame:
-    """Keep rows strictly above ``above`` and strictly below ``below``."""
-    out = df
-    if above is not None:
-        out = out.filter(F.col(col) > F.lit(above))
-    if below is not None:
-        out = out.filter(F.col(col) < F.lit(below))
-    return out
-
-
-def explode_commas(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """One row per comma-separated item; white space around commas is removed."""
-    return df.withColumn(out or col, F.explode(F.split(F.col(col), r"\s*,\s*")))
-
-
-def explode_conjunction(
-    df: DataFrame, col: str, word: str = "and", out: str | None = None
-) -> DataFrame:
-    """One row per item joined by ``word``.
-
-    Splits at every run of commas or white space followed by ``word`` and at
-    least one white space; a leading ``word`` is not split off.
-    """
-    return df.withColumn(out or col, F.explode(F.split(F.col(col), rf"[,\s]+{word}\s+")))
-
-
-def lookup_label(
-    df: DataFrame,
-    key: str,
-    lookup: DataFrame,
-    lookup_key: str,
-    label: str,
-    default: str = "Unknown",
-) -> DataFrame:
-    """Attach ``lookup[label]`` by key; keys missing from the lookup get ``default``.
-
-    ``lookup`` must have unique keys.  It is joined with a left outer join so
-    every input row survives; pair with :func:`filter_sentinel` to drop the
-    unknowns.
-    """
-    small = lookup.select(F.col(lookup_key).alias("__lookup_key"), F.col(label).alias("__label"))
-    joined = df.join(small, df[key] == small["__lookup_key"], "left")
-    return joined.withColumn(label, F.coalesce(F.col("__label"), F.lit(default))).drop(
-        "__lookup_key", "__label"
-    )
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
-    """Cast the named columns, leaving the others as they are."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})

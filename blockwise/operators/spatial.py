@@ -174,11 +174,6 @@ def _measure_grid(zones: DataFrame, cell_size: float | None, rings_col: str, per
     return GridPlan(size, pairs, pairs * _PAIR_BYTES + edges * _EDGE_BYTES, sizes)
 
 
-def auto_cell_size(zones: DataFrame, rings_col: str = "rings", per_zone: int = 2) -> float:
-    """A grid cell about 1/``per_zone`` of a typical zone's width (see :func:`grid_plan`)."""
-    return grid_plan(zones, None, rings_col, per_zone).cell_size
-
-
 def cell_index(
     zones: DataFrame,
     cell_size: float = DEFAULT_CELL_SIZE,
@@ -401,17 +396,6 @@ def points_in_zones(
     )
 
 
-def spatial_join_within(
-    points: DataFrame, zones: DataFrame, cell_size: float | None = None, **kwargs
-) -> DataFrame:
-    """Inner theta join of each point to every zone strictly containing it.
-
-    The same as :func:`points_in_zones` with the study's column names
-    (``longitude``, ``latitude``; zones with ``zone_id`` and ``ntaname``).
-    """
-    return points_in_zones(points, zones, "longitude", "latitude", cell_size, keep=["ntaname"], **kwargs)
-
-
 def point_status(
     points: DataFrame,
     zones: DataFrame,

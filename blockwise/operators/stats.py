@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -25,23 +24,6 @@ TERM_SCHEMA = T.StructType(
 )
 
 
-def assemble_features(
-    df: DataFrame, cols: Sequence[str], out: str = "features", handle_invalid: str = "error"
-) -> DataFrame:
-    """Pack numeric columns, in order, into one vector column.
-
-    ``handle_invalid`` is passed to ``VectorAssembler``: ``error`` stops on a
-    null, ``skip`` drops the row, ``keep`` writes NaN.
-    """
-    assembler = VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=handle_invalid)
-    return assembler.transform(df)
-
-
-def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:
-    """Replace a vector column by ``array<double>`` for inspection."""
-    return df.withColumn(col, vector_to_array(F.col(col)))
-
-
 def fit_ols(df: DataFrame, label: str, features: Sequence[str]):
     """Fit ordinary least squares with an intercept and no regularisation.
 
@@ -151,11 +133,6 @@ def holdout_report(
     return df.sparkSession.createDataFrame(rows, HOLDOUT_SCHEMA)
 
 
-def ols_metrics(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Only the ``rmse`` and ``r2`` rows of :func:`ols_report`."""
-    return ols_report(df, label, features).filter(F.col("term").isin("rmse", "r2"))
-
-
 def _filled(c: str) -> Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 

@@ -24,9 +24,13 @@ def test_ols_drops_rows_with_nulls(spark):
     assert got["x"] == pytest.approx(2.5, abs=1e-9)
 
 
-def test_ols_rating_matches_numpy(spark, sf001):
-    label, feats = "rating_range", jobs.OLS_FEATURES["rating_range"]
-    joined = jobs.joined_table(spark, sf001)
+@pytest.mark.parametrize(
+    "job, label, corrected",
+    [("ols_rating", "rating_range", False), ("ols_price", "price_range", False), ("ols_rating_corrected", "rating_range", True)],
+)
+def test_regressions_match_numpy(spark, sf001, job, label, corrected):
+    feats = jobs.OLS_FEATURES[label]
+    joined = jobs.joined_table(spark, sf001, corrected)
     rows = joined.select(label, *feats).dropna().collect()
     y = np.array([r[0] for r in rows], dtype=float)
     x = np.array([list(r[1:]) for r in rows], dtype=float)
@@ -35,7 +39,7 @@ def test_ols_rating_matches_numpy(spark, sf001):
     resid = y - a @ coef
     rmse = np.sqrt(np.mean(resid**2))
     r2 = 1 - np.sum(resid**2) / np.sum((y - y.mean()) ** 2)
-    got = {r["term"]: r["value"] for r in jobs.ols_rating(spark, sf001).collect()}
+    got = {r["term"]: r["value"] for r in getattr(jobs, job)(spark, sf001).collect()}
     assert got["rmse"] == pytest.approx(rmse, rel=1e-6)
     assert got["r2"] == pytest.approx(r2, rel=1e-6, abs=1e-9)
     fitted = np.array([got[f] for f in feats] + [got["intercept"]])
