@@ -16,11 +16,9 @@ labels.  Repeated rows get equal scores.
 
 from __future__ import annotations
 
-import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +26,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.llm.tables import materialise
-from blockwise.llm.words import WordCache
+from blockwise.llm.words import CACHE_WORDS
 
 ORDER = 5
 DISCOUNT = 0.75
 # Words in a passage.
 PASSAGE = 6
 _START, _END = "\x02", "\x03"
+_NGRAM = f"<U{ORDER}"
+# N-grams looked up at once.
+_BLOCK = 1 << 20
+# Longer words are not remembered.
+_LONGEST = 64
+
+
+@dataclass
+class NgramRatios:
+    """Sorted n-grams and the log-likelihood ratio of each: 28 bytes per n-gram."""
+
+    ngrams: np.ndarray
+    ratios: np.ndarray
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """The summed ratios of every word's n-grams; one that no class has shown counts nothing."""
+        counts = np.fromiter((len(w) + 1 for w in words), dtype=np.int64, count=len(words))
+        sums = np.zeros(len(words))
+        if not len(self.ngrams) or not words:
+            return sums
+        letters = np.frombuffer("".join(map(_spelled, words)).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        windows = np.lib.stride_tricks.sliding_window_view(letters, ORDER)
+        word = np.repeat(np.arange(len(words)), counts)
+        for start in range(0, len(word), _BLOCK):
+            own = word[start : start + _BLOCK]
+            wanted = windows[np.arange(start, start + len(own)) + (ORDER - 1) * own].view(_NGRAM).ravel()
+            at = np.minimum(np.searchsorted(self.ngrams, wanted), len(self.ngrams) - 1)
+            np.add.at(sums, own, np.where(self.ngrams[at] == wanted, self.ratios[at], 0.0))
+        return sums
 
 
 @dataclass
 class ToxicityModel:
     """Log-likelihood ratios by n-gram and the score curve."""
 
-    ratios: dict[str, float]
+    ratios: NgramRatios
     weights: tuple[float, float]
     intercept: float
 
@@ -68,53 +95,40 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def shared_backoff(ngrams: list[str]) -> dict[str, float]:
-    """Kneser-Ney probability of the last character of each shorter n-gram, from distinct ``ngrams``."""
-    orders = [set(ngrams)]
-    while len(next(iter(orders[-1]), "")) > 1:
-        orders.append({g[1:] for g in orders[-1]})
-    lower = {"": 1.0 / max(1, len(orders[-1]))}
-    for longer in reversed(orders[:-1]):
-        continued = Counter(g[1:] for g in longer)
-        total, kinds = Counter(), Counter()
-        for gram, count in continued.items():
-            total[gram[:-1]] += count
-            kinds[gram[:-1]] += 1
-        lower |= {
-            gram: (count - DISCOUNT + DISCOUNT * kinds[gram[:-1]] * lower[gram[1:]]) / total[gram[:-1]]
-            for gram, count in continued.items()
-        }
-    return lower
-
-
-def likelihood_ratios(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str, float]:
-    """log P(toxic) / P(ordinary) of the last character of every n-gram that a class has shown."""
-    both = Counter(toxic) + Counter(ordinary)
-    lower = shared_backoff([*both])
-
-    def discounted(counts: dict[str, int], backoff) -> dict[str, float]:
-        total, kinds = Counter(), Counter()
-        for gram, times in counts.items():
-            total[gram[:-1]] += times
-            kinds[gram[:-1]] += 1
-        out = {}
-        for gram in both:
-            n = total[gram[:-1]]
-            own = max(counts.get(gram, 0) - DISCOUNT, 0.0)
-            out[gram] = (own + DISCOUNT * kinds[gram[:-1]] * backoff(gram)) / n if n else backoff(gram)
-        return out
-
-    shared = discounted(both, lambda gram: lower[gram[1:]])
-    of_toxic, of_ordinary = (discounted(c, shared.__getitem__) for c in (toxic, ordinary))
-    return {gram: log(of_toxic[gram] / of_ordinary[gram]) for gram in both}
-
-
-def _word_scorer(ratios: dict[str, float]):
-    def ratio(word: str) -> bytes:
-        spelled = _spelled(word)
-        return struct.pack("<d", sum(ratios.get(spelled[i : i + ORDER], 0.0) for i in range(len(spelled) - ORDER + 1)))
-
-    return ratio
+def _part(ngrams: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Characters ``first`` to ``last`` of n-grams of one length."""
+    letters = ngrams.view("<u4").reshape(len(ngrams), -1)
+    return np.ascontiguousarray(letters[:, first:last]).view(f"<U{last - first}").ravel()
+
+
+def _histories(ngrams: np.ndarray) -> np.ndarray:
+    """A number for each n-gram, the same for those that differ only in the last character."""
+    length = ngrams.dtype.itemsize // 4
+    return np.unique(_part(ngrams, 0, length - 1), return_inverse=True)[1] if length > 1 else np.zeros(len(ngrams), dtype=np.int64)
+
+
+def shared_backoff(ngrams: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``ngrams``, the Kneser-Ney probability of its last character after a history one shorter."""
+    length = ngrams.dtype.itemsize // 4
+    if length == 1 or not len(ngrams):
+        return np.full(len(ngrams), 1.0 / max(1, len(ngrams)))
+    shorter, row, continued = np.unique(_part(ngrams, 1, length), return_inverse=True, return_counts=True)
+    history = _histories(shorter)
+    total, kinds = np.bincount(history, continued), np.bincount(history)
+    return ((continued - DISCOUNT + DISCOUNT * kinds[history] * shared_backoff(shorter)) / total[history])[row]
+
+
+def likelihood_ratios(ngrams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """log P(toxic) / P(ordinary) of the last character of the distinct ``ngrams``, from how often each class shows them."""
+    history = _histories(ngrams)
+
+    def discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+        total, kinds = np.bincount(history, counts)[history], np.bincount(history, counts > 0)[history]
+        own = np.maximum(counts - DISCOUNT, 0.0)
+        return np.where(total > 0, (own + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
+
+    shared = discounted(toxic + ordinary, shared_backoff(ngrams))
+    return np.log(discounted(toxic, shared) / discounted(ordinary, shared))
 
 
 def passage_means(words: np.ndarray, length: int = PASSAGE) -> tuple[float, float]:
@@ -126,29 +140,34 @@ def passage_means(words: np.ndarray, length: int = PASSAGE) -> tuple[float, floa
     return float(sums[-1] / len(words)), float((sums[length:] - sums[:-length]).max() / length)
 
 
-def likelihoods(spark: SparkSession, text: Column, ratios: dict[str, float]) -> Column:
+def likelihoods(spark: SparkSession, text: Column, ratios: NgramRatios) -> Column:
     """``[whole, passage]``: per-word log-likelihood ratios of ``text`` and of its worst passage."""
     shared = spark.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("array<double>")
     def compared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(_word_scorer(shared.value))
+        ratios, known = shared.value, {}
         for texts in batches:
             means = []
             for text in texts:
                 words = dict.fromkeys((text.as_py() or "").lower().split())
-                means.append(passage_means(np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype="<f8")))
+                values = {w: known[w] for w in words.keys() & known.keys()}
+                new = [w for w in words if w not in values]
+                values.update(zip(new, ratios.of_words(new).tolist()))
+                if len(known) < CACHE_WORDS:
+                    known.update((w, values[w]) for w in new if len(w) <= _LONGEST)
+                means.append(passage_means(np.fromiter(map(values.__getitem__, words), dtype=np.float64, count=len(words))))
             yield pa.array(means, pa.list_(pa.float64()))
 
     return compared(text)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_ngrams: int = 500_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000) -> ToxicityModel:
     """Learn from ``labels(doc_id, toxic)`` of ``docs``.
 
     Of each class at most ``max_docs`` labelled documents are used, chosen by a hash of
-    their id, and of all n-grams the ``max_ngrams`` most frequent; these two bounds
-    keep what is sent to the executors small at any input size.
+    their id.  All their n-grams count; as the documents are bounded, so is what is sent
+    to the executors.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")
@@ -160,18 +179,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_n
     sample = materialise(texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled")
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
-        return ToxicityModel({}, (0.0, 0.0), 40.0 if 1 in totals else -40.0)
+        return ToxicityModel(NgramRatios(np.empty(0, _NGRAM), np.empty(0)), (0.0, 0.0), 40.0 if 1 in totals else -40.0)
     unseen = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(3)) == 0
     grams = sample.where(~unseen).select("toxic", "text").mapInArrow(_count_ngrams, "toxic int, ngram string, times long")
-    counted = (
-        grams.groupBy("ngram")
-        .agg(*(F.sum(F.when(F.col("toxic") == c, F.col("times")).otherwise(0)).alias(f"in_{c}") for c in (0, 1)))
-        .orderBy(F.desc(F.col("in_0") + F.col("in_1")), "ngram")
-        .limit(max_ngrams)
-        .toPandas()
-    )
-    by_class = [{g: n for g, n in zip(counted["ngram"], counted[f"in_{c}"].tolist()) if n} for c in (0, 1)]
-    ratios = likelihood_ratios(by_class[1], by_class[0])
+    counted = grams.groupBy("ngram").agg(
+        *(F.sum(F.when(F.col("toxic") == c, F.col("times")).otherwise(0)).alias(f"in_{c}") for c in (0, 1))
+    ).toArrow()
+    ngrams = np.concatenate([np.empty(0, _NGRAM), *(np.array(c.to_pylist(), dtype=_NGRAM) for c in counted["ngram"].chunks)])
+    order = np.argsort(ngrams)
+    ngrams, ordinary, toxic = ngrams[order], *(counted[f"in_{c}"].to_numpy()[order] for c in (0, 1))
+    ratios = NgramRatios(ngrams, likelihood_ratios(ngrams, toxic, ordinary))
     # at most 2 * max_docs rows of three numbers
     labelled = sample.where(unseen).select("toxic", likelihoods(docs.sparkSession, F.col("text"), ratios).alias("means")).toPandas()
     if labelled["toxic"].nunique() < 2:  # too few labels to hold some back

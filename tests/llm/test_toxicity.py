@@ -6,20 +6,49 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockwise.llm.toxicity import fit_toxicity, likelihood_ratios, logistic_curve, passage_means, shared_backoff, toxicity_score
+from blockwise.llm.toxicity import NgramRatios, fit_toxicity, likelihood_ratios, logistic_curve, passage_means, shared_backoff, toxicity_score
 
 
 def test_backoff_sums_to_one():
-    lower = shared_backoff(["abcde", "bbcde", "abcdf", "xyzab", "zabcd"])
+    grams, lower = np.array(["abcde", "bbcde", "abcdf", "xyzab", "zabcd"]), {}
+    while len(grams[0]) > 1:
+        shorter = [str(g)[1:] for g in grams]
+        lower |= zip(shorter, shared_backoff(grams).tolist())
+        grams = np.unique(shorter)
+    lower[""] = shared_backoff(grams)[0]
     for history in {g[:-1] for g in lower if g}:
         seen = [g for g in lower if g and g[:-1] == history]
         rest = sum(lower[g[1:]] for g in lower if g and len(g) == len(history) + 1 and g not in seen and history + g[-1] == g)
         assert 0 < sum(lower[g] for g in seen) + rest <= 1 + 1e-9
 
 
+def ratios_of(toxic, ordinary):
+    grams = sorted({*toxic, *ordinary})
+    counts = [np.array([c.get(g, 0) for g in grams]) for c in (toxic, ordinary)]
+    return dict(zip(grams, likelihood_ratios(np.array(grams), *counts).tolist()))
+
+
 def test_ratios_point_to_the_class_that_shows_an_ngram():
-    ratios = likelihood_ratios({"aaaab": 9, "aaaac": 1}, {"aaaac": 9, "aaaad": 9})
-    assert ratios["aaaab"] > 1 and ratios["aaaad"] < -1 and abs(sum(likelihood_ratios({"aaaab": 5}, {"aaaab": 5}).values())) < 1e-12
+    ratios = ratios_of({"aaaab": 9, "aaaac": 1}, {"aaaac": 9, "aaaad": 9})
+    assert ratios["aaaab"] > 1 and ratios["aaaad"] < -1 and abs(sum(ratios_of({"aaaab": 5}, {"aaaab": 5}).values())) < 1e-12
+
+
+def test_words_sum_their_known_ngrams():
+    ratios = NgramRatios(np.array(["\x02\x02\x02\x02a", "\x02\x02\x02ab", "\x02\x02ab\x03"]), np.array([1.0, 2.0, 4.0]))
+    assert ratios.of_words(["ab", "b", "a", "abc"]).tolist() == [7.0, 0.0, 1.0, 3.0]
+
+
+def test_rare_expressions_count_among_very_many_ngrams(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # invented words; each toxic text has one of its own, in a script that sorts last
+    insults = ["".join(chr(0x0E01 + (i * k) % 40) for k in (1, 3, 7, 11, 13)) for i in range(1, 31)]
+    texts = [" ".join("".join(rng.choices(letters, k=8)) for _ in range(600)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts + insults)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 300)) for i in range(330)], "doc_id long, toxic int")
+    ratios = fit_toxicity(docs, labels).ratios
+    assert len(ratios.ngrams) > 500_000
+    assert (ratios.of_words(insults) > 3).sum() >= 15
 
 
 def test_passages():
