@@ -37,9 +37,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near-duplicate documents, the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of every group of near-duplicate rows, the one with the smallest id.
+
+    Rows without an id are grouped like others and kept when no row of their group has
+    one; of rows that share the smallest id one is kept.
+    """
+    # ids may be missing or repeated; written down, as a second evaluation could number the rows otherwise
+    keyed = materialise(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
