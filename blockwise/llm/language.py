@@ -158,17 +158,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_languages(docs: DataFrame, model_file: str, max_docs: int = 1000, rounds: int = 3) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of ``docs``: at most ``max_docs`` rows of each language, chosen by a hash of the text."""
-    vocabulary = read_pieces(model_file)
+def training_texts(docs: DataFrame, max_docs: int) -> DataFrame:
+    """``lang, text``: at most ``max_docs`` different texts of each language, chosen by their hash."""
     order = Window.partitionBy("lang").orderBy("h")
-    hashed = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h"))
-    chosen = hashed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs).select("lang", "h").distinct()
+    # copies of a text take one place
+    hashed = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h")).distinct()
+    chosen = hashed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs).select("lang", "h")
     texts = docs.select("lang", "text", F.xxhash64("text").alias("h"))
     # max_docs rows of a language and a hash each; copies of a chosen text come along
-    sample = texts.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"])
+    return texts.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "text")
+
+
+def fit_languages(docs: DataFrame, model_file: str, max_docs: int = 1000, rounds: int = 3) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of ``docs``: at most ``max_docs`` different texts of each language."""
+    vocabulary = read_pieces(model_file)
     words = materialise(
-        sample.select("lang", "text").mapInArrow(_count_words, "lang string, word string, times long")
+        training_texts(docs, max_docs).mapInArrow(_count_words, "lang string, word string, times long")
         .groupBy("lang", "word").agg(F.sum("times").alias("times")),
         "training-words",
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockwise.llm.language import LanguageModel, WordScorer, expected_pieces, fit_languages, language_of, with_beginnings
+from blockwise.llm.language import LanguageModel, WordScorer, expected_pieces, fit_languages, language_of, training_texts, with_beginnings
 
 PIECES = {"▁": (0.1, 0.2), "▁a": (0.2, 0.1), "a": (0.1, 0.1), "b": (0.2, 0.1), "ab": (0.1, 0.3), "abb": (0.3, 0.2)}
 
@@ -59,6 +59,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= f.score <= 1 for f in out.values())
 
 
+def test_copies_take_one_training_place(spark):
+    rows = [("p", f"text {i}") for i in range(6)] * 40 + [("q", "text 0")] * 40
+    chosen = training_texts(spark.createDataFrame(rows, "lang string, text string"), 4).collect()
+    assert sorted(r.lang for r in chosen) == ["p"] * 4 + ["q"] and len(set(chosen)) == 5
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = fit_languages(empty, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
