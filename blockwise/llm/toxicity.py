@@ -4,7 +4,7 @@ Two character n-gram models spell out the words of toxic and of ordinary documen
 Each discounts its own counts and backs off to one Kneser-Ney model of both
 classes together, so a rare expression counts only as far as one class has shown
 it more than the other, and an expression that neither has shown counts nothing.
-A text's score compares the two log-likelihoods per distinct word, over the whole
+A text's score compares the two log-likelihoods per word, over the whole
 text and over its most suspicious passage, through a logistic curve fitted on
 labelled documents that the counts have not seen.
 
@@ -150,9 +150,10 @@ def likelihoods(spark: SparkSession, text: Column, ratios: NgramRatios) -> Colum
         for texts in batches:
             means = []
             for text in texts:
-                words = dict.fromkeys((text.as_py() or "").lower().split())
-                values = {w: known[w] for w in words.keys() & known.keys()}
-                new = [w for w in words if w not in values]
+                words = (text.as_py() or "").lower().split()
+                distinct = set(words)
+                values = {w: known[w] for w in distinct if w in known}
+                new = [*distinct.difference(values)]
                 values.update(zip(new, ratios.of_words(new).tolist()))
                 if len(known) < CACHE_WORDS:
                     known.update((w, values[w]) for w in new if len(w) <= _LONGEST)

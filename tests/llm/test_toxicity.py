@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockwise.llm.toxicity import NgramRatios, fit_toxicity, likelihood_ratios, logistic_curve, passage_means, shared_backoff, toxicity_score
+from blockwise.llm.toxicity import NgramRatios, fit_toxicity, likelihood_ratios, likelihoods, logistic_curve, passage_means, shared_backoff, toxicity_score
 
 
 def test_backoff_sums_to_one():
@@ -38,6 +38,14 @@ def test_words_sum_their_known_ngrams():
     assert ratios.of_words(["ab", "b", "a", "abc"]).tolist() == [7.0, 0.0, 1.0, 3.0]
 
 
+def test_repeated_words_count_each_time_and_in_their_place(spark):
+    ratios = NgramRatios(np.array(["\x02\x02\x02\x02a", "\x02\x02\x02\x02b"]), np.array([6.0, -6.0]))
+    texts = ["a b b b", "a b a a", "a b b b b b b b a a a a a a"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = [r[0] for r in frame.select(likelihoods(spark, F.col("text"), ratios)).collect()]
+    assert got == [[-3.0, -3.0], [3.0, 3.0], [0.0, 6.0]]
+
+
 def test_rare_expressions_count_among_very_many_ngrams(spark):
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz"
