@@ -109,8 +109,13 @@ def fit_probes(vectors: np.ndarray, recall: float, k: int) -> int:
     return int(min(3**FUNCTIONS, np.sort(met)[int(np.ceil(recall * len(met))) - 1] + 1))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Every row times a power of two, so that no square overflows or vanishes; cosines stay the same to the last bit."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return scaled(column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1))
 
 
 def usable(vector: Column, dimensions: int) -> Column:
@@ -133,7 +138,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
     rows = rows.where(usable(F.col("embedding"), dimensions))
     share = min(1.0, sample_rows / max(1, lengths["count"] if lengths else 1))
     sample = rows.sample(share, seed=5).select("embedding").limit(sample_rows).toPandas()["embedding"]
-    probes = fit_probes(np.array(sample.tolist()).reshape(-1, dimensions), recall, k)
+    probes = fit_probes(scaled(np.array(sample.tolist()).reshape(-1, dimensions)), recall, k)
+    # floats are stored as such; other numbers need a double
+    stored = "array<float>" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "array<double>"
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(vec_id, embedding, asks) to the table cells that hold a row and those it visits."""
@@ -151,7 +158,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
 
     cells = materialise(
         rows.mapInArrow(placed, "vec_id long, embedding array<double>, held array<long>, visits array<long>")
-        .dropDuplicates(["vec_id"]).withColumn("embedding", F.col("embedding").cast("array<float>")),
+        .dropDuplicates(["vec_id"]).withColumn("embedding", F.col("embedding").cast(stored)),
         "cells",
     )
     held = cells.select("vec_id", "embedding", F.posexplode("held").alias("table", "cell"))

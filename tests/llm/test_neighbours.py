@@ -44,6 +44,13 @@ def test_few_rows(spark):
     assert nearest(frame.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_doubles_keep_their_precision_and_range(spark):
+    rows = [(0, [1e200, 0.0]), (1, [1.0, 1e-5 + 1e-14]), (2, [1e-200, 1e-203]), (3, [1.0, 0.1 + 1e-12])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [1, 2, 3]
+    assert {r.vec_id: r.score for r in found}[3] == exact_cosine(np.array([1.0, 0.0]), np.array([rows[3][1]]))[0]
+
+
 def test_first_visit_is_the_own_cell():
     points = np.random.default_rng(1).standard_normal((50, 8))
     hasher = CellHasher(8)
