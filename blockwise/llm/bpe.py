@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.llm.words import WordCache
+from blockwise.llm.words import PerWorker, WordCache
 
 # The pre-split pattern of byte-level BPE tokenizers.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -104,7 +104,8 @@ class ForcedBoundaryBpe:
     def _encode_part(self, part: str) -> bytes:
         return array("I", [i for piece in self._pieces.findall(part) for i in self._encode_piece(piece)]).tobytes()
 
-    def _encode_ordinary(self, text: str) -> bytes:
+    def encode_ordinary(self, text: str) -> bytes:
+        """Ids of ``text`` as ``encode`` returns them, the strings of special tokens taken as plain text."""
         if not self._words_end_at_space or any(pair in text for pair in self._spaced_out):
             # a space after white space belongs to a run that is split as a whole
             return b"".join(map(self._pieces_met.__getitem__, self._pieces.findall(text)))
@@ -118,11 +119,11 @@ class ForcedBoundaryBpe:
         out, start = [], 0
         for found in self._special_pattern.finditer(text):
             if found.start() > start:
-                out.append(self._encode_ordinary(text[start : found.start()]))
+                out.append(self.encode_ordinary(text[start : found.start()]))
             out.append(self._special[found[0]].to_bytes(4, "little"))
             start = found.end()
         if start < len(text):
-            out.append(self._encode_ordinary(text[start:]))
+            out.append(self.encode_ordinary(text[start:]))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -135,10 +136,10 @@ def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null or empty text has no ids.  ``tokenizer_file`` is read once, by the caller.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast(PerWorker(ForcedBoundaryBpe, read_tokenizer(tokenizer_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ForcedBoundaryBpe(shared.value)
+        bpe = shared.value.get()
         for batch in batches:
             texts = batch.column(1)
             ids = [bpe.encode(texts[i].as_py()) for i in range(batch.num_rows)]
@@ -149,10 +150,10 @@ def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded and decoded again."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast(PerWorker(ForcedBoundaryBpe, read_tokenizer(tokenizer_file)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ForcedBoundaryBpe(shared.value)
+        bpe = shared.value.get()
         for batch in batches:
             texts, counts, of_ids, of_text = batch.column(1), [], [], []
             for i in range(batch.num_rows):

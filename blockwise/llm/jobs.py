@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import bpe, language, line_dedup, neighbours, packing, quality, simhash, toxicity, url_filter, warc
-from blockwise.llm.tables import id_bucket, read_table
+from blockwise.llm import alignment, bpe, language, line_dedup, neighbours, packing, quality, sharding, simhash, toxicity, url_filter, vector_codes, warc
+from blockwise.llm.tables import id_bucket, materialise, read_table
 
 
 # A text is taken as toxic from this score on.
@@ -104,3 +105,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of every fiftieth one."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Per document: its size and checksum, and its slot in the shard that the shuffle gives it."""
+    placed = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), ["doc_id", "xxhash64(text)"], shards)
+    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    return placed.select(
+        "row.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        # shard sizes are at most one row apart
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its four-byte code, its coding error, and the error summed over its label."""
+    coded = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    books = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = coded.rows.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    labels = materialise(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books).alias("codebooks_sha256")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
+    """Per document: how the tokens of the two tokenizers group and link, and how common its links are."""
+    pieces = pieces_file or default_pieces()
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer(), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), pieces)

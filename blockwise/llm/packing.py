@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from blockwise.llm.bpe import ForcedBoundaryBpe, read_tokenizer
 from blockwise.llm.tables import scratch_path
+from blockwise.llm.words import PerWorker
 
 BUCKETS = 4096
 DIMENSIONS = 3
@@ -129,12 +130,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     checksum of its ids as little-endian unsigned 32-bit integers.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    width = "<u2" if len(ForcedBoundaryBpe(shared.value).tokens) <= 1 << 16 else "<u4"
+    encoder = PerWorker(ForcedBoundaryBpe, read_tokenizer(tokenizer_file))
+    width = "<u2" if len(encoder.get().tokens) <= 1 << 16 else "<u4"
+    shared = spark.sparkContext.broadcast(encoder)
     end = end_id.to_bytes(4, "little")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ForcedBoundaryBpe(shared.value)
+        bpe = shared.value.get()
         for batch in batches:
             texts = batch.column(1)
             ids = [np.frombuffer(bpe.encode(texts[i].as_py()) + end, dtype="<u4").astype(width) for i in range(batch.num_rows)]

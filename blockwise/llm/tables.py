@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.runtime import shared_dir
+from blockwise.runtime import hadoop_path, shared_dir
 
 # The characters that separate words and pad lines.
 BLANKS = "\t\n\v\f\r "
+# Folders written by this process, by their unique names.
+_WRITTEN: dict[str, str] = {}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/blockwise-llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def discard(written: DataFrame) -> None:
+    """Delete the folder of a table that ``materialise`` wrote in this process, once nothing reads it any more."""
+    for folder in {file.rsplit("/", 1)[0] for file in written.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _WRITTEN:
+            files, place = hadoop_path(written.sparkSession, _WRITTEN.pop(name))
+            files.delete(place, True)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return a reader of what was written.
 
@@ -32,6 +43,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    _WRITTEN[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,10 +1,11 @@
-"""Per-word results remembered within a task."""
+"""Results and encoders that a Python worker remembers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
-# Words remembered per task; the common ones come first and stay.
+# Words remembered per cache; the common ones come first and stay.
 CACHE_WORDS = 600_000
 _LONGEST = 64
 
@@ -21,3 +22,22 @@ class WordCache(dict):
         if len(self) < CACHE_WORDS and len(word) <= _LONGEST:
             self[word] = value
         return value
+
+
+class PerWorker:
+    """``make(*arguments)``, made when a Python worker first needs it.
+
+    Broadcast this object: a worker keeps its value, caches included, for all tasks that
+    use the same broadcast.
+    """
+
+    def __init__(self, make: Callable, *arguments: Any):
+        self._make, self._arguments = make, arguments
+
+    def __getstate__(self) -> dict:
+        return {"_make": self._make, "_arguments": self._arguments}
+
+    def get(self) -> Any:
+        if not hasattr(self, "_made"):
+            self._made = self._make(*self._arguments)
+        return self._made
