@@ -72,7 +72,7 @@ class ForcedBoundaryBpe:
         self._special_pattern = re.compile("|".join(re.escape(s) for s in sorted(self._special, key=len, reverse=True)) or r"(?!)")
         merged = [vocabulary[b"".join(bytes(to_byte[c] for c in part) for part in _pair(m))] for m in model["merges"]]
         special = set(self._special.values())
-        plain = {t: i for t, i in vocabulary.items() if i not in special}
+        self.ranks = plain = {t: i for t, i in vocabulary.items() if i not in special}
         if merged != sorted(merged) or len(merged) + 256 != len(plain):
             raise ValueError("token ids must follow the order of the merges")
         # its pattern takes a fragment whole: the text is split here
@@ -104,8 +104,7 @@ class ForcedBoundaryBpe:
     def _encode_part(self, part: str) -> bytes:
         return array("I", [i for piece in self._pieces.findall(part) for i in self._encode_piece(piece)]).tobytes()
 
-    def encode_ordinary(self, text: str) -> bytes:
-        """Ids of ``text`` as ``encode`` returns them, the strings of special tokens taken as plain text."""
+    def _encode_ordinary(self, text: str) -> bytes:
         if not self._words_end_at_space or any(pair in text for pair in self._spaced_out):
             # a space after white space belongs to a run that is split as a whole
             return b"".join(map(self._pieces_met.__getitem__, self._pieces.findall(text)))
@@ -119,11 +118,11 @@ class ForcedBoundaryBpe:
         out, start = [], 0
         for found in self._special_pattern.finditer(text):
             if found.start() > start:
-                out.append(self.encode_ordinary(text[start : found.start()]))
+                out.append(self._encode_ordinary(text[start : found.start()]))
             out.append(self._special[found[0]].to_bytes(4, "little"))
             start = found.end()
         if start < len(text):
-            out.append(self.encode_ordinary(text[start:]))
+            out.append(self._encode_ordinary(text[start:]))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

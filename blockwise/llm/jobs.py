@@ -131,7 +131,7 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
     """Per document: how the tokens of the two tokenizers group and link, and how common its links are."""
-    pieces = pieces_file or default_pieces()
-    aligned = alignment.align(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer(), pieces)
+    tokenizers = alignment.TokenizerPair(tokenizer_file or default_tokenizer(), pieces_file or default_pieces())
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), tokenizers)
     digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    return alignment.count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), pieces)
+    return alignment.count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), tokenizers)

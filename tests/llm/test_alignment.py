@@ -9,8 +9,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from blockwise.llm.alignment import Aligner, align, count_links
-from blockwise.llm.bpe import byte_characters, read_tokenizer
+from blockwise.llm.alignment import TokenizerPair, align, count_links
+from blockwise.llm.bpe import byte_characters
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -24,9 +24,13 @@ def mixed(seed, words):
 
 
 @pytest.fixture(scope="module")
-def aligner():
-    with open(PIECES, "rb") as file:
-        return Aligner(read_tokenizer(BPE), file.read())
+def pair():
+    return TokenizerPair(BPE, PIECES)
+
+
+@pytest.fixture(scope="module")
+def aligner(pair):
+    return pair.encoders.get()
 
 
 def tokens_of(texts):
@@ -68,10 +72,10 @@ def expected(texts):
 
 
 @pytest.mark.parametrize("range_size, max_broadcast", [(1 << 16, 1 << 20), (40, 0)])
-def test_equals_library_tokens(spark, range_size, max_broadcast):
+def test_equals_library_tokens(spark, pair, range_size, max_broadcast):
     texts = TEXTS + [mixed(s, 30) for s in range(40)] + [mixed(99, 900)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    out = count_links(align(docs, BPE, PIECES, range_size), PIECES, max_broadcast).collect()
+    out = count_links(align(docs, pair, range_size), pair, max_broadcast).collect()
     got = {r["doc_id"]: (r["n_a"], r["n_b"], r["n_groups"], r["groups"], r["n_links"], r["n_best"], r["count_sum"]) for r in out}
     assert got == dict(enumerate(expected(texts)))
 
@@ -90,8 +94,7 @@ def test_joining_is_associative(aligner, seed):
     whole = aligner.groups(aligner.stretch(text, text))
     for joined in (reduce(aligner.join, parts), tree(parts)):
         closed = aligner.join(aligner.start, joined).closed
-        assert (closed.text, closed.n_a, closed.n_b, closed.n_groups) == (whole.text, whole.n_a, whole.n_b, whole.n_groups)
-        assert closed.links.tolist() == whole.links.tolist()
+        assert closed == whole
 
 
 def test_ranges_of_the_tokenizers_differ(aligner):
@@ -105,12 +108,12 @@ def test_text_without_certain_cuts(aligner):
     assert aligner.join(aligner.start, reduce(aligner.join, parts)).closed.text == aligner.groups(aligner.stretch(text, text)).text
 
 
-def test_empty_table(spark):
+def test_empty_table(spark, pair):
     docs = spark.createDataFrame([], "doc_id long, text string, links string")
-    assert count_links(align(docs, BPE, PIECES), PIECES).collect() == []
+    assert count_links(align(docs, pair), pair).collect() == []
 
 
-def test_rows_without_id_and_repeated_rows(spark):
+def test_rows_without_id_and_repeated_rows(spark, pair):
     docs = spark.createDataFrame([(None, "one two " * 30, 1), (None, "one two " * 30, 2), (3, None, 3)], "doc_id long, text string, n_a int")
-    out = count_links(align(docs, BPE, PIECES, 50), PIECES).collect()
+    out = count_links(align(docs, pair, 50), pair).collect()
     assert sorted((str(r["doc_id"]), r["n_a"]) for r in out) == [("3", 0), ("None", 61), ("None", 61)]
