@@ -43,9 +43,10 @@ from blockwise.plans.latest import (
     scrape_changes,
 )
 from blockwise.runtime import fresh_dir, output_dir, written_once
-from blockwise.sources.sinks import csv_sink, publish_table, quarantine_sink, read_csv_output, summary_export
+from blockwise.sources.sinks import csv_sink, publish_table, quarantine_sink, read_csv_output, replace_files, summary_export
 from blockwise.sources.tables import (
     COMPLAINTS,
+    boundary_scan,
     csv_scan_headerless,
     read_complaints,
     read_listings,
@@ -330,7 +331,7 @@ price_by_rating = _summary_job("price_by_rating")
 
 
 def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all fourteen summaries, one sorted headed CSV folder each.
+    """Write all fourteen summaries, one sorted headed CSV folder each, over those of earlier runs.
 
     All summaries come from one grouping-sets pass over the joined table;
     that small result is cached while the fourteen files are written side by
@@ -338,9 +339,10 @@ def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sets = summaries.all_summaries(joined_table(spark, data_dir)).persist()
     try:
-        folder = run_path(spark, data_dir, "summaries")
         tables = {name: summaries.summary_from_sets(sets, name) for name in summaries.SUMMARIES}
-        summary_export(tables, folder, {n: [s.key] for n, s in summaries.SUMMARIES.items()})
+        keys = {n: [s.key] for n, s in summaries.SUMMARIES.items()}
+        drafts = summary_export(tables, run_path(spark, data_dir, "summary-drafts"), keys)
+        replace_files(spark, drafts, out_path(spark, data_dir, "summaries"))
         rows_per_gid = {
             r["gid"]: r["n"] for r in sets.groupBy("gid").agg(F.count(F.lit(1)).alias("n")).collect()
         }
@@ -509,6 +511,11 @@ def load_published_complaints(spark: SparkSession, extract: str) -> DataFrame:
     return written_once(read_published_complaints(spark, extract), "published-complaints")
 
 
+def load_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Load zone boundaries from GeoJSON into the table that locates complaints and rentals."""
+    return written_once(boundary_scan(spark, path), "boundaries")
+
+
 def crime_predictive_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether crime counts help to predict price and rating of listings not seen before.
 

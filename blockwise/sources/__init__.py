@@ -1,6 +1,7 @@
 """Sources and sinks: Parquet tables, CSV scans, schema reports, writers."""
 
-from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, summary_export
+from blockwise.sources.sinks import csv_sink, quarantine_sink, read_csv_output, replace_files, summary_export
+from blockwise.sources.split_csv import csv_scan_split
 from blockwise.sources.tables import (
     boundary_scan,
     csv_scan_dates,
@@ -24,6 +25,7 @@ __all__ = [
     "csv_scan_infer",
     "csv_scan_multiline",
     "csv_scan_quoted",
+    "csv_scan_split",
     "csv_sink",
     "quarantine_sink",
     "read_complaints",
@@ -32,6 +34,7 @@ __all__ = [
     "read_precinct_areas",
     "read_table",
     "read_zones",
+    "replace_files",
     "schema_report",
     "summary_export",
     "with_bounds",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from blockwise.runtime import written_once
+from blockwise.runtime import hadoop_path, written_once
 
 # Writer options that keep values exactly: no trimming of leading or trailing
 # spaces, doubled quotes as the escape, and a quoted "" for empty strings so
@@ -98,6 +98,23 @@ def summary_export(
         return dict(pool.map(write, list(tables.items())))
 
 
+def replace_files(spark: SparkSession, exports: Mapping[str, str], folder: str) -> dict[str, str]:
+    """Put each new single-file export (name -> path) at ``folder/<name>/part-00000.csv``.
+
+    A file of that name, left by an earlier run, is overwritten; nothing else in
+    the folder changes.  The exports are moved, not copied.  Returns name -> new folder.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    placed = {}
+    for name, path in exports.items():
+        source, draft = hadoop_path(spark, path)
+        [part] = [f.getPath() for f in source.listStatus(draft) if f.getPath().getName().startswith("part-")]
+        placed[name] = f"{folder.rstrip('/')}/{name}"
+        target, place = hadoop_path(spark, f"{placed[name]}/part-00000.csv")
+        hadoop.FileUtil.copy(source, part, target, place, True, True, spark.sparkContext._jsc.hadoopConfiguration())
+    return placed
+
+
 def quarantine_sink(df: DataFrame, path: str) -> str:
     """Write rejected rows (with their reason) as Parquet into a new folder."""
     df.write.parquet(path)

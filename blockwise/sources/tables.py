@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockwise.operators.cleaning import normalize_column_names
+from blockwise.sources.split_csv import csv_scan_split
 
 # Input table names.
 COMPLAINTS = "complaints"
@@ -91,8 +92,9 @@ def csv_scan_multiline(
 ) -> DataFrame:
     """Quoted CSV whose fields may hold newlines.
 
-    A multi-line file cannot be split, so each file is read by one task;
-    ``partitions`` spreads the rows out again for the stages that follow.
+    Each file is read by one task; ``partitions`` spreads the rows out again for
+    the stages that follow.  With a known schema, ``csv_scan_split`` reads large
+    files in parallel.
     """
     reader = (
         spark.read.option("header", True)
@@ -145,10 +147,10 @@ PUBLISHED_COMPLAINTS = """
 def read_published_complaints(spark: SparkSession, path: str) -> DataFrame:
     """The published complaint CSV with its types; spaces in column names become ``_``.
 
-    Empty fields are null, quoted or not.  Fields may hold line breaks, so each
-    file is read by one task: deliver a large extract as many files.
+    Empty fields are null, quoted or not.  Fields may hold line breaks; large files
+    are read by many tasks.
     """
-    named = normalize_column_names(csv_scan_multiline(spark, path, schema=PUBLISHED_COMPLAINTS))
+    named = normalize_column_names(csv_scan_split(spark, path, PUBLISHED_COMPLAINTS))
     texts = [f.name for f in named.schema.fields if isinstance(f.dataType, T.StringType)]
     return named.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
 
@@ -184,21 +186,27 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RINGS = T.ArrayType(T.ArrayType(POINT))
+ZONE_PROPERTIES = "zone_id: int, ntaname: string, nta_code: string, boro_name: string"
 
 
-def boundary_scan(
-    spark: SparkSession, path: str, name_col: str = "ntaname", fmt: str = "parquet"
-) -> DataFrame:
-    """Load named WGS84 polygons with their bounding box.
+def boundary_scan(spark: SparkSession, path: str, properties: str = ZONE_PROPERTIES) -> DataFrame:
+    """Named polygons from GeoJSON: one row per feature with its ``properties`` and ``rings``.
 
-    The table needs a ``rings`` column of ``array<array<struct<x, y>>>``
-    (closed rings, x = longitude).  GeoJSON-style JSON with the same field
-    layout is read with ``fmt='json'``.
+    ``path`` holds FeatureCollections of Polygon and MultiPolygon features in WGS84.  All rings
+    of a feature, outer ones and holes, come in file order; a point lies in the zone when
+    it is inside an odd number of them.  Heights are left out; a feature without a geometry
+    has no rings.
     """
-    df = spark.read.format(fmt).load(path)
-    if name_col not in df.columns:
-        raise ValueError(f"boundary table lacks the name column {name_col!r}")
-    return with_bounds(df)
+    # coordinates are nested one level deeper in a MultiPolygon, so they are first read as text
+    feature = f"struct<properties: struct<{properties}>, geometry: struct<type: string, coordinates: string>>"
+    found = spark.read.schema(f"features array<{feature}>").option("multiLine", True).option("mode", "FAILFAST").json(path)
+    of = found.select(F.explode("features").alias("f")).select("f.properties.*", "f.geometry")
+    text, ring = F.col("geometry.coordinates"), "array<array<array<double>>>"
+    polygons = F.when(F.col("geometry.type") == "MultiPolygon", F.from_json(text, f"array<{ring}>")).when(
+        F.col("geometry.type") == "Polygon", F.array(F.from_json(text, ring))
+    )
+    rings = F.transform(F.flatten(polygons), lambda r: F.transform(r, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))))
+    return of.withColumn("rings", F.coalesce(rings, F.array().cast(RINGS))).drop("geometry")
 
 
 def with_bounds(zones: DataFrame, rings_col: str = "rings") -> DataFrame:

@@ -27,6 +27,7 @@ def test_export_writes_fourteen_sorted_files(spark, sf001):
     import glob
     import os
 
+    jobs.export_summaries(spark, sf001)
     out = jobs.export_summaries(spark, sf001)
     counts = {r["summary"]: r["row_count"] for r in out.collect()}
     assert set(counts) == set(summaries.SUMMARIES)
