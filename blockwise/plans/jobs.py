@@ -29,10 +29,12 @@ from blockwise.operators.aggregates import (
     value_counts,
 )
 from blockwise.operators.nearby import counts_nearby
+from blockwise.operators.nearest import nearest_zone
 from blockwise.operators.profiling import profile_distinct, profile_table
+from blockwise.operators.similar_names import nearest_names
 from blockwise.operators.stats import corr_matrix, correlation_lines, holdout_report, ols_report
 from blockwise.operators.upsert import upsert_latest
-from blockwise.plans import amenities, study, summaries, zones as zone_plans
+from blockwise.plans import amenities, crime_patterns, rental_prices, study, summaries, zones as zone_plans
 from blockwise.plans.latest import (
     complaint_rank,
     first_seen_in_last_scrape,
@@ -271,6 +273,15 @@ def unmatched_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.unmatched_neighbourhoods(_clean_listings_df(spark, data_dir), _counts_df(spark, data_dir))
 
 
+def neighbourhood_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listing name that finds no count, the most similarly spelt name that has one."""
+    counts = written_once(_counts_df(spark, data_dir), "neighbourhood-counts")
+    lost = written_once(study.unmatched_neighbourhoods(_clean_listings_df(spark, data_dir), counts), "unmatched-names")
+    found = nearest_names(lost.select(F.col("neighbourhood_lower").alias("name")), counts.select(F.col("neighbourhood_lower").alias("name")))
+    joined = lost.join(found, lost["neighbourhood_lower"] == found["name"], "left")
+    return joined.select("neighbourhood_lower", "listing_rows", "suggested_name", "edits")
+
+
 def neighbourhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched name: listing rows, mean buckets and crime counts."""
     return study.neighbourhood_summary(_clean_listings_df(spark, data_dir), _counts_df(spark, data_dir))
@@ -674,6 +685,50 @@ def listing_nearby_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.select("id", "crimes_nearby", "felonies_nearby")
 
 
+def complaints_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean complaint with the zone nearest to it and the distance in metres."""
+    complaints, areas = _complaint_inputs(spark, data_dir)
+    clean = study.clean_complaints(complaints, areas, keep=["cmplnt_num"]).select("cmplnt_num", "longitude", "latitude")
+    return nearest_zone(clean, read_zones(spark, data_dir)).select("cmplnt_num", "zone_id", "distance_m")
+
+
+def crime_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that together with their neighbours have more or fewer complaints than chance would give."""
+    counts = zone_law_category_counts(spark, data_dir).select("zone_id", F.col("total_count").alias("crime_count"))
+    return crime_patterns.crime_hot_spots(read_zones(spark, data_dir), counts)
+
+
+def zone_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of steady level in the monthly complaints of every zone name."""
+    trends = zone_plans.zone_trends(_clean_complaints_df(spark, data_dir), read_zones(spark, data_dir))
+    return crime_patterns.trend_breaks(written_once(trends, "zone-trends"))
+
+
+def complaint_month_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per offence month, as reported and as expected once late reports are in."""
+    complaints, areas = _complaint_inputs(spark, data_dir)
+    return crime_patterns.month_nowcast(study.clean_complaints(complaints, areas, keep=["rpt_dt"]))
+
+
+# --------------------------------------------------------------------------
+# current rentals
+
+
+def neighbourhood_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the nightly price of current rentals per neighbourhood."""
+    return rental_prices.price_quartiles(read_listings(spark, data_dir))
+
+
+def comparable_rentals_crime_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How price and rating change with nearby crime among rentals of the same borough, room type and size."""
+    raw = read_listings(spark, data_dir)
+    latest = rental_prices.latest_columns(raw, [c for c in raw.columns if c != "id"])
+    rentals = study.clean_listings(latest, keep=["id", *rental_prices.COMPARABLE])
+    near = listing_nearby_crimes(spark, data_dir).select("id", "crimes_nearby")
+    rows = written_once(rentals.join(near, "id").select(*rental_prices.COMPARABLE, "crimes_nearby", "price_range", "rating_range"), "comparable-rentals")
+    return rental_prices.effect_within_groups(rows, rental_prices.COMPARABLE, "crimes_nearby", ["price_range", "rating_range"])
+
+
 # --------------------------------------------------------------------------
 # streams
 
