@@ -6,10 +6,11 @@ neighbouring ones, in the order in which they are likely to hold near vectors: t
 closer its projections lie to a slot's edge, the sooner the slot beyond it is
 visited.  Candidates of all tables are merged and ranked by their exact cosine.
 
-How many cells a query visits is fitted on a bounded random sample, against a
-brute-force search of that sample, to reach the wanted recall.  All rows are
-indexed.  A crowded cell is dealt into blocks that separate tasks compare, and every
-block returns only its best rows.
+The tables, their projections, the slots' width and how many cells a query visits are fitted
+together on a bounded random sample: of all layouts that reach the wanted recall
+there, the one that compares fewest rows.  All rows are indexed.  A crowded cell is dealt
+into blocks that separate tasks compare, and every block returns only its best rows.
+Queries that meet too few rows in their cells are compared with all rows, block by block.
 
 Defined cases: vectors that are null, zero or of another length than most, or that hold
 null or non-finite components, take no part; equal scores are ranked by smaller id;
@@ -19,6 +20,7 @@ a row is never its own neighbour; with repeated ids one row is used.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -28,44 +30,58 @@ from pyspark.sql import functions as F
 
 from blockwise.llm.tables import materialise
 
-TABLES = 6
-FUNCTIONS = 4
-WIDTH = 1.0
+# Layouts to choose from.
+TABLES = (1, 2, 4, 6)
+FUNCTIONS = (1, 2, 3, 4)
+WIDTHS = (0.5, 1.0, 2.0)
 # Vectors of one cell compared in one task.
 BLOCK = 8192
+# Wider than twice any projection.
+_ALL = 1e6
 _SEED = 64
 _FOUND = "query_id long, vec_id long, score double"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Hash tables, projections per table, width of their slots, and cells that a query visits per table."""
+
+    tables: int
+    functions: int
+    width: float
+    probes: int
+
+
 class CellHasher:
     """Cells of unit vectors in every table, and the cells a query visits, likeliest first."""
 
-    def __init__(self, dimensions: int):
-        rng = np.random.default_rng(_SEED)
-        self._lines = rng.standard_normal((dimensions, TABLES * FUNCTIONS))
-        self._shifts = rng.uniform(0, WIDTH, TABLES * FUNCTIONS)
-        self._steps = np.array(list(product((0, -1, 1), repeat=FUNCTIONS)))
+    def __init__(self, dimensions: int, tables: int, functions: int, width: float):
+        self._shape, self._width = (tables, functions), width
+        # the first tables of a larger layout are those of a smaller one
+        self._lines = np.random.default_rng(_SEED).standard_normal((tables * functions, dimensions)).T
+        self._shifts = np.random.default_rng(_SEED + 1).uniform(0, width, tables * functions)
+        self._steps = np.array(list(product((0, -1, 1), repeat=functions)))
 
     def _slots(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        places = ((units @ self._lines + self._shifts) / WIDTH).reshape(-1, TABLES, FUNCTIONS)
+        places = ((units @ self._lines + self._shifts) / self._width).reshape(-1, *self._shape)
         slots = np.floor(places)
         return slots.astype(np.int64), places - slots
 
     @staticmethod
     def _cell(slots: np.ndarray) -> np.ndarray:
-        """One number for ``FUNCTIONS`` slot numbers of up to 15 bits each."""
-        return ((slots + (1 << 14)) << (15 * np.arange(FUNCTIONS))).sum(axis=-1)
+        """One number for up to four slot numbers of up to 15 bits each."""
+        return ((slots + (1 << 14)) << (15 * np.arange(slots.shape[-1]))).sum(axis=-1)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """One row per vector, one column per table."""
         return self._cell(self._slots(vectors)[0])
 
-    def visited(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """Shape (vectors, TABLES, probes): the cells with the smallest squared distances to the query's place."""
+    def visited(self, vectors: np.ndarray, probes: int | None = None) -> np.ndarray:
+        """Shape (vectors, tables, probes): the cells with the smallest squared distances to the query's place."""
         slots, within = self._slots(vectors)
         costs = np.stack([np.zeros_like(within), within**2, (1 - within) ** 2])  # stay, one down, one up
-        total = sum(costs[self._steps[:, k]][:, :, :, k] for k in range(FUNCTIONS)).transpose(1, 2, 0)
+        total = sum(costs[self._steps[:, k]][:, :, :, k] for k in range(self._shape[1])).transpose(1, 2, 0)
         first = np.argsort(total, axis=-1, kind="stable")[:, :, :probes]
         return self._cell(slots[:, :, None, :] + self._steps[first])
 
@@ -92,21 +108,35 @@ def best_rows(query_ids, queries, ids, vectors, k: int) -> list[tuple[int, int,
     return out
 
 
-def fit_probes(vectors: np.ndarray, recall: float, k: int) -> int:
-    """The fewest visits per table with which a sample's own queries find ``recall`` of their ``k`` nearest."""
-    hasher = CellHasher(vectors.shape[1])
+def fit_layout(vectors: np.ndarray, recall: float, k: int) -> tuple[Layout, float]:
+    """The layout that finds ``recall`` of the ``k`` nearest of a sample's own queries with fewest comparisons.
+
+    Also returns the share of all rows that a query is compared with, counting a row once for each
+    table.  One slot that holds everything is the last resort, and always an option.
+    """
+    best, least = Layout(1, 1, _ALL, 1), 1.0
+    if len(vectors) <= k:
+        return best, least
     ids, asked = np.arange(len(vectors)), np.arange(0, len(vectors), 10)
-    if len(vectors) < 2:
-        return 1
     truth = best_rows(asked, vectors[asked], ids, vectors, k)
-    cells = hasher.cells(vectors)
-    at = {q: i for i, q in enumerate(asked)}
-    visits = hasher.visited(vectors[asked], 3**FUNCTIONS)
-    # the visit at which each true neighbour is first met in any table
-    met = np.array([
-        min((np.flatnonzero(visits[at[q], t] == cells[v, t])[:1].tolist() or [3**FUNCTIONS])[0] for t in range(TABLES)) for q, v, _ in truth
-    ])
-    return int(min(3**FUNCTIONS, np.sort(met)[int(np.ceil(recall * len(met))) - 1] + 1))
+    query, found = np.array([q // 10 for q, _, _ in truth]), np.array([v for _, v, _ in truth])
+    for functions, width in product(FUNCTIONS, WIDTHS):
+        hasher = CellHasher(vectors.shape[1], max(TABLES), functions, width)
+        cells, visits = hasher.cells(vectors), hasher.visited(vectors[asked])
+        same = visits[query] == cells[found][:, :, None]
+        # the visit at which a true neighbour is met in each table, and the rows of every visited cell
+        met = np.where(same.any(axis=2), same.argmax(axis=2), visits.shape[2])
+        rows = np.empty(visits.shape)
+        for t in range(max(TABLES)):
+            held, counts = np.unique(cells[:, t], return_counts=True)
+            at = np.minimum(np.searchsorted(held, visits[:, t]), len(held) - 1)
+            rows[:, t] = np.where(held[at] == visits[:, t], counts[at], 0)
+        for tables in TABLES:
+            last = np.sort(met[:, :tables].min(axis=1))[int(np.ceil(recall * len(met))) - 1]
+            share = rows[:, :tables, : last + 1].sum() / len(asked) / len(vectors)
+            if last < visits.shape[2] and share < least:
+                best, least = Layout(tables, functions, width, int(last) + 1), share
+    return best, least
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -124,11 +154,11 @@ def usable(vector: Column, dimensions: int) -> Column:
     return F.coalesce((F.size(vector) == dimensions) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.99, sample_rows: int = 4000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.97, sample_rows: int = 4000) -> DataFrame:
     """The ``k`` nearest rows of each row of ``vectors(vec_id, embedding)`` for which ``queries`` holds.
 
     Returns ``query_id, rank, vec_id, score``.  ``sample_rows`` bounds the sample on which the
-    number of visits is fitted to ``recall``.
+    layout is fitted to ``recall``.
     """
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
     dimensions = lengths["n"] if lengths else 1
@@ -138,19 +168,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
     rows = rows.where(usable(F.col("embedding"), dimensions))
     share = min(1.0, sample_rows / max(1, lengths["count"] if lengths else 1))
     sample = rows.sample(share, seed=5).select("embedding").limit(sample_rows).toPandas()["embedding"]
-    probes = fit_probes(scaled(np.array(sample.tolist()).reshape(-1, dimensions)), recall, k)
+    layout, _ = fit_layout(scaled(np.array(sample.tolist()).reshape(-1, dimensions)), recall, k)
+    probes, visited_cells = layout.probes, layout.tables * layout.probes
     # floats are stored as such; other numbers need a double
     stored = "array<float>" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "array<double>"
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(vec_id, embedding, asks) to the table cells that hold a row and those it visits."""
-        hasher = CellHasher(dimensions)
+        hasher = CellHasher(dimensions, layout.tables, layout.functions, layout.width)
         for batch in batches:
             points = _matrix(batch.column(1))
             held = hasher.cells(points)
             asks = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             visits = np.empty((len(points), 0), dtype=np.int64)
-            asked = iter(hasher.visited(points[asks], probes).reshape(int(asks.sum()), TABLES * probes) if asks.any() else visits)
+            asked = iter(hasher.visited(points[asks], probes).reshape(int(asks.sum()), visited_cells) if asks.any() else visits)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(list(held)), pa.array([next(asked) if a else None for a in asks], pa.list_(pa.int64()))],
                 names=["vec_id", "embedding", "held", "visits"],
@@ -180,11 +211,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.9
         columns = list(zip(*found)) or [()] * 3
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], names=names)
 
-    keys = ["table", "cell", "block"]
-    of_query = asked.select("vec_id", "embedding", *keys).groupBy(*keys)
-    # new names: both sides stem from the same table
-    of_cell = index.select(*(F.col(c).alias(f"own_{c}") for c in ("vec_id", "embedding", *keys))).groupBy(*(f"own_{c}" for c in keys))
-    found = of_query.cogroup(of_cell).applyInArrow(compared, _FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def best_of(asking: DataFrame, index: DataFrame, keys: list[str]) -> DataFrame:
+        """The ``k`` nearest of the rows that share a query's ``keys``."""
+        # new names: both sides stem from the same table
+        own = index.select(*(F.col(c).alias(f"own_{c}") for c in ("vec_id", "embedding", *keys))).groupBy(*(f"own_{c}" for c in keys))
+        found = asking.select("vec_id", "embedding", *keys).groupBy(*keys).cogroup(own).applyInArrow(compared, _FOUND)
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    near = materialise(best_of(asked, index, ["table", "cell", "block"]), "near")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = materialise(cells.where("visits is not null").join(full, "vec_id", "left_anti").select("vec_id", "embedding"), "short-queries")
+    if short.isEmpty():
+        return near
+    blocks = cells.count() // BLOCK + 1
+    everywhere = short.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = cells.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    return near.join(short, near["query_id"] == short["vec_id"], "left_anti").union(best_of(everywhere, dealt, ["block"]))

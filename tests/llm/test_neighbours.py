@@ -1,10 +1,11 @@
 """Approximate search against brute force; all vectors are made up for the test."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from blockwise.llm import neighbours
-from blockwise.llm.neighbours import CellHasher, exact_cosine, nearest
+from blockwise.llm.neighbours import CellHasher, exact_cosine, fit_layout, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -53,7 +54,37 @@ def test_doubles_keep_their_precision_and_range(spark):
 
 def test_first_visit_is_the_own_cell():
     points = np.random.default_rng(1).standard_normal((50, 8))
-    hasher = CellHasher(8)
-    visits = hasher.visited(points, 81)
+    hasher = CellHasher(8, 3, 4, 1.0)
+    visits = hasher.visited(points)
     assert (visits[:, :, 0] == hasher.cells(points)).all()
     assert all(len(set(v)) == 81 for row in visits for v in row)
+
+
+@pytest.mark.parametrize("rows, dimensions", [(5, 3), (5, 64), (7, 2), (2, 64)])
+def test_small_tables_return_every_candidate(spark, rows, dimensions):
+    points = np.random.default_rng(rows).standard_normal((rows, dimensions))
+    points[1] = -points[0]
+    frame = spark.createDataFrame([(i, p.tolist(), "") for i, p in enumerate(points)], SCHEMA)
+    out = nearest(frame, F.lit(True)).collect()
+    want = brute({i: np.float32(p) for i, p in enumerate(points)}, range(rows))
+    assert {q: [r.vec_id for r in sorted(out, key=lambda r: r.rank) if r.query_id == q] for q in range(rows)} == want
+
+
+def test_queries_far_from_all_rows_are_compared_with_every_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    rng = np.random.default_rng(3)
+    points = np.array([1.0] + [0.0] * 15) + 0.01 * rng.standard_normal((400, 16))
+    points[0] *= -1
+    out = nearest(spark.createDataFrame([(i, p.tolist(), "") for i, p in enumerate(points)], SCHEMA), F.col("vec_id") == 0).collect()
+    want = brute({i: np.float32(p) for i, p in enumerate(points)}, [0])
+    assert [r.vec_id for r in sorted(out, key=lambda r: r.rank)] == want[0]
+
+
+def test_clustered_vectors_need_few_comparisons():
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((200, 32))
+    clustered = centres[rng.integers(200, size=4000)] + 0.2 * rng.standard_normal((4000, 32))
+    layout, share = fit_layout(clustered, 0.97, 5)
+    assert share < 0.2 and layout.functions > 1
+    _, share = fit_layout(rng.standard_normal((2000, 64)), 0.97, 5)
+    assert share <= 1
