@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import alignment, bpe, language, line_dedup, neighbours, packing, quality, sharding, simhash, toxicity, url_filter, vector_codes, warc
+from blockwise.llm import alignment, bpe, language, line_dedup, neighbours, packing, quality, sharding, simhash, toxicity, url_filter, url_labels, vector_codes, warc
 from blockwise.llm.tables import id_bucket, materialise, read_table
 
 
@@ -78,15 +78,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: allow or block, by the longest fitting rule or else by the classifier.
-
-    The urls that rules decide are the labelled table from which the classifier learns.
-    """
+    """Per page: allow or block, by the longest fitting rule or else by the classifier."""
     host, path = url_filter.url_parts(F.col("url"))
     urls = read_table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
     ruled = urls.withColumn("fit", url_filter.matching_rule(F.col("host"), F.col("path"), URL_RULES))
-    labelled = ruled.where("fit is not null").select("host", "path", "fit.verdict")
-    judged = url_filter.classify_urls(ruled, labelled)
+    judged = url_filter.classify_urls(ruled, url_labels.labelled_urls(spark))
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "learned").alias("verdict")
     )

@@ -9,7 +9,7 @@ pieces that the current probabilities expect in the training words.
 
 Words are runs of letters, lower-cased; runs of over 32 letters are scored in parts.
 
-Defined cases: a text that is null or has no letter is ``und`` with score 0; training
+Defined cases: a text that is null or has no letter is ``und`` with score 0 and no fit; training
 rows without text or language are not used; without training rows every text is
 ``und``; repeated rows get equal results.
 """
@@ -37,6 +37,8 @@ _LETTERS = regex.compile(r"\p{L}{1,32}")
 _TINY = 1e-9
 # Words whose likelihoods a task remembers.
 _KNOWN_WORDS = 300_000
+# Parts of a language whose training texts are ranked apart.
+_PARTS = 61
 
 
 @dataclass
@@ -160,10 +162,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def training_texts(docs: DataFrame, max_docs: int) -> DataFrame:
     """``lang, text``: at most ``max_docs`` different texts of each language, chosen by their hash."""
-    order = Window.partitionBy("lang").orderBy("h")
     # copies of a text take one place
-    hashed = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h")).distinct()
-    chosen = hashed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs).select("lang", "h")
+    chosen = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h")).distinct()
+    # first among a part of a language's texts, then among what is left of all parts
+    for keys in (["lang", F.pmod("h", F.lit(_PARTS))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("h")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs).select("lang", "h")
     texts = docs.select("lang", "text", F.xxhash64("text").alias("h"))
     # max_docs rows of a language and a hash each; copies of a chosen text come along
     return texts.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "text")
@@ -206,15 +210,19 @@ def fit_languages(docs: DataFrame, model_file: str, max_docs: int = 1000, rounds
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """``struct<lang, score>``: the most likely language of ``text`` and its share, 0 to 1."""
+    """``struct<lang, score, fit>``: the most likely language of ``text`` and its share, 0 to 1.
+
+    ``fit`` is the text's log-likelihood in that language for each letter and word beginning: about
+    -2 for ordinary text, far less for garbled letters and languages that were not learned.
+    """
     shared = spark.sparkContext.broadcast((model.languages, model.pieces))
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, fit double")
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, pieces = shared.value
         score, known = WordScorer(languages, pieces), {}
         for batch in batches:
-            names, scores = [], []
+            names, scores, fits = [], [], []
             for texts in _portions(batch):
                 words = [_LETTERS.findall(t.lower()) if languages else [] for t in texts]
                 new = list(set().union(*words).difference(known))
@@ -225,11 +233,14 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
                     if not own:
                         names.append(UNKNOWN)
                         scores.append(0.0)
+                        fits.append(None)
                         continue
                     total = np.frombuffer(b"".join(map(values.__getitem__, own)), dtype="<f8").reshape(-1, len(languages)).sum(axis=0)
                     best = int(total.argmax())
                     names.append(languages[best])
                     scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+                    fits.append(float(total[best]) / (sum(map(len, own)) + len(own)))
+            columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, names=["lang", "score", "fit"])
 
     return identified(text)

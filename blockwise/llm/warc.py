@@ -32,6 +32,8 @@ _END = b"\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _CHUNK = 1 << 20
+# Compressed bytes read by one task.
+_TASK_BYTES = 1 << 22
 _RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -150,7 +152,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     system, place = open_location(target)
     system.create_dir(place, recursive=True)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    paths = files.repartition(max(1, len(files.inputFiles())), "path")
+    paths = files.repartitionByRange(max(1, len(files.inputFiles())), "path")
     return materialise(paths.mapInArrow(_normalise(target), "source string, records long"), "normalised")
 
 
@@ -188,7 +190,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace(F.col("_metadata.file_path"), r"\.index$", "").alias("archive"),
         at[0].cast("long").alias("offset"), at[1].cast("long").alias("length"),
     )
-    return index.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(_read_records, _RECORDS)
+    # as many tasks as the compressed bytes need, not the short index rows
+    tasks = index.agg(F.coalesce(F.ceil(F.sum("length") / _TASK_BYTES), F.lit(1))).first()[0]
+    return index.repartitionByRange(int(tasks), "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(_read_records, _RECORDS)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:

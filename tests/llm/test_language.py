@@ -65,6 +65,17 @@ def test_copies_take_one_training_place(spark):
     assert sorted(r.lang for r in chosen) == ["p"] * 4 + ["q"] and len(set(chosen)) == 5
 
 
+def test_unlearned_letters_fit_badly(spark):
+    # made-up syllables of one language, and letters that never occur in it
+    rng = random.Random(3)
+    own = [" ".join(rng.choice(["lo", "mi", "nu", "lomi", "minu"]) for _ in range(50)) for _ in range(40)]
+    model = fit_languages(spark.createDataFrame([(t, "p") for t in own[:30]], "text string, lang string"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = own[30:] + ["xqz wvk hgf " * 20, "", None]
+    got = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", language_of(spark, F.col("text"), model).alias("f"))
+    fits = [r.f.fit for r in got.orderBy("n").collect()]
+    assert min(fits[:10]) > -2 > -6 > fits[10] and fits[11:] == [None, None]
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = fit_languages(empty, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from blockwise.llm import url_filter, url_labels
 from blockwise.llm.url_filter import classify_urls, matching_rule, url_parts
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
@@ -46,3 +48,23 @@ def test_classifier_on_held_out_urls(spark):
     one = classify_urls(spark.createDataFrame(rows[:3], schema), spark.createDataFrame([("a", "/", "block")], schema))
     assert {r.learned for r in one.collect()} == {"block"}
     assert {r.learned for r in classify_urls(one.drop("learned"), one.drop("learned").limit(0)).collect()} == {"allow"}
+
+
+@pytest.mark.parametrize("ending", url_labels.ENDINGS)
+def test_new_urls_are_judged_under_every_ending(spark, judged, ending):
+    found = {r["host"].rpartition("." + ending)[0]: r["learned"] for r in judged if r["host"].endswith("." + ending)}
+    assert found == {
+        "citylibrary": "allow", "www.travel-recipes": "allow", "thther.example": "allow", "qorvu": "allow",
+        "bestcasinobonus": "block", "free-poker-slots": "block", "www.xxxporn": "block",
+    }
+
+
+@pytest.fixture(scope="module")
+def judged(spark):
+    """Made-up hosts that the labelled table lacks."""
+    paths = {"citylibrary": "/en/hours", "www.travel-recipes": "/es/12", "thther.example": "/en/685", "qorvu": "/",
+             "bestcasinobonus": "/en/play", "free-poker-slots": "/", "www.xxxporn": "/fr/1"}
+    rows = [(f"{host}.{end}", path) for host, path in paths.items() for end in url_labels.ENDINGS]
+    labelled = url_labels.labelled_urls(spark)
+    assert not {h for h, _ in rows} & {r["host"] for r in labelled.collect()}
+    return url_filter.classify_urls(spark.createDataFrame(rows, "host string, path string"), labelled).collect()
