@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from blockwise.llm import jobs, language, line_dedup, packing, simhash, toxicity
 from blockwise.llm.tables import materialise, read_table
 
-# Documents whose best language has a smaller share are rejected.
-SURE_LANGUAGE = 0.5
+# Log-likelihood per letter below which a text is in none of the learned languages: clean texts
+# have -1.3 to -3.2, other languages and random letters -5.6 and less.
+LEAST_FIT = -4.0
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,10 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that have letters and one clearly most likely language."""
+    """Documents that have letters and read like one of the languages of the table.
+
+    Garbled texts and those in a language that no row is labelled with go; without any
+    labelled rows all go.
+    """
     model = language.fit_languages(docs, jobs.default_pieces())
     found = language.language_of(spark, F.col("text"), model)
-    return docs.where(found["score"] >= SURE_LANGUAGE)
+    return docs.where(found["fit"] >= LEAST_FIT)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
