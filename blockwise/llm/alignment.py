@@ -27,11 +27,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.llm.bpe import PATTERN, WHITE_SPACE, ForcedBoundaryBpe, read_tokenizer
+from blockwise.llm.bpe import WHITE_SPACE, ForcedBoundaryBpe, read_tokenizer, text_encoding
 from blockwise.llm.tables import materialise
 from blockwise.llm.words import PerWorker
 
@@ -126,7 +125,7 @@ class Aligner:
 
     def __init__(self, bpe_file: str, piece_model: bytes):
         bpe, self.pieces = ForcedBoundaryBpe(bpe_file), PieceEncoder(piece_model)
-        self._encode = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=bpe.ranks, special_tokens={}).encode_to_numpy
+        self._encode = text_encoding(bpe_file, special_tokens=False).encode_to_numpy
         self._sizes = [np.array([len(t) for t in tokens]) for tokens in (bpe.tokens, self.pieces.tokens)]
         a, b = map(len, self._sizes)
         self.link_type = "<u4" if a * b <= 1 << 32 else "<i8"

@@ -66,12 +66,12 @@ class ForcedBoundaryBpe:
         self.tokens: list[bytes] = [b""] * (1 + max([*model["vocab"].values(), *(t["id"] for t in loaded["added_tokens"])]))
         for token, i in vocabulary.items():
             self.tokens[i] = token
-        self._special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
-        for content, i in self._special.items():
+        self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
+        for content, i in self.special.items():
             self.tokens[i] = content.encode()
-        self._special_pattern = re.compile("|".join(re.escape(s) for s in sorted(self._special, key=len, reverse=True)) or r"(?!)")
+        self._special_pattern = re.compile("|".join(re.escape(s) for s in sorted(self.special, key=len, reverse=True)) or r"(?!)")
         merged = [vocabulary[b"".join(bytes(to_byte[c] for c in part) for part in _pair(m))] for m in model["merges"]]
-        special = set(self._special.values())
+        special = set(self.special.values())
         self.ranks = plain = {t: i for t, i in vocabulary.items() if i not in special}
         if merged != sorted(merged) or len(merged) + 256 != len(plain):
             raise ValueError("token ids must follow the order of the merges")
@@ -119,7 +119,7 @@ class ForcedBoundaryBpe:
         for found in self._special_pattern.finditer(text):
             if found.start() > start:
                 out.append(self._encode_ordinary(text[start : found.start()]))
-            out.append(self._special[found[0]].to_bytes(4, "little"))
+            out.append(self.special[found[0]].to_bytes(4, "little"))
             start = found.end()
         if start < len(text):
             out.append(self._encode_ordinary(text[start:]))
@@ -130,6 +130,15 @@ class ForcedBoundaryBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
+def text_encoding(spec: str, special_tokens: bool = True) -> tiktoken.Encoding:
+    """A compiled encoder of whole texts made from the same kind of file.
+
+    With ``special_tokens``, pass ``allowed_special="all"`` to have their strings encoded as such.
+    """
+    bpe = ForcedBoundaryBpe(spec)
+    return tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=bpe.ranks, special_tokens=bpe.special if special_tokens else {})
+
+
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids`` for every row: the token ids as little-endian unsigned 32-bit integers.
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.llm.bpe import ForcedBoundaryBpe, read_tokenizer
+from blockwise.llm.bpe import read_tokenizer, text_encoding
 from blockwise.llm.tables import scratch_path
 from blockwise.llm.words import PerWorker
 
@@ -130,16 +130,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     checksum of its ids as little-endian unsigned 32-bit integers.
     """
     spark = docs.sparkSession
-    encoder = PerWorker(ForcedBoundaryBpe, read_tokenizer(tokenizer_file))
-    width = "<u2" if len(encoder.get().tokens) <= 1 << 16 else "<u4"
+    encoder = PerWorker(text_encoding, read_tokenizer(tokenizer_file))
+    width = "<u2" if encoder.get().max_token_value < 1 << 16 else "<u4"
     shared = spark.sparkContext.broadcast(encoder)
-    end = end_id.to_bytes(4, "little")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared.value.get()
+        encode = shared.value.get().encode_to_numpy
         for batch in batches:
-            texts = batch.column(1)
-            ids = [np.frombuffer(bpe.encode(texts[i].as_py()) + end, dtype="<u4").astype(width) for i in range(batch.num_rows)]
+            ids = [np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype(width) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(hilbert_keys(curve_cells(ids), BITS)), pa.array([x.tobytes() for x in ids], pa.binary())],
                 names=["doc_id", "curve_key", "ids"],
