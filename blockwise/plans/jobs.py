@@ -28,6 +28,7 @@ from blockwise.operators.aggregates import (
     ranked_top_k,
     value_counts,
 )
+from blockwise.operators.batch_fit import fit_from_sums, product_sums, record_sums, stored_sums
 from blockwise.operators.nearby import counts_nearby
 from blockwise.operators.nearest import nearest_zone
 from blockwise.operators.profiling import profile_distinct, profile_table
@@ -555,6 +556,24 @@ def amenity_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return amenities.amenity_effects(read_listings(spark, data_dir))
 
 
+def current_rating_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating regression over all scrapes, for which only scrapes not seen before are read.
+
+    A scrape keeps the crime counts that it was joined with; withdraw it to have it counted anew.
+    """
+    path, features = out_path(spark, data_dir, "rating-fit"), OLS_FEATURES["rating_range"]
+    known = stored_sums(spark, path).select(F.col("batch").cast("long").alias("scrape_id"))
+    raw = read_listings(spark, data_dir)
+    # one row per scrape
+    new = raw.select("scrape_id").distinct().join(known, "scrape_id", "left_anti").collect()
+    if new:
+        fresh = study.clean_listings(raw.where(F.col("scrape_id").isin([r[0] for r in new])), keep=["scrape_id"])
+        bounds = study.label_table_bounds(read_precinct_areas(spark, data_dir))
+        joined = study.enrich_listings(fresh, _counts_df(spark, data_dir, bounds=bounds), bounds["names"], keep=["scrape_id"])
+        record_sums(spark, path, product_sums(joined, "scrape_id", [*features, "rating_range"]))
+    return fit_from_sums(stored_sums(spark, path), "rating_range", features)
+
+
 # --------------------------------------------------------------------------
 # upserts
 
