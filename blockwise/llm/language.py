@@ -37,8 +37,8 @@ _LETTERS = regex.compile(r"\p{L}{1,32}")
 _TINY = 1e-9
 # Words whose likelihoods a task remembers.
 _KNOWN_WORDS = 300_000
-# Parts of a language whose training texts are ranked apart.
-_PARTS = 61
+# Parts into which a language's training texts are dealt to be ranked, one ranking after the other.
+_PARTS = (61, 7, 1)
 
 
 @dataclass
@@ -164,9 +164,9 @@ def training_texts(docs: DataFrame, max_docs: int) -> DataFrame:
     """``lang, text``: at most ``max_docs`` different texts of each language, chosen by their hash."""
     # copies of a text take one place
     chosen = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("h")).distinct()
-    # first among a part of a language's texts, then among what is left of all parts
-    for keys in (["lang", F.pmod("h", F.lit(_PARTS))], ["lang"]):
-        order = Window.partitionBy(*keys).orderBy("h")
+    # among many parts of a language's texts, then among what is left in few, then among all that is left
+    for parts in _PARTS:
+        order = Window.partitionBy("lang", F.pmod("h", F.lit(parts))).orderBy("h")
         chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs).select("lang", "h")
     texts = docs.select("lang", "text", F.xxhash64("text").alias("h"))
     # max_docs rows of a language and a hash each; copies of a chosen text come along
