@@ -73,8 +73,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = id_bucket("doc_id", 4) == 2
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(spark, F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("row.doc_id", "row.held_out", "score").withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

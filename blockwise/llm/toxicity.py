@@ -22,8 +22,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from blockwise.llm.tables import materialise
 from blockwise.llm.words import CACHE_WORDS
@@ -34,6 +35,8 @@ DISCOUNT = 0.75
 PASSAGE = 6
 _START, _END = "\x02", "\x03"
 _NGRAM = f"<U{ORDER}"
+# Ratios sent to all tasks: 28 bytes each, 112 MB in all.
+MAX_SHARED = 4_000_000
 # N-grams looked up at once.
 _BLOCK = 1 << 20
 # Longer words are not remembered.
@@ -66,9 +69,9 @@ class NgramRatios:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by n-gram and the score curve."""
+    """Log-likelihood ratios by n-gram, shared with all tasks or as a table, and the score curve."""
 
-    ratios: NgramRatios
+    ratios: NgramRatios | DataFrame
     weights: tuple[float, float]
     intercept: float
 
@@ -95,40 +98,42 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _part(ngrams: np.ndarray, first: int, last: int) -> np.ndarray:
-    """Characters ``first`` to ``last`` of n-grams of one length."""
-    letters = ngrams.view("<u4").reshape(len(ngrams), -1)
-    return np.ascontiguousarray(letters[:, first:last]).view(f"<U{last - first}").ravel()
-
-
-def _histories(ngrams: np.ndarray) -> np.ndarray:
-    """A number for each n-gram, the same for those that differ only in the last character."""
-    length = ngrams.dtype.itemsize // 4
-    return np.unique(_part(ngrams, 0, length - 1), return_inverse=True)[1] if length > 1 else np.zeros(len(ngrams), dtype=np.int64)
+def backoff_probabilities(ngrams: DataFrame, length: int) -> DataFrame:
+    """``(ngram, backoff)`` for each distinct end, one shorter, of the distinct ``ngrams`` of ``length`` characters.
 
+    ``backoff`` is the Kneser-Ney probability of its last character.  No group holds
+    more rows than there are different characters.
+    """
+    ends = materialise(ngrams.groupBy(F.substring("ngram", 2, length - 1).alias("ngram")).agg(F.count("*").alias("continued")), "ends")
+    history = Window.partitionBy(F.substring("ngram", 1, length - 2))
+    if length == 2:
+        lower = ends.withColumn("lower", 1 / F.count("*").over(history))
+    else:
+        shorter = backoff_probabilities(ends, length - 1).select(F.col("ngram").alias("end"), F.col("backoff").alias("lower"))
+        lower = ends.join(shorter, F.substring("ngram", 2, length - 2) == F.col("end"))
+    own = F.col("continued") - DISCOUNT + DISCOUNT * F.count("*").over(history) * F.col("lower")
+    return lower.select("ngram", (own / F.sum("continued").over(history)).alias("backoff"))
 
-def shared_backoff(ngrams: np.ndarray) -> np.ndarray:
-    """For each of the distinct ``ngrams``, the Kneser-Ney probability of its last character after a history one shorter."""
-    length = ngrams.dtype.itemsize // 4
-    if length == 1 or not len(ngrams):
-        return np.full(len(ngrams), 1.0 / max(1, len(ngrams)))
-    shorter, row, continued = np.unique(_part(ngrams, 1, length), return_inverse=True, return_counts=True)
-    history = _histories(shorter)
-    total, kinds = np.bincount(history, continued), np.bincount(history)
-    return ((continued - DISCOUNT + DISCOUNT * kinds[history] * shared_backoff(shorter)) / total[history])[row]
 
+def likelihood_ratios(counts: DataFrame) -> DataFrame:
+    """``(ngram, ratio)``: log P(toxic) / P(ordinary) of an n-gram's last character.
 
-def likelihood_ratios(ngrams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """log P(toxic) / P(ordinary) of the last character of the distinct ``ngrams``, from how often each class shows them."""
-    history = _histories(ngrams)
+    ``counts(ngram, toxic, ordinary)`` tells how often each class shows the distinct n-grams.
+    """
+    history = Window.partitionBy(F.substring("ngram", 1, ORDER - 1))
+    lower = backoff_probabilities(counts, ORDER).withColumnRenamed("ngram", "end")
+    both = counts.withColumn("both", F.col("toxic") + F.col("ordinary"))
+    for kind in ("toxic", "ordinary", "both"):
+        both = both.withColumn(f"{kind}_total", F.sum(kind).over(history))
+        both = both.withColumn(f"{kind}_kinds", F.sum((F.col(kind) > 0).cast("long")).over(history))
+    both = both.join(lower, F.substring("ngram", 2, ORDER - 1) == F.col("end"))
 
-    def discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        total, kinds = np.bincount(history, counts)[history], np.bincount(history, counts > 0)[history]
-        own = np.maximum(counts - DISCOUNT, 0.0)
-        return np.where(total > 0, (own + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
+    def discounted(kind: str, backoff: Column) -> Column:
+        own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{kind}_kinds") * backoff
+        return F.when(F.col(f"{kind}_total") > 0, own / F.col(f"{kind}_total")).otherwise(backoff)
 
-    shared = discounted(toxic + ordinary, shared_backoff(ngrams))
-    return np.log(discounted(toxic, shared) / discounted(ordinary, shared))
+    shared = both.withColumn("shared", discounted("both", F.col("backoff")))
+    return shared.select("ngram", F.log(discounted("toxic", F.col("shared")) / discounted("ordinary", F.col("shared"))).alias("ratio"))
 
 
 def passage_means(words: np.ndarray, length: int = PASSAGE) -> tuple[float, float]:
@@ -163,12 +168,69 @@ def likelihoods(spark: SparkSession, text: Column, ratios: NgramRatios) -> Colum
     return compared(text)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000) -> ToxicityModel:
+def _placed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, text) to (key, word, places): where in the text each of its words stands."""
+    for batch in batches:
+        for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            places: dict[str, list[int]] = defaultdict(list)
+            for place, word in enumerate((text or "").lower().split()):
+                places[word].append(place)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(places), pa.int64()), pa.array(places.keys(), pa.string()), pa.array(places.values(), pa.list_(pa.int32()))],
+                names=["key", "word", "places"],
+            )
+
+
+def _word_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, word) to (id, ngram)."""
+    for batch in batches:
+        for number, word in zip(*(c.to_pylist() for c in batch.columns)):
+            spelled = _spelled(word)
+            for start in range(0, len(word) + 1, _BLOCK):
+                grams = [spelled[i : i + ORDER] for i in range(start, min(start + _BLOCK, len(word) + 1))]
+                yield pa.RecordBatch.from_arrays([pa.array([number] * len(grams), pa.int64()), pa.array(grams)], names=["id", "ngram"])
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def _means_of_placed(texts: pa.Array) -> pa.Array:
+    """Arrays of (places, value) to ``passage_means`` of the values in their places."""
+    means = []
+    for text in texts:
+        places, values = text.values.field("places"), text.values.field("value").to_numpy()
+        counts = places.value_lengths().to_numpy()
+        words = np.empty(counts.sum())
+        words[places.flatten().to_numpy()] = np.repeat(values, counts)
+        means.append(passage_means(words))
+    return pa.array(means, pa.list_(pa.float64()))
+
+
+def joined_likelihoods(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``(row, means)`` as ``likelihoods`` gives them, for a table of ratios of any size.
+
+    The ratios are joined to the n-grams of the distinct words, and the words' sums to the texts.
+    """
+    keyed = materialise(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "scored")
+    placed = materialise(keyed.select("key", "row.text").mapInArrow(_placed_words, "key long, word string, places array<int>"), "placed-words")
+    words = materialise(placed.select("word").distinct().select(F.monotonically_increasing_id().alias("id"), "word"), "words")
+    sums = words.mapInArrow(_word_ngrams, "id long, ngram string").join(ratios, "ngram").groupBy("id").agg(F.sum("ratio").alias("value"))
+    values = materialise(words.join(sums, "id", "left").select("word", F.coalesce("value", F.lit(0.0)).alias("value")), "word-values")
+    texts = placed.join(values, "word").groupBy("key").agg(_means_of_placed(F.collect_list(F.struct("places", "value"))).alias("means"))
+    return keyed.join(texts, "key", "left").select("row", F.coalesce("means", F.array(F.lit(0.0), F.lit(0.0))).alias("means"))
+
+
+def compared(docs: DataFrame, ratios: NgramRatios | DataFrame) -> DataFrame:
+    """``(row, means)``: each row of ``docs`` with the per-word log-likelihood ratios of its text and of its worst passage."""
+    if isinstance(ratios, DataFrame):
+        return joined_likelihoods(docs, ratios)
+    return docs.select(F.struct("*").alias("row"), likelihoods(docs.sparkSession, F.col("text"), ratios).alias("means"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_shared: int = MAX_SHARED) -> ToxicityModel:
     """Learn from ``labels(doc_id, toxic)`` of ``docs``.
 
     Of each class at most ``max_docs`` labelled documents are used, chosen by a hash of
-    their id.  All their n-grams count; as the documents are bounded, so is what is sent
-    to the executors.
+    their id.  All their n-grams count.  Up to ``max_shared`` ratios are sent to all
+    tasks; more stay a table that is joined to the words.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")
@@ -183,21 +245,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 8000) -> To
         return ToxicityModel(NgramRatios(np.empty(0, _NGRAM), np.empty(0)), (0.0, 0.0), 40.0 if 1 in totals else -40.0)
     unseen = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(3)) == 0
     grams = sample.where(~unseen).select("toxic", "text").mapInArrow(_count_ngrams, "toxic int, ngram string, times long")
-    counted = grams.groupBy("ngram").agg(
-        *(F.sum(F.when(F.col("toxic") == c, F.col("times")).otherwise(0)).alias(f"in_{c}") for c in (0, 1))
-    ).toArrow()
-    ngrams = np.concatenate([np.empty(0, _NGRAM), *(np.array(c.to_pylist(), dtype=_NGRAM) for c in counted["ngram"].chunks)])
-    order = np.argsort(ngrams)
-    ngrams, ordinary, toxic = ngrams[order], *(counted[f"in_{c}"].to_numpy()[order] for c in (0, 1))
-    ratios = NgramRatios(ngrams, likelihood_ratios(ngrams, toxic, ordinary))
+    counts = grams.groupBy("ngram").agg(
+        *(F.sum(F.when(F.col("toxic") == c, F.col("times")).otherwise(0)).alias(name) for c, name in enumerate(("ordinary", "toxic")))
+    )
+    ratios = materialise(likelihood_ratios(materialise(counts, "ngram-counts")), "ngram-ratios")
+    if ratios.count() <= max_shared:
+        ratios = shared_ratios(ratios)
     # at most 2 * max_docs rows of three numbers
-    labelled = sample.where(unseen).select("toxic", likelihoods(docs.sparkSession, F.col("text"), ratios).alias("means")).toPandas()
+    labelled = compared(sample.where(unseen), ratios).select("row.toxic", "means").toPandas()
     if labelled["toxic"].nunique() < 2:  # too few labels to hold some back
         return ToxicityModel(ratios, (0.0, 4.0), -8.0)
     *weights, intercept = logistic_curve(np.array(labelled["means"].tolist()), labelled["toxic"].to_numpy())
     return ToxicityModel(ratios, tuple(weights), intercept)
 
 
+def shared_ratios(ratios: DataFrame) -> NgramRatios:
+    """The table of ratios as sorted arrays, for a table of checked size."""
+    found = ratios.toArrow()
+    ngrams = np.concatenate([np.empty(0, _NGRAM), *(np.array(c.to_pylist(), dtype=_NGRAM) for c in found["ngram"].chunks)])
+    order = np.argsort(ngrams)
+    return NgramRatios(ngrams[order], found["ratio"].to_numpy()[order])
+
+
 def logistic_curve(points: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> list[float]:
     """Weights and intercept (last) of a lightly penalised logistic regression, by Newton steps."""
     x = np.column_stack([points, np.ones(len(points))])
@@ -213,11 +282,8 @@ def logistic_curve(points: np.ndarray, labels: np.ndarray, penalty: float = 0.1)
     return weights.tolist()
 
 
-def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """0 to 1, higher for texts more like toxic ones."""
-
-    def curve(means: Column) -> Column:
-        return 1 / (1 + F.exp(-(model.intercept + model.weights[0] * means[0] + model.weights[1] * means[1])))
-
-    # a one-element transform evaluates the comparison once for both of its uses
-    return F.transform(F.array(likelihoods(spark, text, model.ratios)), curve)[0]
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(row, score)``: every row of ``docs`` and 0 to 1, higher for texts more like toxic ones."""
+    means = F.col("means")
+    score = 1 / (1 + F.exp(-(model.intercept + model.weights[0] * means[0] + model.weights[1] * means[1])))
+    return compared(docs, model.ratios).select("row", score.alias("score"))
