@@ -20,7 +20,7 @@ LEAST_FIT = -4.0
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold, by a model fitted on ``labels``."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(toxicity.toxicity_score(spark, F.col("text"), model) < jobs.TOXIC_SCORE)
+    return toxicity.score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC_SCORE).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
