@@ -43,6 +43,7 @@ from blockwise.plans.latest import (
     listing_rank,
     price_changes,
     refresh_zone_months,
+    revisions,
     scrape_changes,
 )
 from blockwise.runtime import fresh_dir, output_dir, written_once
@@ -614,6 +615,11 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_changes(read_listings(spark, data_dir))
 
 
+def listing_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of a listing that changed from one scrape to the next, for audits of the rental feed."""
+    return revisions(read_listings(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # zones
 

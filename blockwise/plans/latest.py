@@ -4,7 +4,7 @@ between scrapes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import bucket_int, parse_currency, strict_date, year_month
@@ -139,3 +139,26 @@ def price_changes(listings: DataFrame) -> DataFrame:
     return out.withColumn(
         "price_range_change", F.try_subtract(F.col("last_price_range"), F.col("first_price_range"))
     )
+
+
+def revisions(listings: DataFrame) -> DataFrame:
+    """What changed in each listing from one of its scrapes to the next.
+
+    One row per changed column: ``id, previous_scrape_id, scrape_id, column_name,
+    old_value, new_value``, values as text and null where there is none.  The date
+    of the scrape itself is not followed.  Rows equal in ``(id, scrape_id)`` are
+    copies, so a listing's history is never longer than the number of scrapes; rows
+    without either id are left out.
+    """
+    followed = [c for c in listings.columns if c not in ("id", "scrape_id", "last_scraped")]
+    values = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in followed))
+    scrapes = listings.dropna(subset=["id", "scrape_id"]).dropDuplicates(["id", "scrape_id"]).select("id", "scrape_id", values.alias("values"))
+    before = F.lag(F.struct("scrape_id", "values")).over(Window.partitionBy("id").orderBy("scrape_id"))
+
+    def pair(old: Column, new: Column) -> Column:
+        return F.struct(new["name"].alias("column_name"), old["value"].alias("old_value"), new["value"].alias("new_value"))
+
+    pairs = F.zip_with("before.values", "values", pair)
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    followed_up = scrapes.withColumn("before", before).filter(F.col("before").isNotNull())
+    return followed_up.select("id", F.col("before.scrape_id").alias("previous_scrape_id"), "scrape_id", F.inline(changed))
