@@ -2,33 +2,39 @@
 
 Latitude and longitude make a poor grid for distances: a degree of longitude
 shrinks towards the poles and jumps at the date line.  Points are therefore
-placed on a sphere in three dimensions and cut into cubes as wide as the
-distance sought.  Everything within that distance of a point lies in its own
-cube or one of the 26 around it, anywhere on the globe, so the search is an
-equi-join on the cube.
+placed on a sphere in three dimensions and cut into cubes four times as wide as
+the distance sought.  Every event lies in one cube, and a point is sent to the
+few cubes that its surroundings reach, anywhere on the globe.
+
+Within a cube, events are sorted along narrow strips.  Of each strip, the part that
+is near a point for certain is counted with two searches in running totals, and only
+events about the rim of the circle have their distance measured.  Where events are
+dense, that is a small share of those nearby.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS = 6_371_000.0
 
-
-def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance in metres along the great circle between points given in degrees."""
-    lat = F.sin(F.radians(lat2 - lat1) / 2)
-    lon = F.sin(F.radians(lon2 - lon1) / 2)
-    h = lat * lat + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * lon * lon
-    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+# Points searched at a time, which bounds the memory that their rims take.
+_POINTS_AT_ONCE = 4096
+# Searching a strip costs about as much as measuring this many events.
+_SEARCH_COST = 6.0
+# Added to and taken from the limits of a search, in metres, against rounding.
+_SLACK = 1e-5
 
 
-def _cube(lat: Column, lon: Column, width: float) -> list[Column]:
-    """Indexes of the cube of side ``width`` metres that holds a point."""
+def _sphere(lat: Column, lon: Column) -> list[Column]:
+    """The point's place in metres from the centre of the globe."""
     phi, theta = F.radians(lat), F.radians(lon)
-    axes = (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi))
-    return [F.floor(axis * (EARTH_RADIUS / width)) for axis in axes]
+    return [axis * EARTH_RADIUS for axis in (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi))]
 
 
 def _finite(*cols: str) -> Column:
@@ -38,6 +44,75 @@ def _finite(*cols: str) -> Column:
     return ok
 
 
+def _places(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    phi, theta = np.radians(lat), np.radians(lon)
+    return EARTH_RADIUS * np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], axis=1)
+
+
+def sums_within(points: np.ndarray, events: np.ndarray, weights: np.ndarray, chord: float) -> np.ndarray:
+    """Per point, the sums of the ``weights`` columns over events at most ``chord`` away in a straight line.
+
+    Points and events are rows of x, y, z; weights are whole numbers.
+    """
+    # axes along the ground: east, north and up at the middle of the events
+    up = events.mean(axis=0)
+    up = up / np.linalg.norm(up) if np.linalg.norm(up) > 0 else np.array([0.0, 0.0, 1.0])
+    east = np.cross(np.eye(3)[np.argmin(np.abs(up))], up)
+    east /= np.linalg.norm(east)
+    axes = np.stack([east, np.cross(up, east), up], axis=1)
+    middle = events.mean(axis=0)
+    seen, found = (points - middle) @ axes, (events - middle) @ axes
+
+    low, high = found.min(axis=0), found.max(axis=0)
+    area = max(high[0] - low[0], 1.0) * max(high[1] - low[1], 1.0)
+    height = min(max(math.sqrt(_SEARCH_COST * area / len(found)), chord / 1000), chord)
+    strip = np.floor((found[:, 1] - low[1]) / height).astype(np.int64)
+    strips = int(strip.max()) + 1
+    width = high[0] - low[0] + 1.0  # strips lie one after the other on one line
+    at = strip * width + (found[:, 0] - low[0])
+    order = np.argsort(at, kind="stable")
+    at, found, weights = at[order], found[order], weights[order]
+    total = np.concatenate([np.zeros((1, weights.shape[1]), np.int64), np.cumsum(weights, axis=0)])
+
+    sums = np.zeros((len(seen), weights.shape[1]), np.int64)
+    reach = int(chord / height) + 1
+    for first in range(0, len(seen), _POINTS_AT_ONCE):
+        part, out = seen[first : first + _POINTS_AT_ONCE], sums[first : first + _POINTS_AT_ONCE]
+        own = np.floor((part[:, 1] - low[1]) / height).astype(np.int64)
+        x = part[:, 0] - low[0]
+        climb = np.maximum(np.abs(part[:, 2] - low[2]), np.abs(part[:, 2] - high[2]))
+        for step in range(-reach, reach + 1):
+            row = own + step
+            below = low[1] + row * height - part[:, 1]
+            above = below + height
+            wide = chord**2 - np.maximum(0.0, np.maximum(below, -above) - _SLACK) ** 2
+            use = np.flatnonzero((row >= 0) & (row < strips) & (wide >= 0))
+            if not len(use):
+                continue
+            sure = chord**2 - (np.maximum(np.abs(below), np.abs(above))[use] + _SLACK) ** 2 - climb[use] ** 2
+            outer, inner = np.sqrt(wide[use]) + _SLACK, np.sqrt(np.maximum(sure, 0.0)) - _SLACK
+            start = row[use] * width
+
+            def place(value: np.ndarray, side: str) -> np.ndarray:
+                return np.searchsorted(at, start + np.clip(value, -0.25, width - 0.75), side)
+
+            begin, end = place(x[use] - outer, "left"), place(x[use] + outer, "right")
+            near, far = place(x[use] - inner, "left"), place(x[use] + inner, "right")
+            near, far = np.where(inner > 0, near, end), np.where(inner > 0, far, end)
+            out[use] += total[far] - total[near]
+            for a, b in ((begin, near), (far, end)):
+                size = b - a
+                ends = np.cumsum(size)
+                if not ends[-1]:
+                    continue
+                event = np.arange(ends[-1]) + np.repeat(a - ends + size, size)
+                gap = found[event] - np.repeat(part[use], size, axis=0)
+                hit = np.einsum("ij,ij->i", gap, gap) <= chord**2
+                met = np.concatenate([np.zeros((1, weights.shape[1]), np.int64), np.cumsum(weights[event] * hit[:, None], axis=0)])
+                out[use] += met[ends] - met[ends - size]
+    return sums
+
+
 def counts_nearby(
     points: DataFrame,
     events: DataFrame,
@@ -46,33 +121,44 @@ def counts_nearby(
     lat: str = "latitude",
     lon: str = "longitude",
 ) -> DataFrame:
-    """``points`` with, for each name in ``counts``, the sum of that column over near events.
+    """``points`` with, for each name in ``counts``, the sum of that whole-number column over near events.
 
     Events at the same place are added up first and equal points are searched
-    once, so a place with very many rows is one row of the join.  Points that
+    once, so a place with very many rows is searched as one.  Points that
     are missing or not finite are near nothing and get 0.
     """
-    names = list(counts)
+    names, cube = list(counts), ["__x", "__y", "__z"]
+    width = 4 * metres
     places = (
         events.filter(_finite(lat, lon))
         .groupBy(F.col(lat).alias("__lat"), F.col(lon).alias("__lon"))
-        .agg(*[F.sum(c).alias(name) for name, c in counts.items()])
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in counts.items()])
     )
-    width = metres * 1.000001  # a hair wider, so rounding cannot skip a cube
-    x, y, z = _cube(F.col("__lat"), F.col("__lon"), width)
-    places = places.withColumns({"__x": x, "__y": y, "__z": z})
+    places = places.withColumns({c: F.floor(v / width) for c, v in zip(cube, _sphere(F.col("__lat"), F.col("__lon")))})
 
-    around = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     seekers = points.filter(_finite(lat, lon)).select(lat, lon).distinct()
-    for name, index in zip(("__x", "__y", "__z"), _cube(F.col(lat), F.col(lon), width)):
-        seekers = seekers.withColumn("__step", F.explode(around)).withColumn(name, index + F.col("__step"))
-    near = (
-        seekers.drop("__step")
-        .join(places, ["__x", "__y", "__z"])
-        .filter(great_circle_metres(F.col(lat), F.col(lon), F.col("__lat"), F.col("__lon")) <= metres)
-        .groupBy(lat, lon)
-        .agg(*[F.sum(name).alias(name) for name in names])
-    )
+    reach = metres * 1.000001  # a hair wider, so rounding cannot skip a cube
+    for c, v in zip(cube, _sphere(F.col(lat), F.col(lon))):
+        seekers = seekers.withColumn(c, F.explode(F.sequence(F.floor((v - reach) / width), F.floor((v + reach) / width))))
+
+    # the straight line between points that far apart along the ground
+    chord = 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2))
+
+    def search(here: pa.Table, around: pa.Table) -> pa.Table:
+        here = here.select([lat, lon])
+        if not here.num_rows or not around.num_rows:
+            sums = np.zeros((0, len(names)), np.int64)
+            here = here.slice(0, 0)
+        else:
+            weights = np.stack([around[name].to_numpy() for name in names], axis=1)
+            sums = sums_within(
+                _places(here[lat].to_numpy(), here[lon].to_numpy()), _places(around["__lat"].to_numpy(), around["__lon"].to_numpy()), weights, chord
+            )
+        return pa.table([*here.columns, *[pa.array(sums[:, i]) for i in range(len(names))]], names=[lat, lon, *names])
+
+    fields = ", ".join([f"`{lat}` double", f"`{lon}` double", *[f"`{name}` long" for name in names]])
+    near = seekers.groupBy(*cube).cogroup(places.groupBy(*cube)).applyInArrow(search, fields)
+    near = near.groupBy(lat, lon).agg(*[F.sum(name).alias(name) for name in names])
     return points.join(near, [lat, lon], "left").select(
         *[F.col(c) for c in points.columns], *[F.coalesce(F.col(name), F.lit(0)).alias(name) for name in names]
     )

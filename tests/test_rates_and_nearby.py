@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockwise.operators.nearby import counts_nearby
+from blockwise.operators.nearby import EARTH_RADIUS, counts_nearby, sums_within
 from blockwise.operators.stats import holdout_report, pearson_corr
 from blockwise.plans import jobs, zones as zone_plans
 from blockwise.plans.amenities import amenity_effects
@@ -88,6 +88,21 @@ def test_nearby_counts_match_all_pairs_anywhere_on_the_globe(spark):
     assert sum(n for n, _ in got.values()) > 100
 
 
+@pytest.mark.parametrize("spread", [5.0, 900.0, 40_000.0])
+def test_dense_events_are_mostly_counted_without_measuring(monkeypatch, spread):
+    rng = np.random.default_rng(3)
+    places = rng.uniform(-spread, spread, (20_300, 3)) + [3e6, -4e6, 4e6]
+    places *= EARTH_RADIUS / np.linalg.norm(places, axis=1)[:, None]
+    points, events = places[:300], places[300:]
+    weights = rng.integers(0, 5, (len(events), 2))
+    measured, plain = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: measured.append(len(a)) or plain(how, a, b))
+    got = sums_within(points, events, weights, 500.0)
+    near = np.linalg.norm(points[:, None] - events[None], axis=2) <= 500.0
+    assert (got == near.astype(np.int64) @ weights).all()
+    assert sum(measured) <= near.sum() / 3 + 20 * len(points)
+
+
 def test_every_listing_has_nearby_counts(spark, odd_dir):
     rows = jobs.listing_nearby_crimes(spark, odd_dir).collect()
     ids = [r["id"] for r in rows]
