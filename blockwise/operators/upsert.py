@@ -1,13 +1,15 @@
 """Latest-row-per-key tables and idempotent upserts into them.
 
 ``latest_per_key`` keeps, per key, every distinct row that carries the
-greatest rank.  Repeated rows are removed first, then the winning rank per
-key is aggregated (two-phase, so a hot key is combined before the shuffle)
-and joined back; adaptive execution splits a skewed key's partition in that
-join.
+greatest rank.  The winning rank per key is aggregated from the key and rank
+alone (two-phase, so a hot key is combined before the shuffle) and joined
+back.  Whole rows are shuffled once, by key: repeated rows share a key, so they
+are removed where they lie.
 
 ``upsert_latest`` maintains such a table on storage without a transactional
-table format.  Rows are placed in buckets by a hash of their key.  A merge
+table format.  Rows are placed in buckets by the hash of their key that also deals
+rows out to tasks, so each task of a merge writes to one bucket and no further
+shuffle is needed.  A merge
 reads and rewrites only the buckets that its batch touches, into a new folder
 ``version=<n>`` that Spark's ``_SUCCESS`` marker commits as a whole; readers
 take every bucket from the newest committed version that holds it.  Merging is
@@ -19,8 +21,9 @@ visible trace and is simply run again.
 
 from __future__ import annotations
 
+import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,9 @@ from blockwise.runtime import hadoop_path, path_exists
 # Buckets of a new table; an existing table keeps the number it was made with.
 KEY_BUCKETS = 64
 
-_COUNT_COLUMN = "key_buckets"
+# The folder that tells the number of buckets also tells the hash; tables made with the second keep it.
+_HASHES = {"hash_buckets": F.hash, "key_buckets": F.xxhash64}
+_COUNT_COLUMN = "hash_buckets"
 _BUCKET_COLUMN = "key_bucket"
 
 
@@ -41,13 +46,10 @@ def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFra
     rows sharing the winning rank are kept; exact repeats are kept once.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    # Exact repeats collapse first: the distinct is hashed on whole rows and
-    # combined map-side, so a hot group of copies shrinks before anything is
-    # shuffled by key.
-    ranked = df.distinct().withColumn("__rank", rank)
+    ranked = df.withColumn("__rank", rank)
     best = ranked.groupBy(*keys).agg(F.max("__rank").alias("__best"))
     joined = ranked.join(best, keys, "inner").filter(F.col("__rank") == F.col("__best"))
-    return joined.select(*df.columns)
+    return joined.select(*df.columns).distinct()
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,12 @@ class StoredTable:
     next_version: int = 0
     buckets: int | None = None
     folders: dict[int, tuple[int, str]] = field(default_factory=dict)
+    layout: str = _COUNT_COLUMN
 
-
-def key_bucket(key: str | list[str], buckets: int) -> Column:
-    """The bucket of a row's key."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    def bucket_of(self, key: str | list[str]) -> Column:
+        """The bucket of a row's key."""
+        keys = [key] if isinstance(key, str) else list(key)
+        return F.pmod(_HASHES[self.layout](*keys), F.lit(self.buckets)).cast("int")
 
 
 def _numbered(fs, folder, name: str) -> dict[int, object]:
@@ -81,14 +83,16 @@ def stored_table(spark: SparkSession, path: str) -> StoredTable:
     if not fs.exists(root):
         return StoredTable()
     versions = _numbered(fs, root, "version")
-    count, folders = None, {}
+    count, folders, layout = None, {}, _COUNT_COLUMN
     for version, folder in sorted(versions.items()):
         if path_exists(spark, f"{folder}/_SUCCESS"):
-            for count, inner in _numbered(fs, folder, _COUNT_COLUMN).items():
-                for bucket, place in _numbered(fs, inner, _BUCKET_COLUMN).items():
-                    folders[bucket] = (version, str(place))
+            for name in _HASHES:
+                for count, inner in _numbered(fs, folder, name).items():
+                    layout = name
+                    for bucket, place in _numbered(fs, inner, _BUCKET_COLUMN).items():
+                        folders[bucket] = (version, str(place))
     # an unfinished merge keeps its number, so its folder is never written again
-    return StoredTable(max(versions, default=-1) + 1, count, folders)
+    return StoredTable(max(versions, default=-1) + 1, count, folders, layout)
 
 
 def read_latest_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -115,20 +119,20 @@ def upsert_latest(
     table is new.
     """
     stored = stored_table(spark, path)
-    count = stored.buckets or buckets
+    stored = replace(stored, buckets=stored.buckets or buckets)
     combined = batch
     if stored.folders:
         # at most one row per bucket
-        touched = [r[0] for r in batch.select(key_bucket(key, count)).distinct().collect()]
+        touched = [r[0] for r in batch.select(stored.bucket_of(key)).distinct().collect()]
         current = [stored.folders[b][1] for b in touched if b in stored.folders]
         if current:
             combined = spark.read.schema(batch.schema).parquet(*current).unionByName(batch)
-    placed = latest_per_key(combined, key, rank).withColumns(
-        {_COUNT_COLUMN: F.lit(count), _BUCKET_COLUMN: key_bucket(key, count)}
-    )
-    # rebalancing gathers small buckets into one file and splits large ones over tasks
-    placed.hint("rebalance", F.col(_BUCKET_COLUMN)).write.partitionBy(_COUNT_COLUMN, _BUCKET_COLUMN).parquet(
-        f"{path.rstrip('/')}/version={stored.next_version}"
+    # a multiple of the buckets, so that the rows of a task share their bucket
+    tasks = stored.buckets * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / stored.buckets)
+    keys = [key] if isinstance(key, str) else list(key)
+    placed = latest_per_key(combined.repartition(tasks, *keys), key, rank).withColumns(
+        {stored.layout: F.lit(stored.buckets), _BUCKET_COLUMN: stored.bucket_of(key)}
     )
+    placed.write.partitionBy(stored.layout, _BUCKET_COLUMN).parquet(f"{path.rstrip('/')}/version={stored.next_version}")
     table = read_latest_table(spark, path, batch.schema)
     return table if table is not None else spark.createDataFrame([], batch.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockwise.functions.scalars import bucket_int, parse_currency, strict_date, year_month
 from blockwise.operators.spatial import points_in_zones
-from blockwise.operators.upsert import key_bucket, read_latest_table, stored_table, upsert_latest
+from blockwise.operators.upsert import read_latest_table, stored_table, upsert_latest
 from blockwise.plans.study import clean_complaints
 
 
@@ -60,7 +60,7 @@ def refresh_zone_months(
         reports = spark.read.parquet(*[folder for _, folder in stale.values()])
         clean = clean_complaints(reports, areas, keep=["cmplnt_num"])
         reached = points_in_zones(clean, zones).select(
-            key_bucket("cmplnt_num", source.buckets).alias("bucket"),
+            source.bucket_of("cmplnt_num").alias("bucket"),
             "cmplnt_num",
             "zone_id",
             year_month(strict_date("cmplnt_fr_dt")).alias("year_month"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from blockwise.operators.upsert import latest_per_key, read_latest_table, stored_table, upsert_latest
 from blockwise.plans.latest import complaint_rank, listing_rank, refresh_zone_months, scrape_changes
+from plan_text import plan_text
 
 DDL = "cmplnt_num bigint, rpt_dt string, law_cat_cd string"
 
@@ -102,6 +103,24 @@ def test_a_one_row_batch_rewrites_one_bucket(spark, tmp_out):
     assert table.count() == 2000 and table.filter("at = 9").collect() == [(5, 9)]
 
 
+def test_whole_rows_are_shuffled_once(spark, tmp_out):
+    df = spark.range(3000).selectExpr("id % 2000 AS id", "id AS at", "repeat('x', 9) AS words")
+    df.write.parquet(f"{tmp_out}/rows")
+    stored = spark.read.parquet(f"{tmp_out}/rows")
+    plan = plan_text(latest_per_key(stored.repartition(16, "id"), "id", F.col("at")))
+    assert plan.count("Exchange hashpartitioning") == 2  # whole rows, and their keys and ranks
+    upsert_latest(spark, f"{tmp_out}/table", stored, "id", F.col("at"), buckets=8)
+    table = read_latest_table(spark, f"{tmp_out}/table")
+    assert len(table.inputFiles()) == 8 and table.count() == 2000
+
+
+def test_a_table_placed_by_another_hash_keeps_it(spark, tmp_out):
+    old = spark.range(500).selectExpr("id", "1 AS at", "4 AS key_buckets", "CAST(pmod(xxhash64(id), 4) AS int) AS key_bucket")
+    old.write.partitionBy("key_buckets", "key_bucket").parquet(f"{tmp_out}/version=0")
+    table = upsert_latest(spark, tmp_out, spark.createDataFrame([(5, 9)], "id long, at int"), "id", F.col("at"))
+    assert table.count() == 500 and table.filter("at = 9").collect() == [(5, 9)]
+
+
 def test_an_empty_batch_changes_nothing(spark, tmp_out):
     rows_of = lambda n: spark.range(n).selectExpr("id", "1 AS at")
     assert upsert_latest(spark, tmp_out, rows_of(0), "id", F.col("at")).count() == 0
