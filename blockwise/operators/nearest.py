@@ -1,12 +1,15 @@
 """The nearest zone of every point, by the distance to the zones' edges.
 
+Points well inside a zone need no search: they are told from the zones of their grid cell,
+row by row.  Only the others, on borders and outside, are searched as follows.
+
 Zones are spread over grid cells that their boxes reach when widened by one cell, so a
 point finds in its own cell every zone nearer than a cell's width.  Boxes bound the
 distances from below and above, and only zones that can still be the nearest have their
 edges measured.  Points whose nearest zone is not certain at one cell width are searched
 again with larger cells, until a cell spans all zones.
 
-Every step is an equi-join or a grouped aggregate over distinct places, so a place with
+Every step of the search is an equi-join or a grouped aggregate over distinct places, so a place with
 very many rows is searched once.
 """
 
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwise.operators.nearby import EARTH_RADIUS
-from blockwise.operators.spatial import grid_plan, points_in_zones, zone_geometry
+from blockwise.operators.spatial import grid_plan, points_in_zones, zone_geometry, zones_well_around
 from blockwise.runtime import checked_broadcast, written_once
 
 # Zones at most this much farther than the nearest one tie with it.
@@ -62,6 +65,15 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lon: str = "longitude", la
     millimetre farther than the nearest tie, and the smallest id wins.  Both are null for
     points without finite coordinates, and without any zones.
     """
+    # degrees that are at least the distance at which zones tie, east-west and north-south
+    margin = 2 * TIE_METRES / (_METRES_PER_DEGREE * F.abs(F.cos(F.radians(lat))))
+    located = written_once(zones_well_around(points, zones, margin, lon, lat), "points-located")
+    inside = located.where(F.size("zone_ids") > 0).select(*points.columns, F.array_min("zone_ids").alias("zone_id"), F.lit(0.0).alias("distance_m"))
+    return inside.union(_searched(located.where(F.size("zone_ids") == 0).select(*points.columns), zones, lon, lat))
+
+
+def _searched(points: DataFrame, zones: DataFrame, lon: str, lat: str) -> DataFrame:
+    """The same for points anywhere, by a search of the distinct places among them."""
     finite = (F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf"))
     places = written_once(points.where(finite).select(lon, lat).distinct(), "places")
     holding = points_in_zones(places, zones, lon, lat).select(lon, lat, "zone_id", F.lit(True).alias("holds"))

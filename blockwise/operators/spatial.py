@@ -396,6 +396,36 @@ def points_in_zones(
     )
 
 
+def zones_well_around(points: DataFrame, zones: DataFrame, margin: Column, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """``points`` with ``zone_ids``: the zones containing a point that has no edge within ``margin``.
+
+    The list is empty for points outside all zones, for those without finite coordinates,
+    and for those that may have an edge so near, which includes all about the sides of grid cells.
+    """
+    finite = F.coalesce((F.abs(x) < float("inf")) & (F.abs(y) < float("inf")), F.lit(False))
+    placed = points.withColumns({"__x": F.when(finite, F.col(x)).otherwise(0.0), "__y": F.when(finite, F.col(y)).otherwise(0.0), "__margin": margin})
+    joined = _index_join(placed, zones, "__x", "__y", None, (), "left", DEFAULT_BROADCAST_BYTES, "zone_id", "rings")
+    px, py, m = F.col("__x"), F.col("__y"), F.col("__margin")
+    clear = finite
+    for size in grid_plan(zones).sizes:
+        for v in (px, py):
+            clear = clear & (_cell(v - m, size) == _cell(v + m, size))
+
+    def near(e: Column) -> Column:
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        return (
+            (F.abs(dx * (py - e["y1"]) - dy * (px - e["x1"])) <= m * (F.abs(dx) + F.abs(dy)))
+            & (px >= F.least(e["x1"], e["x2"]) - m)
+            & (px <= F.greatest(e["x1"], e["x2"]) + m)
+            & (py >= F.least(e["y1"], e["y2"]) - m)
+            & (py <= F.greatest(e["y1"], e["y2"]) + m)
+        )
+
+    around = F.transform(F.filter("cands", lambda z: _verdict(z, px, py)[0]), lambda z: z["zone_id"])
+    found = F.when(clear & ~F.exists("cands", lambda z: F.exists(z["edges"], near)), around)
+    return joined.select(*points.columns, F.coalesce(found, F.array().cast(f"array<{zones.schema['zone_id'].dataType.simpleString()}>")).alias("zone_ids"))
+
+
 def point_status(
     points: DataFrame,
     zones: DataFrame,

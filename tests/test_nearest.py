@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from blockwise.operators import nearest
 from blockwise.operators.nearest import nearest_zone
 from blockwise.operators.similar_names import nearest_names
 
@@ -51,6 +52,17 @@ def test_nearest_zone_equals_brute_force(spark):
         assert got[i][1] == pytest.approx(0.0 if least < 1e-3 else least, rel=1e-9, abs=1e-6)
 
 
+def test_points_well_inside_zones_are_not_searched(spark, monkeypatch):
+    rows = [(i, [[{"x": x, "y": y} for x, y in box(-74 + 0.02 * i, 40.5, 0.02, 0.03)]]) for i in range(4)]
+    zones = spark.createDataFrame(rows, "zone_id int, rings array<array<struct<x: double, y: double>>>")
+    points = spark.range(400).selectExpr("-73.9997D + 0.0001987D * id AS longitude", "40.5111D AS latitude")
+    searched, search = [], nearest._searched
+    monkeypatch.setattr(nearest, "_searched", lambda left, *rest: searched.append(left.count()) or search(left, *rest))
+    got = nearest_zone(points, zones).collect()
+    assert len(got) == 400 and searched[0] < 10
+    assert all(r["zone_id"] == int((r["longitude"] + 74) / 0.02) and r["distance_m"] == 0 for r in got)
+
+
 def test_no_zones(spark):
     zones = spark.createDataFrame([], "zone_id int, rings array<array<struct<x: double, y: double>>>")
     out = nearest_zone(spark.createDataFrame([(1.0, 2.0)], "longitude double, latitude double"), zones)
