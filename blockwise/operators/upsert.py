@@ -48,7 +48,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], rank: Column) -> DataFra
     keys = [key] if isinstance(key, str) else list(key)
     ranked = df.withColumn("__rank", rank)
     best = ranked.groupBy(*keys).agg(F.max("__rank").alias("__best"))
-    joined = ranked.join(best, keys, "inner").filter(F.col("__rank") == F.col("__best"))
+    # not an equality, which would join, and so shuffle, by the rank as well
+    joined = ranked.join(best, keys, "inner").filter(F.col("__rank") >= F.col("__best"))
     return joined.select(*df.columns).distinct()
 
 

@@ -107,8 +107,11 @@ def test_whole_rows_are_shuffled_once(spark, tmp_out):
     df = spark.range(3000).selectExpr("id % 2000 AS id", "id AS at", "repeat('x', 9) AS words")
     df.write.parquet(f"{tmp_out}/rows")
     stored = spark.read.parquet(f"{tmp_out}/rows")
-    plan = plan_text(latest_per_key(stored.repartition(16, "id"), "id", F.col("at")))
-    assert plan.count("Exchange hashpartitioning") == 2  # whole rows, and their keys and ranks
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    plans = [plan_text(latest_per_key(df, "id", F.col("at"))) for df in (stored, stored.repartition(16, "id"))]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [plan.count("Arguments: hashpartitioning") for plan in plans] == [2, 2]  # whole rows, and their keys and ranks
     upsert_latest(spark, f"{tmp_out}/table", stored, "id", F.col("at"), buckets=8)
     table = read_latest_table(spark, f"{tmp_out}/table")
     assert len(table.inputFiles()) == 8 and table.count() == 2000
