@@ -6,10 +6,11 @@ placed on a sphere in three dimensions and cut into cubes four times as wide as
 the distance sought.  Every event lies in one cube, and a point is sent to the
 few cubes that its surroundings reach, anywhere on the globe.
 
-Within a cube, events are sorted along narrow strips.  Of each strip, the part that
-is near a point for certain is counted with two searches in running totals, and only
-events about the rim of the circle have their distance measured.  Where events are
-dense, that is a small share of those nearby.
+Within a cube, events are sorted into the cells of a fine grid.  Of each row of cells,
+the part that is near a point for certain is counted with running totals, and only
+events in cells about the rim of the circle have their distance measured.  Where events
+are dense, that is a small share of those nearby.  The points of a cube that holds very
+many are dealt to several tasks, each with the cube's events.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ EARTH_RADIUS = 6_371_000.0
 
 # Points searched at a time, which bounds the memory that their rims take.
 _POINTS_AT_ONCE = 4096
-# Searching a strip costs about as much as measuring this many events.
-_SEARCH_COST = 6.0
+# Points of one cube searched by one task.
+_POINTS_A_TASK = 50_000
+# Events in a square as wide as a row of cells is high: fewer make more rows to look up, more make a wider rim.
+_EVENTS_A_CELL = 4.0
 # Added to and taken from the limits of a search, in metres, against rounding.
 _SLACK = 1e-5
 
@@ -65,54 +68,76 @@ def sums_within(points: np.ndarray, events: np.ndarray, weights: np.ndarray, cho
 
     low, high = found.min(axis=0), found.max(axis=0)
     area = max(high[0] - low[0], 1.0) * max(high[1] - low[1], 1.0)
-    height = min(max(math.sqrt(_SEARCH_COST * area / len(found)), chord / 1000), chord)
-    strip = np.floor((found[:, 1] - low[1]) / height).astype(np.int64)
-    strips = int(strip.max()) + 1
-    width = high[0] - low[0] + 1.0  # strips lie one after the other on one line
-    at = strip * width + (found[:, 0] - low[0])
-    order = np.argsort(at, kind="stable")
-    at, found, weights = at[order], found[order], weights[order]
-    total = np.concatenate([np.zeros((1, weights.shape[1]), np.int64), np.cumsum(weights, axis=0)])
-
-    sums = np.zeros((len(seen), weights.shape[1]), np.int64)
+    height = min(max(math.sqrt(_EVENTS_A_CELL * area / len(found)), chord / 1000), chord)
+    width = height / 2
+    rows, cols = int((high[1] - low[1]) / height) + 1, int((high[0] - low[0]) / width) + 1
+    cell = ((found[:, 1] - low[1]) / height).astype(np.int64) * cols + ((found[:, 0] - low[0]) / width).astype(np.int64)
+    order = np.argsort(cell)
+    first_of = np.concatenate([[0], np.cumsum(np.bincount(cell, minlength=rows * cols))])
+    found = found[order]
+    weights = np.ascontiguousarray(weights[order].T)
+    total = np.concatenate([np.zeros((len(weights), 1), np.int64), np.cumsum(weights, axis=1)], axis=1)
+
+    sums = np.zeros((len(seen), len(weights)), np.int64)
+    own = np.floor((seen[:, 1] - low[1]) / height).astype(np.int64)
+    together = np.lexsort([seen[:, 0], own])  # neighbours look at the same events
     reach = int(chord / height) + 1
     for first in range(0, len(seen), _POINTS_AT_ONCE):
-        part, out = seen[first : first + _POINTS_AT_ONCE], sums[first : first + _POINTS_AT_ONCE]
-        own = np.floor((part[:, 1] - low[1]) / height).astype(np.int64)
-        x = part[:, 0] - low[0]
-        climb = np.maximum(np.abs(part[:, 2] - low[2]), np.abs(part[:, 2] - high[2]))
+        chosen = together[first : first + _POINTS_AT_ONCE]
+        part = seen[chosen]
+        x, y, z = np.ascontiguousarray(part.T)
+        out = np.zeros((len(weights), len(chosen)), np.int64)
+        climb = np.maximum(np.abs(z - low[2]), np.abs(z - high[2])) ** 2
         for step in range(-reach, reach + 1):
-            row = own + step
-            below = low[1] + row * height - part[:, 1]
+            row = own[chosen] + step
+            below = low[1] + row * height - y
             above = below + height
             wide = chord**2 - np.maximum(0.0, np.maximum(below, -above) - _SLACK) ** 2
-            use = np.flatnonzero((row >= 0) & (row < strips) & (wide >= 0))
+            use = np.flatnonzero((row >= 0) & (row < rows) & (wide >= 0))
             if not len(use):
                 continue
-            sure = chord**2 - (np.maximum(np.abs(below), np.abs(above))[use] + _SLACK) ** 2 - climb[use] ** 2
+            sure = chord**2 - (np.maximum(-below[use], above[use]) + _SLACK) ** 2 - climb[use]
             outer, inner = np.sqrt(wide[use]) + _SLACK, np.sqrt(np.maximum(sure, 0.0)) - _SLACK
-            start = row[use] * width
-
-            def place(value: np.ndarray, side: str) -> np.ndarray:
-                return np.searchsorted(at, start + np.clip(value, -0.25, width - 0.75), side)
-
-            begin, end = place(x[use] - outer, "left"), place(x[use] + outer, "right")
-            near, far = place(x[use] - inner, "left"), place(x[use] + inner, "right")
-            near, far = np.where(inner > 0, near, end), np.where(inner > 0, far, end)
-            out[use] += total[far] - total[near]
-            for a, b in ((begin, near), (far, end)):
-                size = b - a
-                ends = np.cumsum(size)
-                if not ends[-1]:
-                    continue
-                event = np.arange(ends[-1]) + np.repeat(a - ends + size, size)
-                gap = found[event] - np.repeat(part[use], size, axis=0)
-                hit = np.einsum("ij,ij->i", gap, gap) <= chord**2
-                met = np.concatenate([np.zeros((1, weights.shape[1]), np.int64), np.cumsum(weights[event] * hit[:, None], axis=0)])
-                out[use] += met[ends] - met[ends - size]
+            at, start = x[use] - low[0], row[use] * cols
+            # cells that the circle may touch, and among them those wholly inside
+            begin = np.clip(np.floor((at - outer) / width), 0, cols).astype(np.int64)
+            end = np.clip(np.floor((at + outer) / width) + 1, 0, cols).astype(np.int64)
+            near = np.clip(np.ceil((at - inner) / width).astype(np.int64), begin, end)
+            far = np.clip(np.floor((at + inner) / width).astype(np.int64), near, end)
+            begin, near, far, end = (first_of[start + column] for column in (begin, near, far, end))
+            out[:, use] += total[:, far] - total[:, near]
+
+            # the events of the other cells are measured
+            size = np.concatenate([near - begin, end - far])
+            ends = np.cumsum(size)
+            if not ends[-1]:
+                continue
+            event = np.arange(ends[-1]) + np.repeat(np.concatenate([begin, far]) - ends + size, size)
+            sides = np.concatenate([use, use])
+            gap = found[event] - np.repeat(part[sides], size, axis=0)
+            hit = np.einsum("ij,ij->i", gap, gap) <= chord**2
+            for column, weight in zip(out, weights):
+                met = np.concatenate([[0], np.cumsum(weight[event] * hit)])
+                column[use] += (met[ends] - met[ends - size]).reshape(2, -1).sum(axis=0)
+        sums[chosen] = out.T
     return sums
 
 
+def deal_busy_groups(points: DataFrame, events: DataFrame, keys: list[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``__part`` that cuts groups of over ``most`` points into parts of about that size.
+
+    Each point lies in one part of its group; each event is in all of them.
+    """
+    parts = F.ceil(F.col("count") / most).cast("int")
+    busy = F.broadcast(points.groupBy(*keys).count().where(F.col("count") > most).select(*keys, parts.alias("__parts")))
+    known = F.coalesce("__parts", F.lit(1))
+    spread = F.pmod(F.xxhash64(*[c for c in points.columns if c not in keys]), known).cast("int")
+    return (
+        points.join(busy, keys, "left").withColumn("__part", spread).drop("__parts"),
+        events.join(busy, keys, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), known - 1))).drop("__parts"),
+    )
+
+
 def counts_nearby(
     points: DataFrame,
     events: DataFrame,
@@ -157,7 +182,11 @@ def counts_nearby(
         return pa.table([*here.columns, *[pa.array(sums[:, i]) for i in range(len(names))]], names=[lat, lon, *names])
 
     fields = ", ".join([f"`{lat}` double", f"`{lon}` double", *[f"`{name}` long" for name in names]])
-    near = seekers.groupBy(*cube).cogroup(places.groupBy(*cube)).applyInArrow(search, fields)
+    groups = [*cube, "__part"]
+    # a fixed number of partitions, as a search takes far longer than the size of its rows suggests
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seekers, places = (df.repartition(tasks, *groups) for df in deal_busy_groups(seekers, places, cube, _POINTS_A_TASK))
+    near = seekers.groupBy(*groups).cogroup(places.groupBy(*groups)).applyInArrow(search, fields)
     near = near.groupBy(lat, lon).agg(*[F.sum(name).alias(name) for name in names])
     return points.join(near, [lat, lon], "left").select(
         *[F.col(c) for c in points.columns], *[F.coalesce(F.col(name), F.lit(0)).alias(name) for name in names]

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockwise.operators.nearby import EARTH_RADIUS, counts_nearby, sums_within
+from blockwise.operators import nearby
+from blockwise.operators.nearby import EARTH_RADIUS, counts_nearby, deal_busy_groups, sums_within
 from blockwise.operators.stats import holdout_report, pearson_corr
 from blockwise.plans import jobs, zones as zone_plans
 from blockwise.plans.amenities import amenity_effects
@@ -103,6 +104,25 @@ def test_dense_events_are_mostly_counted_without_measuring(monkeypatch, spread):
     assert sum(measured) <= near.sum() / 3 + 20 * len(points)
 
 
+def test_points_of_a_busy_cube_are_dealt_to_several_tasks(spark):
+    points = spark.range(2000).select("id", F.when(F.col("id") < 1900, 1).otherwise(2).alias("cube"))
+    events = spark.range(50).select(F.col("id").alias("event"), (F.col("id") % 3 + 1).alias("cube"))
+    seen, around = deal_busy_groups(points, events, ["cube"], 400)
+    sizes = {(r["cube"], r["__part"]): r["count"] for r in seen.groupBy("cube", "__part").count().collect()}
+    assert sum(sizes.values()) == 2000 and max(sizes.values()) < 600
+    assert {part for cube, part in sizes if cube == 1} == set(range(5)) and sizes[2, 0] == 100
+    met = seen.join(around, ["cube", "__part"]).select("id", "event")
+    assert met.count() == met.distinct().count() == points.join(events, "cube").count()
+
+
+def test_nearby_counts_of_a_busy_cube_are_whole(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "_POINTS_A_TASK", 40)
+    points = spark.range(300).select("id", (40.7 + F.col("id") / 1e6).alias("latitude"), F.lit(-74.0).alias("longitude"))
+    events = spark.range(500).select((40.7 + F.col("id") / 1e6).alias("latitude"), F.lit(-74.0).alias("longitude"))
+    near = counts_nearby(points, events, 500.0, {"n": F.lit(1)}).collect()
+    assert len(near) == 300 and {r["n"] for r in near} == {500}
+
+
 def test_every_listing_has_nearby_counts(spark, odd_dir):
     rows = jobs.listing_nearby_crimes(spark, odd_dir).collect()
     ids = [r["id"] for r in rows]
