@@ -5,8 +5,8 @@ outside quotes, where the number of quotes so far is even.  The text reader cuts
 files into blocks of whole lines, and no task knows how many quotes precede its block.
 Each task therefore notes, for both cases, at which line the record of every line
 began.  The blocks' quote counts, one row per block, are then added up along the
-file, which settles the case of every block.  Records of one line are parsed where they
-lie; only the lines of longer records are brought together.
+file, which settles the case of every block.  The lines of a record are joined where
+they lie; only the pieces of records that two tasks or batches share are brought together.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from blockwise.runtime import written_once
 
 QUOTED = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
 _LINES = "file string, block long, line long, quotes_before int, start_even long, start_odd long, text string"
+_PIECES = "file string, start_block long, start_line long, block long, line long, whole boolean, text string"
 
 
 def _trace_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +56,27 @@ def _trace_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             line, odd, starts, first = line + part.num_rows, int(before[-1]), [int(f[-1]) for f in found], end
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file, block, line, record``: the text of every CSV record under ``path`` and where it begins."""
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring lines of one record to one piece; ``whole`` pieces are complete records.
+
+    Lines come as ``_PIECES``, where ``whole`` says that no quote is open after the line.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        start_block, start_line, block, line, closed = (c.to_numpy(zero_copy_only=False) for c in batch.columns[1:6])
+        new_file = pc.not_equal(batch.column(0)[1:], batch.column(0)[:-1]).to_numpy(zero_copy_only=False)
+        apart = new_file | (np.diff(start_block) != 0) | (np.diff(start_line) != 0) | (np.diff(block) != 0) | (np.diff(line) != 1)
+        first = np.concatenate([[0], np.flatnonzero(apart) + 1])
+        ends = np.append(first[1:], batch.num_rows)
+        whole = (block[first] == start_block[first]) & (line[first] == start_line[first]) & closed[ends - 1]
+        lines = pa.ListArray.from_arrays(pa.array(np.append(first, batch.num_rows), pa.int32()), batch.column(6))
+        places = batch.select(range(5)).take(pa.array(first))
+        yield pa.RecordBatch.from_arrays([*places.columns, pa.array(whole), pc.binary_join(lines, "\n")], names=batch.schema.names)
+
+
+def csv_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV records under ``path``, most of them ``whole``, the others in pieces, with the line at which each record began."""
     text = spark.read.text(path, lineSep="\n")
     placed = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
     lines = written_once(placed.mapInArrow(_trace_records, _LINES), "csv-lines")
@@ -74,11 +94,18 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     known = lines.join(F.broadcast(settled), ["file", "block"])
     start = F.when(F.col("inside") == 1, F.col("start_odd")).otherwise(F.col("start_even"))
     known = known.withColumn("start", F.when(start >= 0, F.struct("block", start.alias("line"))).otherwise(F.col("open")))
-    whole = (F.col("quotes_before") == F.col("inside")) & (quotes % 2 == 0)
-    alone = known.where(whole).select("file", "block", "line", F.col("text").alias("record"))
+    closed = (F.col("quotes_before") + F.col("inside") + quotes) % 2 == 0
+    placed = known.select("file", F.col("start.block").alias("start_block"), F.col("start.line").alias("start_line"), "block", "line", closed.alias("whole"), "text")
+    return written_once(placed.mapInArrow(_join_lines, _PIECES), "csv-records")
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, line, record``: the text of every CSV record under ``path`` and where it begins."""
+    pieces = csv_pieces(spark, path)
+    begin = ["file", F.col("start_block").alias("block"), F.col("start_line").alias("line")]
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "line", "text"))), lambda part: part["text"]), "\n")
-    longer = known.where(~whole).groupBy("file", "start").agg(joined.alias("record"))
-    return alone.union(longer.select("file", "start.block", "start.line", "record"))
+    cut = pieces.where("NOT whole").groupBy("file", "start_block", "start_line").agg(joined.alias("record"))
+    return pieces.where("whole").select(*begin, F.col("text").alias("record")).union(cut.select(*begin, "record"))
 
 
 def _fields(record: Column, schema: T.StructType, options: Mapping[str, str]) -> Column:

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from blockwise.sources import csv_scan_multiline, csv_sink, read_listings
-from blockwise.sources.split_csv import csv_records, csv_scan_split
+from blockwise.sources.split_csv import csv_pieces, csv_records, csv_scan_split
 from oracle_compare import diff_rows
 
 
@@ -69,3 +69,13 @@ def test_listings_in_one_file_come_back(spark, sf001, tmp_out):
     assert diff_rows([tuple(r) for r in back.collect()], [tuple(r) for r in raw.collect()]) == []
     records = csv_records(spark, f"{tmp_out}/listings")
     assert records.count() == raw.count() + 1
+
+
+def test_few_records_leave_their_task(spark, tmp_out):
+    with open(f"{tmp_out}/x.csv", "w", newline="") as file:
+        file.write("".join(f'{i},"first\n""second""\n\nlast"\n' for i in range(30_000)))
+    pieces = csv_pieces(spark, tmp_out)
+    assert pieces.where("whole").count() > 29_900
+    assert pieces.where("NOT whole").count() < 100
+    rows = csv_scan_split(spark, tmp_out, "a int, b string", header=False)
+    assert rows.where("b = 'first\\n\"second\"\\n\\nlast'").distinct().count() == rows.count() == 30_000
