published_complaints_ingest: parse lines at once where no field spans lines

Symptom: Loading a complaint extract of 1.25 million rows read 7,500,032 rows, six times the table, and wrote the text twice.
Evidence: The written lines were read in full to count quotes, read again to join the lines of a record and written a second time, although no field held a line break and every line was a record already.
Fix: The first pass notes for each line whether a quote is open after it. If none ever is, the lines are parsed directly; otherwise lines are joined as before, and block totals come from that note instead of the text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 889 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 7.50 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5453 -> 3554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 64.63 -> 45.05 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1124 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 7.50 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -7,6 +7,7 @@ Each task therefore notes, for both cases, at which line the record of every lin
 began.  The blocks' quote counts, one row per block, are then added up along the
 file, which settles the case of every block.  The lines of a record are joined where
 they lie; only the pieces of records that two tasks or batches share are brought together.
+Where no field holds a line break, every line is a record, and all of this is left out.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import types as T
 from blockwise.runtime import written_once
 
 QUOTED = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
-_LINES = "file string, block long, line long, quotes_before int, start_even long, start_odd long, text string"
+_LINES = "file string, block long, line long, quotes_after int, start_even long, start_odd long, text string"
 _PIECES = "file string, start_block long, start_line long, block long, line long, whole boolean, text string"
 
 
 def _trace_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(file, block, text) in file order to lines with the line at which their record began.
 
+    ``quotes_after`` is 1 if the block has an odd number of quotes up to the end of the line.
     ``start_even`` holds if an even number of quotes precedes the block, ``start_odd``
     otherwise; -1 stands for a record that began before the block.
     """
@@ -50,7 +52,7 @@ def _trace_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             numbers = np.arange(line, line + part.num_rows)
             found = [np.maximum.accumulate(np.where(before[:-1] == case, numbers, starts[case])) for case in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:2], pa.array(numbers), pa.array(before[:-1].astype(np.int32)), *map(pa.array, found), part.column(2)],
+                [*part.columns[:2], pa.array(numbers), pa.array(before[1:].astype(np.int32)), *map(pa.array, found), part.column(2)],
                 names=[c.split()[0] for c in _LINES.split(", ")],
             )
             line, odd, starts, first = line + part.num_rows, int(before[-1]), [int(f[-1]) for f in found], end
@@ -80,10 +82,11 @@ def csv_pieces(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n")
     placed = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
     lines = written_once(placed.mapInArrow(_trace_records, _LINES), "csv-lines")
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
+    if lines.where("quotes_after = 1").isEmpty():
+        return lines.select("file", F.col("block").alias("start_block"), F.col("line").alias("start_line"), "block", "line", F.lit(True).alias("whole"), "text")
     # one row per block from here on
     blocks = lines.groupBy("file", "block").agg(
-        F.sum(quotes).alias("quotes"), F.max("start_even").alias("last_even"), F.max("start_odd").alias("last_odd")
+        F.max_by("quotes_after", "line").alias("quotes"), F.max("start_even").alias("last_even"), F.max("start_odd").alias("last_odd")
     )
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     settled = blocks.withColumn("inside", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"))
@@ -94,7 +97,7 @@ def csv_pieces(spark: SparkSession, path: str) -> DataFrame:
     known = lines.join(F.broadcast(settled), ["file", "block"])
     start = F.when(F.col("inside") == 1, F.col("start_odd")).otherwise(F.col("start_even"))
     known = known.withColumn("start", F.when(start >= 0, F.struct("block", start.alias("line"))).otherwise(F.col("open")))
-    closed = (F.col("quotes_before") + F.col("inside") + quotes) % 2 == 0
+    closed = F.col("quotes_after") == F.col("inside")
     placed = known.select("file", F.col("start.block").alias("start_block"), F.col("start.line").alias("start_line"), "block", "line", closed.alias("whole"), "text")
     return written_once(placed.mapInArrow(_join_lines, _PIECES), "csv-records")
 

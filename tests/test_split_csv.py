@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from blockwise.sources import csv_scan_multiline, csv_sink, read_listings
+from blockwise.runtime import written_once
+from blockwise.sources import csv_scan_multiline, csv_sink, read_listings, split_csv
 from blockwise.sources.split_csv import csv_pieces, csv_records, csv_scan_split
 from oracle_compare import diff_rows
 
@@ -79,3 +80,17 @@ def test_few_records_leave_their_task(spark, tmp_out):
     assert pieces.where("NOT whole").count() < 100
     rows = csv_scan_split(spark, tmp_out, "a int, b string", header=False)
     assert rows.where("b = 'first\\n\"second\"\\n\\nlast'").distinct().count() == rows.count() == 30_000
+
+
+@pytest.mark.parametrize("word, copies", [("plain", ["csv-lines"]), ("two\nlines", ["csv-lines", "csv-records"])])
+def test_lines_are_rewritten_only_to_join_them(spark, scratch, small_blocks, monkeypatch, word, copies):
+    written = []
+    monkeypatch.setattr(split_csv, "written_once", lambda df, name: written.append(name) or written_once(df, name))
+    tmp_out = tempfile.mkdtemp(dir=scratch)
+    for name, last in (("one", "plain"), ("two", word)):
+        with open(f"{tmp_out}/{name}.csv", "w", newline="") as file:
+            file.write("id,words,n\n" + '7,"a ""b"", c",1\n,"",\n\n7,é,\r\n' * 40 + f'8,"{last}",2')
+    rows = csv_scan_split(spark, tmp_out, "id int, words string, n int").collect()
+    expected = ([(7, 'a "b", c', 1), (None, None, None), (7, "é", None)] * 40) * 2 + [(8, "plain", 2), (8, word, 2)]
+    assert diff_rows([tuple(r) for r in rows], expected) == []
+    assert written == copies
