published_complaints_ingest: seek line ends only in records that have one

Symptom: Parsing 1.25 million complaints took 23 CPU seconds in the stage that writes the table, more than twice what writing it alone takes.
Evidence: A regular expression that drops a trailing carriage return ran twice on every record: once to filter out empty records, once before parsing.
Fix: Empty records are found by plain comparison, and the expression runs only on records that end in a carriage return.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 889 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 7.50 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5453 -> 3554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 64.63 -> 45.05 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1124 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 7.50 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -125,5 +125,6 @@ def csv_scan_split(spark: SparkSession, path: str, schema: T.StructType | str, h
     found = csv_records(spark, path)
     if header:
         found = found.where((F.col("block") > 0) | (F.col("line") > 0))
-    record = F.regexp_replace("record", r"\r\z", "")
-    return found.select(record.alias("record")).where("record <> ''").select(_fields(F.col("record"), fields, QUOTED).alias("row")).select("row.*")
+    # a pattern costs about as much as parsing, so only records that end in \r meet it
+    record = F.when(F.endswith("record", F.lit("\r")), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
+    return found.where(~F.col("record").isin("", "\r")).select(_fields(record, fields, QUOTED).alias("row")).select("row.*")

@@ -11,6 +11,7 @@ from blockwise.runtime import written_once
 from blockwise.sources import csv_scan_multiline, csv_sink, read_listings, split_csv
 from blockwise.sources.split_csv import csv_pieces, csv_records, csv_scan_split
 from oracle_compare import diff_rows
+from plan_text import plan_text
 
 
 @pytest.fixture()
@@ -94,3 +95,14 @@ def test_lines_are_rewritten_only_to_join_them(spark, scratch, small_blocks, mon
     expected = ([(7, 'a "b", c', 1), (None, None, None), (7, "é", None)] * 40) * 2 + [(8, "plain", 2), (8, word, 2)]
     assert diff_rows([tuple(r) for r in rows], expected) == []
     assert written == copies
+
+
+def test_line_ends_are_dropped_once(spark, tmp_out):
+    # Latin-1 bytes, which are no valid text, before and after a line end
+    with open(f"{tmp_out}/x.csv", "wb") as file:
+        file.write(b'a,b\r\n1,x\r\n\r\n\n2,"y\r"\r\n3,"z\r\nz"\r\n4,caf\xe9\r\n5,\xe9t\xe9\n6,"\r\r"\n ,\r')
+    rows = csv_scan_split(spark, tmp_out, "a int, b string")
+    bad = "\ufffd"
+    expected = [(1, "x"), (2, "y\r"), (3, "z\r\nz"), (4, f"caf{bad}"), (5, f"{bad}t{bad}"), (6, "\r\r"), (None, None)]
+    assert diff_rows([tuple(r) for r in rows.collect()], expected) == []
+    assert not [line for line in plan_text(rows, "simple").splitlines() if "Filter" in line and "regexp" in line]
